@@ -26,9 +26,9 @@ class FeatureAssembler(FittedStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.columns)
-        numbers = ", ".join(f"coalesce(double({nan_as_null(dataset, name)}), 0D)" for name in self.columns)
-        indicators = f" || CAST({INDICATORS} AS array<double>)" if self.indicator_names else ""
-        return dataset.selectExpr("*", f"array({numbers}){indicators} AS {VECTOR}")
+        numbers = [f"coalesce(double({nan_as_null(dataset, name)}), 0D)" for name in self.columns]
+        indicators = [f"double({INDICATORS}[{position}])" for position in range(len(self.indicator_names))]
+        return dataset.selectExpr("*", f"array({', '.join(numbers + indicators)}) AS {VECTOR}")
 
 
 @dataclass(eq=False)

@@ -13,26 +13,27 @@ from quakesift.operators.frequencies import class_sizes
 from quakesift.operators.joins import lookup_join
 from quakesift.operators.ordering import with_group_total
 from quakesift.operators.stages import FittedStage, Learner
-from quakesift.runtime import Sized, measure, settle
+from quakesift.runtime import Sized, materialize, measure, settle
 
 
-def class_counts(frame: DataFrame, keys: Sequence[str], label: str, weight: str = "1") -> DataFrame:
-    """Sum ``weight`` into ``rows`` per ``key_column``, ``key`` and non-null ``label``, for all keys in one pass.
-
-    Null keys are counted too. Key columns of different types are compared as text.
-    """
+def _per_key(frame: DataFrame, keys: Sequence[str], label: str, weight: str = "1") -> DataFrame:
+    """Each labelled row once per key column. Key columns of different types are compared as text."""
     require_columns(frame, [*keys, label])
     same_type = len({frame.schema[key].dataType for key in keys}) == 1
     values = [quoted(key) if same_type else f"string({quoted(key)}) AS {quoted(key)}" for key in keys]
     return (
         frame.selectExpr(*values, f"{quoted(label)} AS _label", f"bigint({weight}) AS _weight")
         .where("_label IS NOT NULL")
-        .unpivot(["_label", "_weight"], [quoted(key) for key in keys], "key_column", "key")
-        .groupBy("key_column", "key", F.expr("_label AS label"))
-        .agg(F.expr("sum(_weight) AS rows"))
+        .unpivot(["_label", "_weight"], None, "key_column", "key")
+        .selectExpr("key_column", "key", "_label AS label", "_weight AS rows")
     )
 
 
+def class_counts(frame: DataFrame, keys: Sequence[str], label: str, weight: str = "1") -> DataFrame:
+    """Sum ``weight`` into ``rows`` per ``key_column``, ``key``, null too, and non-null ``label``, in one pass."""
+    return _per_key(frame, keys, label, weight).groupBy("key_column", "key", "label").agg(F.expr("sum(rows) AS rows"))
+
+
 def class_probabilities(counts: DataFrame) -> DataFrame:
     """Add ``key_share`` (marginal), ``joint_share`` and ``probability`` (conditional) to ``class_counts``.
 
@@ -46,17 +47,12 @@ def class_probabilities(counts: DataFrame) -> DataFrame:
 
 def share_lookup(counts: DataFrame, classes: Sequence) -> DataFrame:
     """One row per non-null key of ``class_counts``: its ``rows``, and its ``shares`` in the order of ``classes``."""
-    ordered = f"CAST({array_literal(classes)} AS array<{counts.schema['label'].dataType.simpleString()}>)"
+    known = f"CAST({array_literal(classes)} AS array<{dict(counts.dtypes)['label']}>)"
+    shares = ", ".join(f"sum(IF(label = {literal(value)}, rows, 0)) / sum(rows)" for value in classes)
     return (
-        counts.where(f"key IS NOT NULL AND array_contains({ordered}, label)")
+        counts.where(f"key IS NOT NULL AND array_contains({known}, label)")
         .groupBy("key_column", "key")
-        .agg(F.expr("sum(rows) AS total"), F.expr("map_from_entries(collect_list(struct(label, rows))) AS per_class"))
-        .selectExpr(
-            "key_column",
-            "key",
-            "total AS rows",
-            f"transform({ordered}, class -> coalesce(try_element_at(per_class, class), 0) / total) AS shares",
-        )
+        .agg(F.expr("sum(rows) AS rows"), F.expr(f"CAST(array({shares}) AS array<double>) AS shares"))
     )
 
 
@@ -118,9 +114,10 @@ class ClassShareEncoder(Learner):
     unseen_column: str | None = None
 
     def _fit(self, dataset: DataFrame) -> ClassShareModel:
-        counts, classes = class_counts(dataset, self.keys, self.label), self.classes
-        if classes is None:
-            counts = settle(counts.where("key IS NOT NULL")).frame
+        if self.classes is None:
+            counts = materialize(class_counts(dataset, self.keys, self.label).where("key IS NOT NULL"))
             classes = {value: str(value) for value in class_sizes(counts, "label")}
+        else:
+            counts, classes = _per_key(dataset, self.keys, self.label), self.classes
         lookup = settle(share_lookup(counts, list(classes)))
         return ClassShareModel(list(self.keys), list(classes.values()), lookup, self.drop_keys, self.unseen_column)

@@ -19,13 +19,13 @@ from quakesift.runtime import Sized, bounded_rows, settle
 MOST_CLASSES = 10_000
 
 # A value travels in the slot for its kind, so that big integers stay exact. Each slot's type and unused content:
-_SLOTS = {"whole": ("bigint", "0L"), "real": ("double", "0D"), "text": ("string", "''")}
+_SLOTS = {"_whole": ("bigint", "0L"), "_real": ("double", "0D"), "_text": ("string", "''")}
 
 
 def _slot_for(data_type: DataType) -> str:
     if isinstance(data_type, IntegralType):
-        return "whole"
-    return "real" if isinstance(data_type, NumericType) else "text"
+        return "_whole"
+    return "_real" if isinstance(data_type, NumericType) else "_text"
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -36,34 +36,42 @@ def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     Without ``by`` every column has that row, even if it counts nothing, so no column of an empty table is lost.
     """
     require_columns(frame, [*columns, *by])
-    kinds = [_slot_for(frame.schema[name].dataType) for name in columns]
-    slots = [slot for slot in _SLOTS if slot in kinds]
-
-    def stacked(values: Sequence[str]) -> str:
-        cells = []
-        for position, (value, kind) in enumerate(zip(values, kinds)):
-            cells.append(str(position))
-            cells += [f"CAST({value} AS {_SLOTS[slot][0]})" if slot == kind else _SLOTS[slot][1] for slot in slots]
-        return f"stack({len(values)}, {', '.join(cells)}) AS (_position, {', '.join(f'_{slot}' for slot in slots)})"
+    slot_of = {name: _slot_for(frame.schema[name].dataType) for name in columns}
+    ordered = [name for slot in _SLOTS for name in columns if slot_of[name] == slot]
+    spans = {slot: [i for i, name in enumerate(ordered) if slot_of[name] == slot] for slot in _SLOTS}
+    spans = {slot: span for slot, span in spans.items() if span}
+    is_own = {slot: f"_position BETWEEN {span[0]} AND {span[-1]}" for slot, span in spans.items()}
+
+    # Exploding positions and indexing one array per slot stays in generated code and boxes no value.
+    arrays, picks, nulls = [], [], []
+    for slot, span in spans.items():
+        type_name, unused = _SLOTS[slot]
+        values = ", ".join(f"CAST({nan_as_null(frame, ordered[i])} AS {type_name})" for i in span)
+        arrays.append(f"array({values}) AS {slot}")
+        picks.append(f"IF({is_own[slot]}, {slot}[_position - {span[0]}], {unused}) AS {slot}")
+        nulls.append(f"IF({is_own[slot]}, NULL, {unused})")
+    cells = (
+        frame.selectExpr(*map(quoted, by), *arrays)
+        .selectExpr("*", f"explode(sequence(0, {len(ordered) - 1})) AS _position")
+        .selectExpr(*map(quoted, by), "_position", *picks, "1L AS _rows")
+    )
+    if not by:
+        positions = frame.sparkSession.range(len(ordered), numPartitions=1).selectExpr("int(id) AS _position")
+        cells = cells.union(positions.selectExpr("_position", *nulls, "0L"))
 
-    def own_slot(wanted: Sequence[str], type_name: str) -> str:
-        branches = "".join(f" WHEN '{slot}' THEN {type_name}(_{slot})" for slot in slots if slot in wanted)
-        return f"CASE {array_literal(kinds)}[_position]{branches} END" if branches else f"{type_name}(NULL)"
+    def own_value(type_name: str, slots: Sequence[str]) -> str:
+        choices = [f"IF({is_own[slot]}, {type_name}({slot}), NULL)" for slot in spans if slot in slots]
+        return f"coalesce({', '.join([*choices, f'{type_name}(NULL)'])})"
 
-    cells = frame.selectExpr(*map(quoted, by), stacked([nan_as_null(frame, name) for name in columns]), "1L AS _rows")
-    if not by:
-        one_row = frame.sparkSession.range(1, numPartitions=1)
-        cells = cells.union(one_row.selectExpr(stacked(["NULL"] * len(columns)), "0L"))
-    slot_columns = [f"_{slot}" for slot in slots]
     return (
-        cells.groupBy("_position", *by, *slot_columns)
+        cells.groupBy("_position", *by, *spans)
         .agg(F.expr("sum(_rows) AS rows"))
         .selectExpr(
-            f"{array_literal(columns)}[_position] AS column_name",
+            f"{array_literal(ordered)}[_position] AS column_name",
             *map(quoted, by),
-            f"{own_slot(slots, 'string')} AS value",
-            f"{own_slot(['whole', 'real'], 'double')} AS number",
-            f"struct({', '.join(slot_columns)}) AS sort_key",
+            f"{own_value('string', list(_SLOTS))} AS value",
+            f"{own_value('double', ['_whole', '_real'])} AS number",
+            f"struct({', '.join(spans)}) AS sort_key",
             "rows",
         )
     )

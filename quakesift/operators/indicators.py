@@ -40,13 +40,12 @@ class IndicatorModel(FittedStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.levels)
-        pieces = ["CAST(array() AS array<int>)"]
-        for column, levels in self._indicated.items():
-            # A window slides over a constant with a single 1, so the plan does not grow with the number of levels.
-            zeros = f"array_repeat(0, {len(levels)})"
-            start = f"{len(levels) + 2} - coalesce({_position(column, levels)}, 0)"
-            pieces.append(f"slice(concat({zeros}, array(1), {zeros}), {start}, {len(levels)})")
-        return dataset.selectExpr("*", f"concat({', '.join(pieces)}) AS {INDICATORS}")
+        positions, indicators = {}, []
+        for number, (column, levels) in enumerate(self._indicated.items()):
+            positions[f"_level_{number}"] = F.expr(_position(column, levels))
+            indicators += [f"int(_level_{number} <=> {place})" for place in range(1, len(levels) + 1)]
+        array = f"CAST(array({', '.join(indicators)}) AS array<int>) AS {INDICATORS}"
+        return dataset.withColumns(positions).selectExpr("*", array).drop(*positions)
 
     def active_names(self) -> Column:
         """The names of a row's indicators that are 1."""
@@ -82,7 +81,7 @@ class IndicatorEncoder(Learner):
 
     columns: Sequence[str] | None = None
     drop_first: bool = True
-    most_levels: int = 50_000
+    most_levels: int = 20_000
 
     def _fit(self, dataset: DataFrame) -> IndicatorModel:
         text_columns = [name for name, kind in dataset.dtypes if kind == "string"]

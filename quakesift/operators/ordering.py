@@ -35,7 +35,7 @@ def with_group_total(table: Sized, groups: Sequence[str], weight: str, into: str
     """Put each group's sum of ``weight`` on its rows: by a window if the table is small, otherwise by a join."""
     if table.fits_one_task:
         return table.derive(table.frame.withColumn(into, F.sum(weight).over(Window.partitionBy(*groups))))
-    keyed = table.frame.withColumn("_group", F.struct(*groups))
+    keyed = table.frame.withColumn("_group", F.struct(F.lit(True), *groups))
     totals = settle(keyed.groupBy("_group").agg(F.sum(weight).alias(into)))
     return table.derive(lookup_join(keyed, totals, ["_group"]).drop("_group"))
 

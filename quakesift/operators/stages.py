@@ -1,12 +1,18 @@
 """Base classes that make plain dataclasses work as ``pyspark.ml`` pipeline stages, saving and loading included."""
 
+import json
 from dataclasses import fields
 from typing import Any
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import SparkSession
 
+from quakesift.sources.files import join_path, read_text, write_text
+
+# Where ``PipelineModel.load`` looks for the class of a saved stage.
+_METADATA = "metadata/part-00000"
+
 
 class Learner(Estimator):
     """An estimator whose settings are dataclass fields."""
@@ -45,7 +51,9 @@ class _StageWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         state = self.stage.export(self.sparkSession, path)
-        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, extraMetadata={"state": state})
+        stage_class = type(self.stage)
+        metadata = {"class": f"{stage_class.__module__}.{stage_class.__name__}", "state": state}
+        write_text(self.sparkSession, join_path(path, _METADATA), json.dumps(metadata))
 
 
 class _StageReader(MLReader):
@@ -54,5 +62,5 @@ class _StageReader(MLReader):
         self.stage_class = stage_class
 
     def load(self, path: str) -> FittedStage:
-        state = DefaultParamsReader.loadMetadata(path, self.sparkSession)["state"]
+        state = json.loads(read_text(self.sparkSession, join_path(path, _METADATA)))["state"]
         return self.stage_class.restore(self.sparkSession, path, state)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from typing import Any
@@ -115,8 +115,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
+def results_in_order(spark: SparkSession, actions: Sequence[Callable[[], Any]], at_once: int) -> Iterator:
+    """Run independent Spark actions side by side and yield their results. A failure cancels those not yet begun."""
+    pool = ThreadPoolExecutor(max_workers=max(1, at_once))
+    try:
+        for action in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            yield action.result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def together(spark: SparkSession, actions: Sequence[Callable[[], Any]], at_once: int | None = None) -> list:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(1, at_once or len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    """The results of independent Spark actions, by default run all at once."""
+    return list(results_in_order(spark, actions, at_once or len(actions)))

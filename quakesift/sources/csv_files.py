@@ -5,7 +5,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quakesift.operators.columns import require_columns, select_columns
 
-# Set to true when quoted fields may hold line breaks. Spark then reads each file in one task.
+# Whether quoted fields hold line breaks. Unless it is set, the files are searched for them first.
 MULTILINE_SETTING = "spark.quakesift.csvMultiLine"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -15,15 +15,22 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
+def _is_multiline(spark: SparkSession, path: str) -> bool:
+    """Files with line breaks inside fields cannot be split among tasks, so Spark is told only if there are any."""
+    declared = spark.conf.get(MULTILINE_SETTING, None)
+    if declared is not None:
+        return declared.lower() == "true"
+    leaves_quote_open = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    return not spark.read.text(path).where(leaves_quote_open).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a file or a folder of files.
 
     Declared columns are found by name, in any order. A missing column, a file with another header or a value that
     does not fit its type is an error. Without a schema the types are inferred, which takes one more pass.
     """
-    reader = spark.read.options(
-        **_DIALECT, nullValue=_UNUSED_NULL_MARKER, multiLine=spark.conf.get(MULTILINE_SETTING, "false")
-    )
+    reader = spark.read.options(**_DIALECT, nullValue=_UNUSED_NULL_MARKER, multiLine=_is_multiline(spark, path))
     if schema is None:
         return reader.csv(path, inferSchema=True)
     header = reader.csv(path)

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -34,3 +36,17 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; it is an error if it exists."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from quakesift.sources.files import join_path
+from quakesift.sources.files import join_path, list_names
 from quakesift.sources.store import Store
 
 # Without a watermark the state grows with the feed, so it is kept on disk and checkpointed as a log of changes.
@@ -26,14 +26,16 @@ def run_stream(
     """Hand each micro-batch and its number to ``write_batch`` until the feed is drained or, with ``follow``, for good.
 
     After a stop Spark replays the last batch under the same number. ``write_batch`` uses that number as the version
-    of all it writes, so each row is stored exactly once.
+    of all it writes, so each row is stored exactly once. Batches count from 1; if nothing has ever arrived, an empty
+    batch 0 creates the tables.
     """
+    progress = join_path(store.folder, "_stream")
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         try:
             # Counting runs the stateful operators once, and commits their state even if every write is skipped.
             batch.persist().count()
-            write_batch(batch, batch_no)
+            write_batch(batch, batch_id + 1)
         finally:
             batch.unpersist()
 
@@ -44,7 +46,7 @@ def run_stream(
     try:
         for name, value in defaults.items():
             conf.set(name, value)
-        query = writer.start(checkpointLocation=join_path(store.folder, "_stream"))
+        query = writer.start(checkpointLocation=progress)
     finally:
         for name in defaults:
             conf.unset(name)
@@ -52,3 +54,5 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not list_names(store.spark, join_path(progress, "commits")):
+        write_batch(store.spark.createDataFrame([], stream.schema), 0)

@@ -1,14 +1,25 @@
 """Helpers shared by the tests."""
 
+import io
+import itertools
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from quakesift.operators.forest import ForestSettings
+from quakesift.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from quakesift.sources.files import touch
+
+LARGE_TABLE_SETTINGS = {ROWS_PER_TASK.name: 60, BROADCAST_BYTES.name: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+TINY_FOREST = ForestSettings(trees=8, max_depth=6, min_leaf_rows=5, trees_per_grove=4)
+
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with every Parquet table of the folder as a view."""
@@ -16,7 +27,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -66,3 +77,24 @@ def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def stopped_while_writing(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be cut short when it has written a version of ``table`` but not yet marked it complete."""
+    calls = itertools.count()
+
+    def touch_or_stop(spark: SparkSession, marker: str) -> None:
+        if f"/{table}/v" in marker and next(calls) >= after:
+            raise RuntimeError("stopped on purpose")
+        touch(spark, marker)
+
+    with mock.patch("quakesift.sources.store.touch", touch_or_stop), pytest.raises(Exception, match="on purpose"):
+        yield
