@@ -58,15 +58,17 @@ def share_lookup(counts: DataFrame, classes: Sequence) -> DataFrame:
 
 @dataclass(eq=False)
 class ClassShareModel(FittedStage):
-    """Adds a column ``<key>_<name>`` per key and class, without smoothing. A null or unseen key gives zeros.
+    """Adds a column ``<key>_<name>`` per key and class, without smoothing.
 
-    ``unseen_column``, if named, counts the row's keys that were null or unseen.
+    A class that the key never had gives 0, or null without ``fill_zeros``; so does every class of a null or unseen
+    key. ``unseen_column``, if named, counts the row's keys that were null or unseen.
     """
 
     keys: list[str]
     names: list[str]
     lookup: Sized
     drop_keys: bool = True
+    fill_zeros: bool = True
     unseen_column: str | None = None
 
     @property
@@ -85,7 +87,8 @@ class ClassShareModel(FittedStage):
         arrays = [f"_shares_{position}" for position in range(len(self.keys))]
         for key, array in zip(self.keys, arrays):
             dataset = self.attach(dataset, key, array)
-        shares = [f"coalesce({array}[{position}], 0D)" for array in arrays for position in range(len(self.names))]
+        zeros = "coalesce" if self.fill_zeros else "nullif"
+        shares = [f"{zeros}({array}[{position}], 0D)" for array in arrays for position in range(len(self.names))]
         added = [f"{share} AS {quoted(name)}" for share, name in zip(shares, self.output_columns)]
         if self.unseen_column:
             added.append(f"{count_true(f'{array} IS NULL' for array in arrays)} AS {quoted(self.unseen_column)}")
@@ -111,6 +114,7 @@ class ClassShareEncoder(Learner):
     label: str
     classes: Mapping[Any, str] | None = None
     drop_keys: bool = True
+    fill_zeros: bool = True
     unseen_column: str | None = None
 
     def _fit(self, dataset: DataFrame) -> ClassShareModel:
@@ -119,5 +123,5 @@ class ClassShareEncoder(Learner):
             classes = {value: str(value) for value in class_sizes(counts, "label")}
         else:
             counts, classes = _per_key(dataset, self.keys, self.label), self.classes
-        lookup = settle(share_lookup(counts, list(classes)))
-        return ClassShareModel(list(self.keys), list(classes.values()), lookup, self.drop_keys, self.unseen_column)
+        lookup, names = settle(share_lookup(counts, list(classes))), list(classes.values())
+        return ClassShareModel(list(self.keys), names, lookup, self.drop_keys, self.fill_zeros, self.unseen_column)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakesift.functions.sql_text import quoted
-from quakesift.runtime import Sized, settle
+from quakesift.runtime import Sized, materialize
 from quakesift.settings import ROWS_PER_TASK
 
-# Only the hottest keys are salted. Any other key is joined as usual and holds under 1/50,000 of the rows.
+# The hashes of this many hottest keys are broadcast, which bounds that table to about a megabyte. Any other key
+# holds under 1/50,000 of the rows and is joined as usual.
 _SALTED_KEYS = 50_000
 _MOST_LANES = 10_000
 
@@ -47,14 +48,17 @@ def lookup_join(rows: DataFrame, lookup: Sized, keys: Sequence[str]) -> DataFram
     """
     if lookup.fits_broadcast:
         return _left_join(rows, lookup.for_join(), keys)
+    digest = F.xxhash64(*(F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys)).alias("_digest")
     lanes = f"int(least(ceil(count(*) / {ROWS_PER_TASK.get(rows.sparkSession)}), {_MOST_LANES})) AS _lanes"
-    crowded = rows.groupBy(*keys).agg(F.expr(lanes)).where("_lanes > 1")
-    hot_keys = settle(crowded.orderBy(F.desc("_lanes")).limit(_SALTED_KEYS)).for_join()
+    crowded = rows.groupBy(digest).agg(F.expr(lanes)).where("_lanes > 1")
+    hot_keys = F.broadcast(materialize(crowded.orderBy(F.desc("_lanes")).limit(_SALTED_KEYS)))
+
+    def in_lanes(side: DataFrame, lane: str) -> DataFrame:
+        with_lanes = _left_join(side.select("*", digest), hot_keys, ["_digest"])
+        return with_lanes.withColumn("_lane", F.expr(lane)).drop("_digest", "_lanes")
 
     # The partition number spreads even identical rows. Null keys match nothing, so they may go to any lane.
     has_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
-    lane = f"spark_partition_id() % IF({has_null}, {_MOST_LANES}, coalesce(_lanes, 1))"
-    dealt = _left_join(rows, hot_keys, keys).withColumn("_lane", F.expr(lane))
-    every_lane = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
-    copied = _left_join(lookup.frame, hot_keys, keys).withColumn("_lane", every_lane)
-    return _left_join(dealt.drop("_lanes"), copied.drop("_lanes").hint("merge"), [*keys, "_lane"]).drop("_lane")
+    dealt = in_lanes(rows, f"spark_partition_id() % IF({has_null}, {_MOST_LANES}, coalesce(_lanes, 1))")
+    copied = in_lanes(lookup.frame, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
+    return _left_join(dealt, copied.hint("merge"), [*keys, "_lane"]).drop("_lane")

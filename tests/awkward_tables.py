@@ -116,7 +116,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     values = [None, math.nan, math.inf, -math.inf, -0.0, 1e300]
     return {
         "train_values": _buildings(rng, training),
-        "train_labels": [{"building_id": key, "damage_grade": _grade(rng)} for key in training[:-6] + strangers[:4]],
+        "train_labels": [{"building_id": key, "damage_grade": _grade(rng)} for key in training[1:-6] + strangers[:4]]
+        + [{"building_id": training[0], "damage_grade": 3}],
         "test_values": _buildings(rng, scoring),
         "submission_format": [{"building_id": key, "damage_grade": 1} for key in strangers[-3:] + scoring[:2:-1]],
         "survey_csv_lines": _csv_lines(rng),

@@ -1,10 +1,10 @@
 """Helpers shared by the tests."""
 
-import io
 import itertools
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -80,10 +80,8 @@ def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
 
 
 def plan_of(frame: DataFrame) -> str:
-    """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -98,3 +96,13 @@ def stopped_while_writing(table: str, after: int = 0) -> Iterator[None]:
 
     with mock.patch("quakesift.sources.store.touch", touch_or_stop), pytest.raises(Exception, match="on purpose"):
         yield
+
+
+def run_side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call ``run`` with the ``name`` of every selected test that uses the requesting fixture.
+
+    Small queries spend most of their time being planned on one core, so running several at once is much faster.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in users)}
