@@ -33,6 +33,12 @@ def array_literal(values: Iterable) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def is_among(column: str, values: Iterable) -> str:
+    """Whether a column holds one of the values, of which there may be none."""
+    choices = ", ".join(map(literal, values))
+    return f"{quoted(column)} IN ({choices})" if choices else "false"
+
+
 def name_list(names: Iterable[str]) -> str:
     """Column names as a list of identifiers."""
     return ", ".join(map(quoted, names))

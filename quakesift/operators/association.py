@@ -48,8 +48,8 @@ def pair_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
     # Start as if b were always usual, move the rows where it is not as if a were usual there, then put that right.
-    position = f"int(array_position({names}, column_name)) - 1"
-    partners = singles.selectExpr("value", "rows", f"{position} AS own", f"explode(sequence(0, {len(columns) - 1})) AS other")
+    own = f"int(array_position({names}, column_name)) - 1 AS own"
+    partners = singles.selectExpr("value", "rows", own, f"explode(sequence(0, {len(columns) - 1})) AS other")
     as_first = partners.where("own < other").withColumnsRenamed({"own": "a", "other": "b"})
     as_second = partners.where("other < own").withColumnsRenamed({"other": "a", "own": "b"})
     corrections = [("x", "y", "count"), ("x", usual_b, "-count"), (usual_a, "y", "-count"), (usual_a, usual_b, "count")]

@@ -7,10 +7,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quakesift.functions.sql_text import array_literal, count_true, literal, quoted
+from quakesift.functions.sql_text import count_true, is_among, literal, quoted
 from quakesift.operators.columns import require_columns
 from quakesift.operators.frequencies import class_sizes
-from quakesift.operators.joins import lookup_join
+from quakesift.operators.joins import lookup_each
 from quakesift.operators.ordering import with_group_total
 from quakesift.operators.stages import FittedStage, Learner
 from quakesift.runtime import Sized, materialize, measure, settle
@@ -41,16 +41,19 @@ def class_probabilities(counts: DataFrame) -> DataFrame:
     """
     totalled = with_group_total(settle(counts), ["key_column"], "rows", "_total").frame.where("key IS NOT NULL")
     return totalled.withColumn("_key_rows", F.sum("rows").over(Window.partitionBy("key_column", "key"))).selectExpr(
-        *counts.columns, "_key_rows / _total AS key_share", "rows / _total AS joint_share", "rows / _key_rows AS probability"
+        *counts.columns,
+        "_key_rows / _total AS key_share",
+        "rows / _total AS joint_share",
+        "rows / _key_rows AS probability",
     )
 
 
 def share_lookup(counts: DataFrame, classes: Sequence) -> DataFrame:
     """One row per non-null key of ``class_counts``: its ``rows``, and its ``shares`` in the order of ``classes``."""
-    known = f"CAST({array_literal(classes)} AS array<{dict(counts.dtypes)['label']}>)"
     shares = ", ".join(f"sum(IF(label = {literal(value)}, rows, 0)) / sum(rows)" for value in classes)
     return (
-        counts.where(f"key IS NOT NULL AND array_contains({known}, label)")
+        counts.where("key IS NOT NULL")
+        .where(is_among("label", classes))
         .groupBy("key_column", "key")
         .agg(F.expr("sum(rows) AS rows"), F.expr(f"CAST(array({shares}) AS array<double>) AS shares"))
     )
@@ -75,24 +78,20 @@ class ClassShareModel(FittedStage):
     def output_columns(self) -> list[str]:
         return [f"{key}_{name}" for key in self.keys for name in self.names]
 
-    def attach(self, frame: DataFrame, key: str, into: str) -> DataFrame:
-        """Add one key's shares as an array in class order, or null if the key is null or unseen."""
-        own = self.lookup.frame.where(f"key_column = {literal(key)}").selectExpr("key AS _key", f"shares AS {quoted(into)}")
-        keyed = frame.selectExpr("*", f"try_cast({quoted(key)} AS {dict(self.lookup.frame.dtypes)['key']}) AS _key")
-        return lookup_join(keyed, self.lookup.derive(own), ["_key"]).drop("_key")
+    def with_share_arrays(self, frame: DataFrame, into: Sequence[str]) -> DataFrame:
+        """Add each key's shares as an array in class order, which is null if the key is null or unseen."""
+        require_columns(frame, self.keys)
+        return lookup_each(frame, self.lookup.derive(self.lookup.frame.drop("rows")), dict(zip(self.keys, into)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, self.keys)
         kept = [quoted(name) for name in dataset.columns if not (self.drop_keys and name in self.keys)]
         arrays = [f"_shares_{position}" for position in range(len(self.keys))]
-        for key, array in zip(self.keys, arrays):
-            dataset = self.attach(dataset, key, array)
         zeros = "coalesce" if self.fill_zeros else "nullif"
         shares = [f"{zeros}({array}[{position}], 0D)" for array in arrays for position in range(len(self.names))]
         added = [f"{share} AS {quoted(name)}" for share, name in zip(shares, self.output_columns)]
         if self.unseen_column:
             added.append(f"{count_true(f'{array} IS NULL' for array in arrays)} AS {quoted(self.unseen_column)}")
-        return dataset.selectExpr(*kept, *added)
+        return self.with_share_arrays(dataset, arrays).selectExpr(*kept, *added)
 
     def export(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         self.lookup.frame.write.parquet(f"{folder}/lookup")

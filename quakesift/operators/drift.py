@@ -14,7 +14,8 @@ from quakesift.runtime import settle
 def compare_values(training: DataFrame, scoring: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's values, null among them, with their rows and their share of the table on both sides."""
     sides = {"training": select_columns(training, columns), "scoring": select_columns(scoring, columns)}
-    counts = settle(counts_side_by_side(stack_tables(sides, "_side"), columns, "_side", {s: f"{s}_rows" for s in sides}))
+    count_columns = {side: f"{side}_rows" for side in sides}
+    counts = settle(counts_side_by_side(stack_tables(sides, "_side"), columns, "_side", count_columns))
     for side in sides:
         counts = with_group_total(counts, ["column_name"], f"{side}_rows", f"{side}_total")
     shares = [f"try_divide({side}_rows, {side}_total) AS {side}_share" for side in sides]

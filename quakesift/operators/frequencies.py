@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from quakesift.functions.sql_text import array_literal, literal, quoted
 from quakesift.operators.columns import nan_as_null, require_columns
-from quakesift.operators.joins import lookup_join
+from quakesift.operators.joins import lookup_each
 from quakesift.operators.ordering import running_totals, with_group_total, with_rank
 from quakesift.runtime import Sized, bounded_rows, settle
 
@@ -85,7 +85,9 @@ def counts_side_by_side(frame: DataFrame, columns: Sequence[str], side: str, sid
     return per_side.groupBy("column_name", "value").agg(*map(F.expr, counts))
 
 
-def pivot_wide(frame: DataFrame, index: Sequence[str], column: str, value: str, names: Mapping | None = None) -> DataFrame:
+def pivot_wide(
+    frame: DataFrame, index: Sequence[str], column: str, value: str, names: Mapping | None = None
+) -> DataFrame:
     """Reshape long to wide, with null for an absent cell. A cell that occurs twice is an error.
 
     ``names`` maps the values of ``column`` to the new columns. By default each value that occurs names its own.
@@ -136,8 +138,5 @@ def level_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def with_codes(frame: DataFrame, levels: Sized, code_columns: Mapping[str, str]) -> DataFrame:
     """Add each column's code from a ``level_table`` under the mapped name; a null or unknown value gets -1."""
-    for column, code in code_columns.items():
-        own = levels.frame.where(f"column_name = {literal(column)}").selectExpr("value AS _level", "code AS _code")
-        matched = lookup_join(frame.selectExpr("*", f"string({quoted(column)}) AS _level"), levels.derive(own), ["_level"])
-        frame = matched.selectExpr("*", f"coalesce(_code, -1) AS {quoted(code)}").drop("_level", "_code")
-    return frame
+    codes = levels.derive(levels.frame.select("column_name", "value", "code"))
+    return lookup_each(frame, codes, code_columns).fillna(-1, subset=list(code_columns.values()))

@@ -1,6 +1,6 @@
 """Joins by key: labels, lookups of any size, and submission templates."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,17 +40,18 @@ def _left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(matches), "left").drop(*aliases.values())
 
 
-def lookup_join(rows: DataFrame, lookup: Sized, keys: Sequence[str]) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: Sized, keys: Sequence[str], key_source: DataFrame | None = None) -> DataFrame:
     """Add the columns of a lookup with unique keys to every row; they are null where there is no match.
 
     A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled, and a key with more rows
     than a task should hold is dealt over several lanes, each of which gets its own copy of the key's lookup row.
+    Those keys are found by counting; in a chain of joins, ``key_source`` names a cheaper table with the same keys.
     """
     if lookup.fits_broadcast:
         return _left_join(rows, lookup.for_join(), keys)
     digest = F.xxhash64(*(F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys)).alias("_digest")
     lanes = f"int(least(ceil(count(*) / {ROWS_PER_TASK.get(rows.sparkSession)}), {_MOST_LANES})) AS _lanes"
-    crowded = rows.groupBy(digest).agg(F.expr(lanes)).where("_lanes > 1")
+    crowded = (rows if key_source is None else key_source).groupBy(digest).agg(F.expr(lanes)).where("_lanes > 1")
     hot_keys = F.broadcast(materialize(crowded.orderBy(F.desc("_lanes")).limit(_SALTED_KEYS)))
 
     def in_lanes(side: DataFrame, lane: str) -> DataFrame:
@@ -62,3 +63,16 @@ def lookup_join(rows: DataFrame, lookup: Sized, keys: Sequence[str]) -> DataFram
     dealt = in_lanes(rows, f"spark_partition_id() % IF({has_null}, {_MOST_LANES}, coalesce(_lanes, 1))")
     copied = in_lanes(lookup.frame, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
     return _left_join(dealt, copied.hint("merge"), [*keys, "_lane"]).drop("_lane")
+
+
+def lookup_each(rows: DataFrame, lookups: Sized, into: Mapping[str, str]) -> DataFrame:
+    """Look up several columns in one table of column name, key and result, and add each result under a new name."""
+    column_name, key, result = lookups.frame.schema
+    joined = rows
+    for column, new_name in into.items():
+        own = lookups.frame.where(F.col(column_name.name) == column).select(key.name, result.name)
+        wanted = F.col(quoted(column)).try_cast(key.dataType).alias("_key")
+        joined = lookup_join(
+            joined.select("*", wanted), lookups.derive(own.toDF("_key", new_name)), ["_key"], rows.select(wanted)
+        ).drop("_key")
+    return joined

@@ -29,7 +29,8 @@ def _interpolation(fraction: float) -> str:
     scaled = f"((rows_total - 1) * {numerator})"
     lower = f"min(IF(rows_upto > {scaled} DIV {denominator}, number, NULL))"
     upper = f"min(IF(rows_upto > ({scaled} + {denominator - 1}) DIV {denominator}, number, NULL))"
-    return f"IF({lower} = {upper}, {lower}, {lower} + max({scaled} % {denominator}) / {denominator} * ({upper} - {lower}))"
+    part = f"max({scaled} % {denominator}) / {denominator}"
+    return f"IF({lower} = {upper}, {lower}, {lower} + {part} * ({upper} - {lower}))"
 
 
 def summarise(counts: Sized, groups: Sequence[str], quantiles: Mapping[str, float] = FIVE_NUMBERS) -> DataFrame:

@@ -1,21 +1,22 @@
 """Class balancing by SMOTE (Chawla et al., JAIR 16, 2002)."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakesift.functions.draws import uniform
 from quakesift.functions.scalars import recode
-from quakesift.functions.sql_text import quoted
+from quakesift.functions.sql_text import is_among, quoted
 from quakesift.operators.assembly import VECTOR
 from quakesift.operators.frequencies import class_sizes
 from quakesift.operators.joins import lookup_join
 from quakesift.operators.neighbours import NeighbourSearch
 from quakesift.operators.splits import with_random_rank
-from quakesift.runtime import materialize, measure
+from quakesift.runtime import materialize, measure, together
 
 COPY_NO = "copy_no"
+EXACT_SEARCH = NeighbourSearch()
 
 # A source that must yield more copies than this yields them in runs of this length, spread over tasks.
 _COPIES_PER_RUN = 10_000
@@ -27,55 +28,75 @@ def smaller_classes(sizes: Mapping) -> dict:
     return {value: size for value, size in sizes.items() if size < largest}
 
 
-def _plan_copies(sources: DataFrame, key: str, label: str, sizes: Mapping, target: int, seed: int) -> DataFrame:
-    """One row per synthetic row. A class's shortfall is shared evenly, and random sources make up the remainder."""
+def _quotas(sources: DataFrame, key: str, label: str, sizes: Mapping, target: int, seed: int) -> DataFrame:
+    """How many copies each source yields. A class's shortfall is shared evenly; random sources make up the rest."""
     each = recode(label, {value: (target - size) // size for value, size in sizes.items()})
     remainder = recode(label, {value: (target - size) % size for value, size in sizes.items()})
-    runs = (
-        with_random_rank(sources, [key], label, sizes, seed, "_rank")
-        .withColumn("_copies", each + (F.col("_rank") < remainder).cast("bigint"))
-        .where("_copies > 0")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_RUN}L)) AS _first")
-    )
-    if target // min(sizes.values()) > _COPIES_PER_RUN:
+    copies = each + (F.col("_rank") < remainder).cast("bigint")
+    ranked = with_random_rank(sources.select(key, label), [key], label, sizes, seed, "_rank")
+    return ranked.select(key, label, copies.alias("_copies")).where("_copies > 0")
+
+
+def _draw_copies(sources: DataFrame, key: str, label: str, seed: int, has_long_runs: bool) -> DataFrame:
+    """One row per synthetic row, with the neighbour and the gap drawn for it."""
+    runs = sources.selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_RUN}L)) AS _first")
+    if has_long_runs:
         runs = runs.repartition(4 * sources.sparkSession.sparkContext.defaultParallelism, key, "_first")
     copy_numbers = f"sequence(int(_first), int(least(_first + {_COPIES_PER_RUN - 1}, _copies)))"
-    return runs.selectExpr(*map(quoted, sources.columns), f"explode({copy_numbers}) AS {COPY_NO}")
+    choice = (uniform([key, COPY_NO], seed, "neighbour") * F.size("_neighbours")).cast("int")
+    return runs.selectExpr("*", f"explode({copy_numbers}) AS {COPY_NO}").select(
+        key,
+        COPY_NO,
+        label,
+        F.get("_neighbours", choice).alias("neighbour_id"),
+        uniform([key, COPY_NO], seed, "gap").alias("gap"),
+    )
 
 
-def smote(frame: DataFrame, key: str, label: str, search: NeighbourSearch = NeighbourSearch(), seed: int = 0) -> DataFrame:
+def smote(
+    frame: DataFrame,
+    key: str,
+    label: str,
+    search: NeighbourSearch = EXACT_SEARCH,
+    seed: int = 0,
+    whole_numbers: Sequence[int] = (),
+) -> DataFrame:
     """Grow every class to the size of the largest with rows on the line from a row to one of its neighbours.
 
     Returns the key, ``copy_no``, the label, ``neighbour_id``, ``gap`` and ``features``. Originals have copy number
-    0. A synthetic row has its source's key and lies at ``source + gap * (neighbour - source)``. Every draw is a
-    function of the seed, the key and the copy number, so a rerun or a retried task gives the same rows.
+    0. A synthetic row has its source's key and lies at ``source + gap * (neighbour - source)``, with the features at
+    the positions in ``whole_numbers`` cut toward zero. Every draw is a function of the seed, the key and the copy
+    number, so a rerun or a retried task gives the same rows.
     """
     points = materialize(frame.select(key, label, VECTOR))
-    name = quoted(key)
     originals = points.selectExpr(
-        name, f"0 AS {COPY_NO}", quoted(label), "bigint(NULL) AS neighbour_id", "double(NULL) AS gap", VECTOR
+        quoted(key), f"0 AS {COPY_NO}", quoted(label), "bigint(NULL) AS neighbour_id", "double(NULL) AS gap", VECTOR
     )
     all_sizes = class_sizes(points, label)
     sizes = smaller_classes(all_sizes)
     if not sizes:
         return originals
-    too_small = {value: size for value, size in sizes.items() if size <= search.k}
-    if too_small:
-        raise ValueError(f"Balancing needs more than {search.k} rows in each smaller class, but {label} has {too_small}")
+    target, smallest = max(all_sizes.values()), min(sizes.values())
+    if smallest <= search.k:
+        raise ValueError(f"Balancing needs more than {search.k} rows per class, but {label} has the sizes {all_sizes}")
 
-    in_order = "sort_array(collect_list(struct(neighbour_rank, neighbour_id))).neighbour_id AS _neighbours"
-    sources = materialize(search.run(points, key, label, sizes).groupBy(key, label).agg(F.expr(in_order)))
-    choice = (uniform([key, COPY_NO], seed, "neighbour") * search.k).cast("int")
-    draws = _plan_copies(sources, key, label, sizes, max(all_sizes.values()), seed).select(
-        key,
-        COPY_NO,
-        label,
-        F.get("_neighbours", choice).alias("neighbour_id"),
-        uniform([key, COPY_NO], seed, "gap").alias("gap"),
+    growing = points.where(F.col(label).isin(list(sizes)))
+    neighbours, quotas, vectors = together(
+        frame.sparkSession,
+        [
+            lambda: search.run(points, key, label, sizes),
+            lambda: materialize(_quotas(growing, key, label, sizes, target, seed)),
+            lambda: measure(growing.select(key, VECTOR)),
+        ],
     )
+    in_order = "sort_array(collect_list(struct(neighbour_rank, neighbour_id))).neighbour_id AS _neighbours"
+    sources = neighbours.groupBy(key).agg(F.expr(in_order)).join(quotas, key)
+    draws = materialize(_draw_copies(sources, key, label, seed, has_long_runs=target // smallest > _COPIES_PER_RUN))
 
-    vectors = measure(points.where(F.col(label).isin(list(sizes))).select(key, VECTOR))
-    ends = lookup_join(materialize(draws), vectors.derive(vectors.frame.toDF(key, "_source")), [key])
-    ends = lookup_join(ends, vectors.derive(vectors.frame.toDF("neighbour_id", "_neighbour")), ["neighbour_id"])
-    between = f"zip_with(_source, _neighbour, (source, neighbour) -> source + gap * (neighbour - source)) AS {VECTOR}"
-    return originals.union(ends.selectExpr(name, COPY_NO, quoted(label), "neighbour_id", "gap", between))
+    ends = lookup_join(draws, vectors.derive(vectors.frame.toDF(key, "_source")), [key])
+    ends = lookup_join(ends, vectors.derive(vectors.frame.toDF("neighbour_id", "_neighbour")), ["neighbour_id"], draws)
+    between = "zip_with(_source, _neighbour, (source, neighbour) -> source + gap * (neighbour - source))"
+    if whole_numbers:
+        is_whole = is_among("position", whole_numbers)
+        between = f"transform({between}, (value, position) -> IF({is_whole}, value - value % 1, value))"
+    return originals.union(ends.select(*draws.columns, F.expr(between)))

@@ -54,7 +54,9 @@ def exact_holdout(frame: DataFrame, keys: Sequence[str], fraction: float, seed:
     return F.struct(drawn.alias("_ticket"), *keys) <= F.struct(*cut)
 
 
-def with_random_rank(frame: DataFrame, keys: Sequence[str], label: str, sizes: Mapping, seed: int, into: str) -> DataFrame:
+def with_random_rank(
+    frame: DataFrame, keys: Sequence[str], label: str, sizes: Mapping, seed: int, into: str
+) -> DataFrame:
     """Number the rows of each class from 0 in random order; ``sizes`` are the ``class_sizes``.
 
     Tickets are uniform, so their leading bits cut even a class that fills the table into equal buckets. Each bucket

@@ -6,18 +6,23 @@ from typing import TypeVar
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from quakesift.functions.sql_text import is_among
 from quakesift.operators.assembly import FeatureAssembler
 from quakesift.operators.class_shares import ClassShareEncoder, ClassShareModel
-from quakesift.operators.columns import stack_tables
+from quakesift.operators.columns import select_columns, stack_tables
 from quakesift.operators.indicators import IndicatorEncoder
 from quakesift.operators.joins import attach_labels
 from quakesift.operators.outliers import Limit, outlier_chain
 from quakesift.operators.splits import exact_holdout
-from quakesift.schema import CATEGORIES, FLAGS, GRADE, GRADES, KEY, MEASURES, REGIONS
+from quakesift.runtime import stash
+from quakesift.schema import CATEGORIES, FEATURES, FLAGS, GRADE, GRADES, KEY, MEASURES, REGIONS
+from quakesift.sources.store import Store
 from quakesift.sources.tables import read_table
 
 Stage = TypeVar("Stage")
 
+LABELLED_TABLE = "labelled_buildings"
+
 HOLDOUT_FRACTION = 0.2
 SPLIT_SEED = 42
 FOLDS = 5
@@ -34,7 +39,7 @@ REGION_SHARES = [f"{region}_{name}" for region in REGIONS for name in SHARE_NAME
 
 def is_grade(column: str = GRADE) -> str:
     """SQL that is true for a valid damage grade."""
-    return f"{column} IN ({', '.join(map(str, GRADES))})"
+    return is_among(column, GRADES)
 
 
 def valid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +47,22 @@ def valid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_buildings(spark: SparkSession, data_dir: str, all_cores: bool = False) -> DataFrame:
-    """The training buildings that have a valid grade, with that grade."""
+    """The training buildings that have a valid grade, with that grade.
+
+    If ``load_labelled_buildings`` has stored its table in the same folder, that is read and the join is saved.
+    """
+    inputs = Store(spark, data_dir)
+    if inputs.has(LABELLED_TABLE):
+        return select_columns(inputs.read(LABELLED_TABLE), [KEY, *FEATURES, GRADE]).where(is_grade())
     return attach_labels(read_table(spark, data_dir, "train_values", all_cores), valid_labels(spark, data_dir), KEY)
 
 
+def stashed_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled buildings from a written table, for the many passes that fitting a model makes."""
+    labelled = labelled_buildings(spark, data_dir, all_cores=True)
+    return labelled if Store(spark, data_dir).has(LABELLED_TABLE) else stash(labelled)
+
+
 def all_buildings(spark: SparkSession, data_dir: str, all_cores: bool = False) -> DataFrame:
     """The training and the scoring buildings, with their table's name in ``source``."""
     tables = {name: read_table(spark, data_dir, name, all_cores) for name in ("train_values", "test_values")}

@@ -31,12 +31,14 @@ def fences(column: str) -> str:
 def with_region_shares(table: str) -> str:
     """The table with the nine grade shares of the labelled buildings added."""
     shares = ", ".join(
-        f"coalesce({region}_mix.{name}, 0) AS {region}_{name}" for region in REGIONS for name in ("high", "low", "medium")
+        f"coalesce({region}_mix.{name}, 0) AS {region}_{name}"
+        for region in REGIONS
+        for name in ("high", "low", "medium")
     )
-    joins = listed(
-        REGIONS,
-        f"LEFT JOIN (SELECT {{0}} AS id, {GRADE_FRACTIONS} FROM labelled GROUP BY 1) {{0}}_mix ON t.{{0}} = {{0}}_mix.id",
-        " ",
+    joins = " ".join(
+        f"""LEFT JOIN (SELECT {region} AS id, {GRADE_FRACTIONS} FROM labelled GROUP BY 1) {region}_mix
+            ON t.{region} = {region}_mix.id"""
+        for region in REGIONS
     )
     return f"SELECT t.*, {shares} FROM {table} t {joins}"
 

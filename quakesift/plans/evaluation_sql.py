@@ -13,7 +13,8 @@ SELECT *, rank() OVER (ORDER BY micro_f1 DESC)::INT AS f1_rank FROM scores"""
 
 CONFUSION_MATRIX = f"""
 WITH {_PAIRS}, per_cell AS (
-    SELECT *, unnest([1, 1, 1, 2, 2, 2, 3, 3, 3]) AS actual_grade, unnest([1, 2, 3, 1, 2, 3, 1, 2, 3]) AS predicted_grade
+    SELECT *, unnest([1, 1, 1, 2, 2, 2, 3, 3, 3]) AS actual_grade,
+           unnest([1, 2, 3, 1, 2, 3, 1, 2, 3]) AS predicted_grade
     FROM pairs)
 SELECT estimator, actual_grade, predicted_grade,
        count(*) FILTER (damage_grade = actual_grade AND estimated_grade = predicted_grade) AS pairs,

@@ -29,4 +29,4 @@ def encode_users_by_event_type(spark: SparkSession, data_dir: str, output_dir: s
     encoder = ClassShareEncoder(["user_id"], "event_type").fit(events)
     Store.for_job(spark, output_dir, "encode_users_by_event_type").save_model("encoder", PipelineModel([encoder]))
     shares = F.expr(f"coalesce(class_shares, array_repeat(0D, {len(encoder.names)}))")
-    return encoder.attach(events, "user_id", into="class_shares").withColumn("class_shares", shares)
+    return encoder.with_share_arrays(events, ["class_shares"]).withColumn("class_shares", shares)

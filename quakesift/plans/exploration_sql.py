@@ -33,7 +33,8 @@ SELECT column_name, value, count(*) AS buildings, count(*) / sum(count(*)) OVER
        (row_number() OVER ranked)::INT AS value_rank,
        sum(count(*)) OVER ranked / sum(count(*)) OVER whole AS cumulative_share
 FROM ({cells("train_values", FEATURES)}) WHERE value IS NOT NULL GROUP BY column_name, value, number
-WINDOW whole AS (PARTITION BY column_name), ranked AS (PARTITION BY column_name ORDER BY count(*) DESC, number, value)"""
+WINDOW whole AS (PARTITION BY column_name),
+       ranked AS (PARTITION BY column_name ORDER BY count(*) DESC, number, value)"""
 
 GRADE_MIX_BY_FEATURE_VALUE = f"""
 WITH {LABELLED}
@@ -80,10 +81,12 @@ SELECT * REPLACE (CASE WHEN density < 1e-12 THEN 0 ELSE density END AS density)
 
 EXPLORE_BUILDINGS = f"""
 WITH {_SERIES}
-SELECT 'shape' AS section, '*' AS column_name, unnest(['rows', 'columns']) AS item, unnest([count(*), 39])::DOUBLE AS value
+SELECT 'shape' AS section, '*' AS column_name, unnest(['rows', 'columns']) AS item,
+       unnest([count(*), 39])::DOUBLE AS value
 FROM labelled
 UNION ALL
-SELECT 'non_null', column_name, 'count', count(value) FROM ({cells("labelled", [*FEATURES, GRADE])}) GROUP BY column_name
+SELECT 'non_null', column_name, 'count', count(value)
+FROM ({cells("labelled", [*FEATURES, GRADE])}) GROUP BY column_name
 UNION ALL
 SELECT 'share', column_name,
        CASE WHEN column_name = 'damage_grade' THEN ['Low', 'Medium', 'High'][value::INT] ELSE value END,

@@ -30,9 +30,11 @@ parsed_lines AS (
                    ELSE 'ok' END AS status
     FROM split_lines)"""
 
-LOAD_LABELLED_BUILDINGS = f"SELECT *, {GRADE_NAME} AS damage_label FROM train_values JOIN train_labels USING (building_id)"
+LOAD_LABELLED_BUILDINGS = f"""
+SELECT *, {GRADE_NAME} AS damage_label FROM train_values JOIN train_labels USING (building_id)"""
 
-LOAD_SURVEY_CSV = f"WITH {PARSED_LINES} SELECT line_id, status, {_TYPED_COLUMNS} FROM parsed_lines WHERE status <> 'skipped'"
+LOAD_SURVEY_CSV = f"""
+WITH {PARSED_LINES} SELECT line_id, status, {_TYPED_COLUMNS} FROM parsed_lines WHERE status <> 'skipped'"""
 
 INFER_CSV_SCHEMA = f"""
 WITH {PARSED_LINES}, file_fields AS (

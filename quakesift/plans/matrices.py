@@ -45,7 +45,9 @@ def one_hot_categories(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def fit_preparation(labelled: DataFrame) -> tuple[PipelineModel, list[Limit]]:
     """The full preparation: region shares from all of ``labelled``, its outlier limits, and the survivors' levels."""
-    shares, limits = together(labelled.sparkSession, [lambda: fit_region_shares(labelled), lambda: fit_limits(labelled)])
+    shares, limits = together(
+        labelled.sparkSession, [lambda: fit_region_shares(labelled), lambda: fit_limits(labelled)]
+    )
     return fit_encoders(labelled.where(passes_all(limits)), shares), limits
 
 

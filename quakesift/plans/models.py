@@ -1,4 +1,6 @@
-"""Training and judging the damage models."""
+"""Training and evaluating the damage models."""
+
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,10 @@ from quakesift.operators.joins import fill_template
 from quakesift.operators.neighbours import NeighbourSearch
 from quakesift.operators.outliers import passes_all
 from quakesift.operators.smote import COPY_NO, smote
-from quakesift.plans.buildings import fit_encoders, fit_limits, fit_region_shares, labelled_buildings, with_holdout
+from quakesift.plans.buildings import fit_encoders, fit_limits, fit_region_shares, stashed_buildings, with_holdout
 from quakesift.plans.matrices import fit_preparation
 from quakesift.plans.reporting import PREDICTED, write_holdout_scores, write_submission, write_variant_scores
-from quakesift.runtime import materialize, small_table, stash, together
+from quakesift.runtime import materialize, small_table, together
 from quakesift.schema import GRADE, GRADES, KEY
 from quakesift.sources.store import Store
 from quakesift.sources.tables import read_table
@@ -37,11 +39,6 @@ def balance_grades(encoded: DataFrame, probes: int | None) -> DataFrame:
     return materialize(smote(encoded, KEY, GRADE, NeighbourSearch(probes=probes)))
 
 
-def stashed_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled buildings, joined once for the many passes that fitting makes."""
-    return stash(labelled_buildings(spark, data_dir, all_cores=True))
-
-
 def _hand_in(store: Store, data_dir: str, predictions: DataFrame, single_file: bool) -> DataFrame:
     """Write the submission from the 'scoring' predictions, and return it below the 'labelled' ones."""
     scored = predictions.where("source = 'scoring'").select(KEY, PREDICTED)
@@ -62,7 +59,7 @@ def baseline_damage_model(
     forest: ForestSettings = BOUNDED_FOREST,
     single_file: bool = False,
 ) -> DataFrame:
-    """Train the baseline forest on plain one-hot features, judge it on a holdout and fill the submission.
+    """Train the baseline forest on plain one-hot features, score it on a holdout and fill the submission.
 
     Returns the predictions for all labelled buildings and template ids. Writes ``predictions``, the holdout's
     ``micro_f1``, ``confusion_matrix`` and ``confusion_report``, and ``submission`` as CSV.
@@ -73,7 +70,8 @@ def baseline_damage_model(
     encoders = fit_encoders(training, region_shares=None)
     model = fit_forest(encoders.transform(training), forest)
 
-    buildings = stack_tables({"labelled": labelled, "scoring": read_table(spark, data_dir, "test_values")}, "source")
+    scoring = read_table(spark, data_dir, "test_values", all_cores=True)
+    buildings = stack_tables({"labelled": labelled, "scoring": scoring}, "source")
     predicted = model.transform(encoders.transform(buildings).select("source", KEY, GRADE, "is_holdout", VECTOR))
     predictions = store.write("predictions", predicted.drop(VECTOR))
     write_holdout_scores(store, predictions.where("is_holdout"))
@@ -105,7 +103,7 @@ def engineered_damage_model(
     rows = {
         "labelled": split.where(f"{COPY_NO} = 0"),
         "synthetic": split.where(f"{COPY_NO} > 0 AND is_holdout"),
-        "scoring": encoders.transform(read_table(spark, data_dir, "test_values")).select(KEY, VECTOR),
+        "scoring": encoders.transform(read_table(spark, data_dir, "test_values", all_cores=True)).select(KEY, VECTOR),
     }
     predicted = model.transform(stack_tables(rows, "source").drop("neighbour_id", "gap"))
     predictions = store.write("predictions", predicted.drop(VECTOR))
@@ -156,13 +154,15 @@ def compare_preparation_steps(
     labelled = with_holdout(stashed_buildings(spark, data_dir))
     training = labelled.where("NOT is_holdout")
     shares, limits = together(spark, [lambda: fit_region_shares(training), lambda: fit_limits(training)])
-    survivors = training.where(passes_all(limits))
-    plain, encoded, trimmed = fit_encoders(training, None), fit_encoders(training, shares), fit_encoders(survivors, shares)
+    kept = training.where(passes_all(limits))
+    plain, encoded, trimmed = together(
+        spark, [partial(fit_encoders, *inputs) for inputs in [(training, None), (training, shares), (kept, shares)]]
+    )
     variants = {
         "baseline": (plain, plain.transform(training)),
         "encoded": (encoded, encoded.transform(training)),
-        "trimmed": (trimmed, trimmed.transform(survivors)),
-        "balanced": (trimmed, balance_grades(trimmed.transform(survivors), probes)),
+        "trimmed": (trimmed, trimmed.transform(kept)),
+        "balanced": (trimmed, balance_grades(trimmed.transform(kept), probes)),
     }
 
     predicted, training_rows = labelled, []

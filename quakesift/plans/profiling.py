@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quakesift.functions.sql_text import array_literal
+from quakesift.functions.sql_text import is_among
 from quakesift.operators.association import pair_counts, pairwise_chi_squared
 from quakesift.operators.columns import stack_tables
 from quakesift.operators.correlation import correlation_matrix, rank_correlation
@@ -68,9 +68,12 @@ def _headline_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
         pairs = tables[name].where("column_a <> column_b")
         return pairs.selectExpr("column_a AS column_name", "column_b AS item", f"{figure} AS value")
 
+    def per_column(figures: DataFrame) -> DataFrame:
+        return figures.unpivot("column_name", None, "item", "value")
+
     sections = {
-        "overview": tables["overview"].selectExpr("'*' AS column_name", "*").unpivot("column_name", None, "item", "value"),
-        "column": tables["columns"].drop("top_value").unpivot("column_name", None, "item", "value"),
+        "overview": per_column(tables["overview"].selectExpr("'*' AS column_name", "*")),
+        "column": per_column(tables["columns"].drop("top_value")),
         "pearson": per_pair("pearson", "correlation"),
         "spearman": per_pair("spearman", "correlation"),
         "cramers_v": per_pair("associations", "cramers_v"),
@@ -106,7 +109,7 @@ def full_profile_report(spark: SparkSession, data_dir: str, output_dir: str | No
         "overview": duplicate_summary(labelled, PROFILED).selectExpr("*", f"{len(PROFILED)} AS table_columns"),
         "columns": columns,
         "values": value_shares(counts),
-        "histograms": histogram(counts.where(f"array_contains({array_literal(MEASURES)}, column_name)"), ["column_name"]),
+        "histograms": histogram(counts.where(is_among("column_name", MEASURES)), ["column_name"]),
         "interactions": interactions.frame,
         "pearson": pearson,
         "spearman": rank_correlation(interactions),

@@ -46,9 +46,8 @@ def _grades_per_region(labelled: DataFrame) -> DataFrame:
 def region_grade_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the marginal, joint and conditional probability of each grade in every region, at all three levels."""
     probabilities = class_probabilities(class_counts(labelled_buildings(spark, data_dir), REGIONS, GRADE))
-    return probabilities.selectExpr(
-        *_REGION_KEY, f"label AS {GRADE}", "rows AS buildings", "key_share AS region_share", "joint_share", "probability"
-    )
+    shares = ["key_share AS region_share", "joint_share", "probability"]
+    return probabilities.selectExpr(*_REGION_KEY, f"label AS {GRADE}", "rows AS buildings", *shares)
 
 
 def region_probability_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,7 +116,7 @@ def encoding_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Each building is predicted by its region's commonest grade, with and without counting the building itself.
     """
     right_without_self = " + ".join(f"IF({_still_commonest(grade)}, grade_{grade}, 0)" for grade in GRADES)
-    every_level = spark.range(1, len(REGIONS) + 1, numPartitions=1).selectExpr("int(id) AS geo_level", "0L AS buildings")
+    every_level = spark.sql(f"SELECT explode(sequence(1, {len(REGIONS)})) AS geo_level, 0L AS buildings")
     return (
         _grades_per_region(labelled_buildings(spark, data_dir))
         .unionByName(every_level, allowMissingColumns=True)

@@ -13,7 +13,8 @@ FROM per_region GROUP BY geo_level, region_id, damage_grade WINDOW region AS (PA
 
 REGION_PROBABILITY_LOOKUP = f"""
 WITH {LABELLED}, {PER_REGION}
-SELECT geo_level, region_id, buildings, nullif(high, 0) AS p_high, nullif(low, 0) AS p_low, nullif(medium, 0) AS p_medium
+SELECT geo_level, region_id, buildings,
+       nullif(high, 0) AS p_high, nullif(low, 0) AS p_low, nullif(medium, 0) AS p_medium
 FROM (SELECT geo_level, region_id, count(*) AS buildings, {GRADE_FRACTIONS} FROM per_region GROUP BY ALL)"""
 
 ENCODE_REGIONS = f"""

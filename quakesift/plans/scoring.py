@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakesift.operators.forest import BOUNDED_FOREST, PROBABILITIES, ForestSettings
-from quakesift.plans.models import fit_damage_model, stashed_buildings
+from quakesift.plans.buildings import stashed_buildings
+from quakesift.plans.models import fit_damage_model
 from quakesift.plans.reporting import PREDICTED
 from quakesift.schema import GRADE_LABELS, KEY
 from quakesift.sources.store import Store

@@ -22,7 +22,8 @@ tested AS (
     SELECT column_name, coalesce(sum(seen), 0)::BIGINT AS n,
            count(DISTINCT value) AS r, count(DISTINCT damage_grade) AS c,
            CASE WHEN least(r, c) > 1
-                THEN sum(pow(coalesce(seen, 0) - value_rows * grade_share, 2) / (value_rows * grade_share)) END AS statistic
+                THEN sum(pow(coalesce(seen, 0) - value_rows * grade_share, 2) / (value_rows * grade_share))
+           END AS statistic
     FROM {names(_DISCRETE)} LEFT JOIN per_value USING (column_name) LEFT JOIN per_grade USING (column_name)
         LEFT JOIN observed USING (column_name, value, damage_grade)
     GROUP BY column_name)

@@ -53,7 +53,8 @@ WITH counted AS (
     SELECT column_name, count(*) FILTER (is_train) AS train_rows, count(*) FILTER (NOT is_train) AS test_rows
     FROM ({cells("train_values", FEATURES, "true AS is_train,")} UNION ALL {cells("test_values", FEATURES, "false,")})
     GROUP BY column_name, value)
-SELECT column_name, count(*) FILTER (train_rows > 0) AS train_distinct, count(*) FILTER (test_rows > 0) AS test_distinct,
+SELECT column_name, count(*) FILTER (train_rows > 0) AS train_distinct,
+       count(*) FILTER (test_rows > 0) AS test_distinct,
        count(*) FILTER (train_rows > 0 AND test_rows > 0) AS shared_distinct,
        sum(abs(train_rows / (SELECT nullif(count(*), 0) FROM train_values)
                - test_rows / (SELECT nullif(count(*), 0) FROM test_values))) / 2 AS shift

@@ -40,7 +40,8 @@ def stream_daily_grade_mix(
 
     def write_batch(totals: DataFrame, batch_no: int) -> None:
         share = "reports / sum(reports) OVER (PARTITION BY graded_day) AS share"
-        store.write("daily_grade_mix", totals.selectExpr("graded_day", GRADE, "reports", share, "late_reports"), batch_no)
+        mix = totals.selectExpr("graded_day", GRADE, "reports", share, "late_reports")
+        store.write("daily_grade_mix", mix, batch_no)
 
     run_stream(daily, store, write_batch, follow, output_mode="complete")
     return store.read("daily_grade_mix")

@@ -113,6 +113,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     ids = [-5, 2**63 - 1, *rng.sample(range(2**40), 448)]
     training, scoring, strangers = ids[:330], ids[328:420], ids[420:]
     visited = training[:40] + strangers[:10]
+    inspected, estimators = visited + training[-3:], ["", "a", "A"]
     values = [None, math.nan, math.inf, -math.inf, -0.0, 1e300]
     return {
         "train_values": _buildings(rng, training),
@@ -122,9 +123,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         "submission_format": [{"building_id": key, "damage_grade": 1} for key in strangers[-3:] + scoring[:2:-1]],
         "survey_csv_lines": _csv_lines(rng),
         "survey_feed": _feed(rng, "survey_id", "surveyed_at", visited, lambda: _features(rng)),
-        "grade_feed": _feed(rng, "report_id", "graded_at", visited + training[-3:], lambda: {"damage_grade": _grade(rng)}),
+        "grade_feed": _feed(rng, "report_id", "graded_at", inspected, lambda: {"damage_grade": _grade(rng)}),
         "grade_estimates": [
-            {"building_id": rng.choice(visited), "estimator": rng.choice(["", "a", "A"]), "estimated_grade": _grade(rng)}
+            {"building_id": rng.choice(visited), "estimator": rng.choice(estimators), "estimated_grade": _grade(rng)}
             for _ in range(200)
         ]
         + [{"building_id": key, "estimator": name, "estimated_grade": 2} for key in visited for name in ("tie", "Tie")],

@@ -62,11 +62,18 @@ def test_the_approximate_search_is_close_and_repeatable(spark):
 
 
 def test_synthetic_rows_lie_between_neighbours(spark, either_strategy):
-    points = points_of(big=[[i, 0] for i in range(40)], line=[[i, 2 * i] for i in range(6)], some=np.eye(2).repeat(15, 0))
+    big, line = [[i, 0] for i in range(40)], [[i, 2 * i] for i in range(6)]
+    points = points_of(big=big, line=line, some=np.eye(2).repeat(15, 0))
     balanced = smote(table_of(spark, points), "id", "y")
     assert assert_balanced(points, balanced) == {"line": 1, "some": 1}
 
 
+def test_chosen_features_stay_whole_numbers(spark):
+    points = points_of(big=[[0, 0]] * 20, small=[[i, i] for i in range(-3, 3)])
+    synthetic = smote(table_of(spark, points), "id", "y", whole_numbers=[1]).where("copy_no > 0").collect()
+    assert len(synthetic) == 14 and all(row.features[0] != row.features[1] == int(row.features[0]) for row in synthetic)
+
+
 def test_a_tiny_class_can_grow_enormously(spark):
     frame = spark.range(70_006).selectExpr("id", "int(id < 6) AS y", "array(double(id)) AS features")
     synthetic = smote(frame, "id", "y").where("copy_no > 0").toPandas()

@@ -32,7 +32,7 @@ def test_the_stable_holdout_depends_on_key_and_seed_alone(spark):
 
 
 def test_folds_are_even_within_classes_and_in_total(spark, either_strategy):
-    frame = spark.range(709).selectExpr("id", "CASE WHEN id < 3 THEN 'rare' WHEN id < 106 THEN 'some' ELSE 'most' END AS y")
+    frame = spark.range(709).selectExpr("id", "IF(id < 3, 'rare', IF(id < 106, 'some', 'most')) AS y")
     folded = rows_of(with_folds(frame, ["id"], "y", folds=5, seed=42))
     assert len(folded) == 709
     for classes in (["rare"], ["some"], ["most"], ["rare", "some", "most"]):
