@@ -13,6 +13,11 @@ from quakesift.operators.forest import ForestSettings
 from quakesift.settings import session_builder
 
 
+def spark_setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a job's keyword argument as an option of the same name."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
@@ -39,6 +44,9 @@ def _add_job(commands, name: str, job: Callable) -> None:
     if "output_dir" in parameters:
         parser.add_argument("--output", dest="output_dir", required=True, help="folder for the job's tables and models")
     parser.add_argument("--result", metavar="NEW_DIR", help="write the returned table as Parquet instead of showing it")
+    parser.add_argument(
+        "--conf", type=spark_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     for parameter in parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
             _add_option(parser, parameter)
@@ -54,11 +62,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    name, result_dir = arguments.pop("job"), arguments.pop("result")
+    name, result_dir, conf = arguments.pop("job"), arguments.pop("result"), dict(arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quakesift").setLevel(logging.INFO)
 
-    result = JOBS[name](session_builder(f"quakesift {name}").getOrCreate(), **arguments)
+    spark = session_builder(f"quakesift {name}").config(map=conf).getOrCreate()
+    result = JOBS[name](spark, **arguments)
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -14,6 +14,8 @@ from quakesift.settings import ROWS_PER_TASK
 _SALTED_KEYS = 50_000
 _MOST_LANES = 10_000
 
+EVERY_LANE = "explode(sequence(0, _lanes - 1))"
+
 
 def require_unique_key(frame: DataFrame, key: str, origin: str) -> None:
     """Fail, with examples, if the key is null or repeated."""
@@ -40,6 +42,20 @@ def _left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(matches), "left").drop(*aliases.values())
 
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the keys with more rows than a task should hold, and how many lanes each of them needs."""
+    lanes = f"int(least(ceil(count(*) / {ROWS_PER_TASK.get(rows.sparkSession)}), {_MOST_LANES})) AS _lanes"
+    crowded = rows.groupBy(F.xxhash64(*map(quoted, keys)).alias("_digest")).agg(F.expr(lanes)).where("_lanes > 1")
+    return crowded.orderBy(F.desc("_lanes")).limit(_SALTED_KEYS)
+
+
+def with_lane(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, lane: str, into: str) -> DataFrame:
+    """Add the SQL expression ``lane``, in which ``_lanes`` is the key's number of lanes in a ``find_hot_keys``."""
+    hashed = rows.withColumn("_digest", F.xxhash64(*map(quoted, keys)))
+    counted = _left_join(hashed, F.broadcast(hot_keys), ["_digest"]).fillna({"_lanes": 1})
+    return counted.withColumn(into, F.expr(lane)).drop("_digest", "_lanes")
+
+
 def lookup_join(rows: DataFrame, lookup: Sized, keys: Sequence[str], key_source: DataFrame | None = None) -> DataFrame:
     """Add the columns of a lookup with unique keys to every row; they are null where there is no match.
 
@@ -49,19 +65,13 @@ def lookup_join(rows: DataFrame, lookup: Sized, keys: Sequence[str], key_source:
     """
     if lookup.fits_broadcast:
         return _left_join(rows, lookup.for_join(), keys)
-    digest = F.xxhash64(*(F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys)).alias("_digest")
-    lanes = f"int(least(ceil(count(*) / {ROWS_PER_TASK.get(rows.sparkSession)}), {_MOST_LANES})) AS _lanes"
-    crowded = (rows if key_source is None else key_source).groupBy(digest).agg(F.expr(lanes)).where("_lanes > 1")
-    hot_keys = F.broadcast(materialize(crowded.orderBy(F.desc("_lanes")).limit(_SALTED_KEYS)))
-
-    def in_lanes(side: DataFrame, lane: str) -> DataFrame:
-        with_lanes = _left_join(side.select("*", digest), hot_keys, ["_digest"])
-        return with_lanes.withColumn("_lane", F.expr(lane)).drop("_digest", "_lanes")
-
+    hot_keys = materialize(find_hot_keys(rows if key_source is None else key_source, keys))
     # The partition number spreads even identical rows. Null keys match nothing, so they may go to any lane.
     has_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
-    dealt = in_lanes(rows, f"spark_partition_id() % IF({has_null}, {_MOST_LANES}, coalesce(_lanes, 1))")
-    copied = in_lanes(lookup.frame, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
+    dealt = with_lane(rows, keys, hot_keys, f"spark_partition_id() % IF({has_null}, {_MOST_LANES}, _lanes)", "_lane")
+    # Equal keys have equal hashes only if their types are the same.
+    alike = lookup.frame.withColumns({key: F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys})
+    copied = with_lane(alike, keys, hot_keys, EVERY_LANE, "_lane")
     return _left_join(dealt, copied.hint("merge"), [*keys, "_lane"]).drop("_lane")
 
 

@@ -4,11 +4,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from quakesift.operators.assembly import VECTOR
-from quakesift.operators.columns import fill_missing, select_columns, stack_tables
+from quakesift.operators.columns import fill_missing, select_columns
 from quakesift.operators.indicators import INDICATORS, IndicatorEncoder, IndicatorModel
 from quakesift.operators.outliers import Limit, passes_all
 from quakesift.plans.buildings import (
     REGION_SHARES,
+    all_buildings,
     feature_names,
     fit_encoders,
     fit_limits,
@@ -26,21 +27,19 @@ from quakesift.sources.tables import read_table
 def one_hot_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand the categories of training and scoring buildings into 0/1 indicators without each first level.
 
-    Writes ``train_values_encoded`` and ``test_values_encoded``, with the numeric features followed by the
-    indicators, and ``indicator_names``.
+    Writes ``indicator_names``, and ``training`` and ``scoring`` with the numeric features followed by one column
+    per indicator.
     """
     encoder = IndicatorEncoder(CATEGORIES).fit(read_table(spark, data_dir, "train_values"))
-    sources = ("train_values", "test_values")
-    tables = {
-        f"{name}_encoded": encoder.transform(read_table(spark, data_dir, name, all_cores=True))
-        .withColumn("unseen_values", encoder.unseen_count())
-        .drop(*CATEGORIES)
-        for name in sources
-    }
-    tables["indicator_names"] = names_table(spark, encoder.names)
-    stored = Store.for_job(spark, output_dir, "one_hot_categories").write_all(tables)
-    encoded = stack_tables({name: stored[f"{name}_encoded"] for name in sources}, "source")
-    return encoded.select("source", KEY, INDICATORS, "unseen_values")
+    Store.for_job(spark, output_dir, "one_hot_categories").write_all(
+        {
+            "indicator_names": names_table(spark, encoder.names),
+            "training": encoder.as_columns(read_table(spark, data_dir, "train_values", all_cores=True)),
+            "scoring": encoder.as_columns(read_table(spark, data_dir, "test_values", all_cores=True)),
+        }
+    )
+    encoded = encoder.transform(all_buildings(spark, data_dir, all_cores=True))
+    return encoded.select("source", KEY, INDICATORS, encoder.unseen_count().alias("unseen_values"))
 
 
 def fit_preparation(labelled: DataFrame) -> tuple[PipelineModel, list[Limit]]:

@@ -4,6 +4,8 @@ from quakesift.plans.buildings_sql import GRADE_FRACTIONS, GRADE_NAME, LABELLED,
 
 _SHARES = "COLUMNS('geo_level_._id_')"
 
+LABELLED_WITH_SHARES = f"WITH {LABELLED} {with_region_shares('labelled')}"
+
 REGION_GRADE_SHARES = f"""
 WITH {LABELLED}, {PER_REGION}
 SELECT geo_level, region_id, damage_grade, count(*) AS buildings,

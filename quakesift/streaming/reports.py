@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quakesift.operators.joins import find_hot_keys
 from quakesift.operators.latest import add_counts
 from quakesift.plans.buildings import is_grade
 from quakesift.plans.evaluation import ESTIMATE, valid_estimates
@@ -10,15 +11,16 @@ from quakesift.plans.updates import PREVIOUS_GRADE, accept_reports
 from quakesift.runtime import measure
 from quakesift.schema import FEATURES, GRADE, KEY
 from quakesift.sources.store import Store
-from quakesift.sources.tables import read_feed
+from quakesift.sources.tables import read_backlog, read_feed
 from quakesift.streaming.forms import new_forms
 from quakesift.streaming.runner import run_stream
+from quakesift.streaming.skew import salted_pair, without_copies
 
 
 def _new_dated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of reports that have a time and a valid grade, without their copies."""
     reports = read_feed(spark, data_dir, "grade_feed").where(f"graded_at IS NOT NULL AND {is_grade()}")
-    return reports.dropDuplicates(["report_id"])
+    return without_copies(reports, "report_id")
 
 
 def stream_daily_grade_mix(
@@ -57,7 +59,8 @@ def stream_attach_grades(
 ) -> DataFrame:
     """Join arriving forms with the reports on their building that follow within ``max_wait_hours``.
 
-    Either side may arrive first. Appends the matches, with the form's features, to ``labelled_forms``.
+    Either side may arrive first. Buildings that crowd either feed at the first start are split over several tasks.
+    Appends the matches, with the form's features, to ``labelled_forms``.
     """
     store = Store.for_job(spark, output_dir, "stream_attach_grades")
     deadline = f"surveyed_at + INTERVAL {max_wait_hours} HOURS"
@@ -65,15 +68,20 @@ def stream_attach_grades(
     def period(time: str) -> str:
         return f"bigint({time} - TIMESTAMP_NTZ'1970-01-01 00:00:00') DIV {max(max_wait_hours, 1) * 3600}"
 
-    # Joining within periods as long as the wait spreads a busy building over tasks, and a report meets only the
-    # forms of its own and the previous period.
+    # Time is cut into periods as long as the wait, so a report meets only the forms of two periods.
     forms = (
         new_forms(spark, data_dir)
         .drop("received_at")
         .selectExpr("*", f"explode(sequence({period('surveyed_at')}, {period(deadline)})) AS period")
     )
     reports = _new_dated_reports(spark, data_dir).selectExpr("*", f"{period('graded_at')} AS period")
-    matches = forms.join(reports, [KEY, "period"]).where(f"graded_at >= surveyed_at AND graded_at <= {deadline}")
+    backlogs = {feed: read_backlog(spark, data_dir, feed) for feed in ("survey_feed", "grade_feed")}
+    hot = store.write_all({f"{feed}_lanes": find_hot_keys(rows, [KEY]) for feed, rows in backlogs.items()}, version=1)
+    forms, reports = salted_pair(forms, reports, KEY, "survey_id", hot["survey_feed_lanes"], "form_lane")
+    reports, forms = salted_pair(reports, forms, KEY, "report_id", hot["grade_feed_lanes"], "report_lane")
+
+    is_in_time = f"graded_at >= surveyed_at AND graded_at <= {deadline}"
+    matches = forms.join(reports, [KEY, "period", "form_lane", "report_lane"]).where(is_in_time)
     columns = ["survey_id", "report_id", KEY, GRADE, "bigint(graded_at - surveyed_at) AS wait_seconds"]
 
     def write_batch(labelled: DataFrame, batch_no: int) -> None:

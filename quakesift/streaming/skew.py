@@ -1,0 +1,32 @@
+"""Stateful stream operators made safe for hot keys; Spark neither pre-aggregates nor splits their input."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from quakesift.functions.sql_text import quoted
+from quakesift.operators.joins import EVERY_LANE, with_lane
+
+
+def without_copies(stream: DataFrame, serial: str) -> DataFrame:
+    """Let each non-null serial number through once. Copies are thinned out where they are read, before the shuffle."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[serial].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([serial])
+
+
+def salted_pair(
+    dealt: DataFrame, copied: DataFrame, key: str, serial: str, hot_keys: DataFrame, lane: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a ``lane`` column that splits the ``hot_keys`` of the first side.
+
+    Its rows are dealt by their serial number, so a row keeps its lane from batch to batch, and the other side's rows
+    are copied into every lane. ``hot_keys`` must not change while the join's state lives.
+    """
+    own_lane = f"int(pmod(xxhash64({quoted(serial)}), _lanes))"
+    return with_lane(dealt, [key], hot_keys, own_lane, lane), with_lane(copied, [key], hot_keys, EVERY_LANE, lane)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from quakesift.plans.buildings_sql import LABELLED, with_region_shares
+from quakesift.plans.regions_sql import LABELLED_WITH_SHARES
 from quakesift.schema import CATEGORIES, FLAGS, GRADE, KEY, MEASURES
 from tests.support import rows_of, run_sql
 
@@ -18,7 +18,7 @@ Points = dict[int, tuple[object, np.ndarray]]
 
 def labelled_table(data_dir: str) -> pd.DataFrame:
     """The labelled buildings with their region shares, indexed by building."""
-    return run_sql(f"WITH {LABELLED} {with_region_shares('labelled')}", data_dir).to_pandas().set_index(KEY)
+    return run_sql(LABELLED_WITH_SHARES, data_dir).to_pandas().set_index(KEY)
 
 
 def building_points(data_dir: str) -> Points:

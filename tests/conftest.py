@@ -2,17 +2,24 @@
 
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from quakesift.settings import session_builder
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import LARGE_TABLE_SETTINGS, session_settings
+from tests.side_by_side import SideBySide
+from tests.support import session_with, touch_or_stop
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "side_by_side: the test may run at the same time as others of its module")
+    config.pluginmanager.register(SideBySide())
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def root_session() -> SparkSession:
     session = (
         session_builder("quakesift tests")
         .master("local[*]")
@@ -27,16 +34,15 @@ def spark() -> SparkSession:
     return session
 
 
-@pytest.fixture(params=["small tables", "large tables"])
-def either_strategy(request, spark):
-    """Run a test as is, and again with limits so low that every operator takes its way for large tables."""
-    with session_settings(spark, LARGE_TABLE_SETTINGS if request.param == "large tables" else {}):
-        yield
+@pytest.fixture
+def spark(request, root_session) -> SparkSession:
+    """A session whose settings belong to one test."""
+    return session_with(root_session, getattr(request, "param", {}))
 
 
-@pytest.fixture
-def large_tables(spark):
-    with session_settings(spark, LARGE_TABLE_SETTINGS):
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_stores():
+    with mock.patch("quakesift.sources.store.touch", touch_or_stop):
         yield
 
 

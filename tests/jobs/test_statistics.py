@@ -14,10 +14,12 @@ from quakesift.sources.store import Store
 from tests.brute_force import assert_within_rank_error, chi_squared_tail, labelled_table
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_trimming_repeats_until_a_pass_drops_nothing(spark, request, tmp_path, tables):
-    data_dir = request.getfixturevalue(tables)
+
+@pytest.mark.parametrize("is_awkward", [False, True])
+def test_trimming_repeats_until_a_pass_drops_nothing(spark, small_dir, awkward_dir, tmp_path, is_awkward):
+    data_dir = awkward_dir if is_awkward else small_dir
     table, expected = labelled_table(data_dir), []
     for pass_no in count(1):
         rows_at_start = len(table)

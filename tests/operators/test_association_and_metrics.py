@@ -7,7 +7,9 @@ from quakesift.operators.correlation import correlation_matrix, find_redundant,
 from quakesift.operators.metrics import class_report, confusion_cells, micro_f1
 from quakesift.runtime import settle
 from quakesift.schema import GRADE_LABELS, GRADES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, either_strategy
+
+pytestmark = pytest.mark.side_by_side
 
 
 def test_correlation_uses_the_rows_that_have_both_columns(spark):
@@ -28,7 +30,8 @@ def test_correlation_keeps_its_precision_far_from_zero(spark):
     assert found == pytest.approx(np.corrcoef(x, x + noise)[0, 1], abs=1e-9)
 
 
-def test_rank_correlation_shares_ranks_between_ties(spark, either_strategy):
+@either_strategy
+def test_rank_correlation_shares_ranks_between_ties(spark):
     table = pd.DataFrame(np.random.default_rng(1).integers(-3, 12, (200, 2)), columns=["x", "y"], dtype=float)
     table = table.assign(y=table.x**3 + 99 * table.y).mask(lambda t: t == 2)
     found = rank_correlation(settle(pair_counts(spark.createDataFrame(table), ["x", "y"]))).first()

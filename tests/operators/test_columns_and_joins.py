@@ -10,7 +10,9 @@ from quakesift.operators.joins import fill_template, lookup_join, require_unique
 from quakesift.runtime import measure
 from quakesift.schema import GRADE_LABELS
 from tests.awkward_tables import ODD_TEXT
-from tests.support import assert_same_rows, plan_of, session_settings
+from tests.support import as_large_tables, assert_same_rows, either_strategy, plan_of
+
+pytestmark = pytest.mark.side_by_side
 
 
 def test_any_value_survives_as_a_sql_constant(spark):
@@ -64,7 +66,8 @@ def test_templates_are_filled_by_key(spark):
     assert_same_rows(fill_template(template, predictions, "id"), [(1, 2), (3, None)])
 
 
-def test_lookup_join_keeps_every_row(spark, either_strategy):
+@either_strategy
+def test_lookup_join_keeps_every_row(spark):
     rows = spark.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key")
     lookup = spark.range(0, 600).selectExpr("id AS key", "string(id) AS found")
     expected = rows.join(lookup, "key", "left").select("id", "key", "found")
@@ -72,11 +75,12 @@ def test_lookup_join_keeps_every_row(spark, either_strategy):
 
 
 @pytest.mark.parametrize("hot_key", ["7L", "bigint(NULL)"])
-def test_a_large_lookup_is_not_broadcast_and_a_hot_key_is_spread(spark, large_tables, hot_key):
+@as_large_tables
+def test_a_large_lookup_is_not_broadcast_and_a_hot_key_is_spread(spark, hot_key):
     rows = spark.range(0, 3200, numPartitions=32).selectExpr(f"IF(id >= 0, {hot_key}, id) AS key")
-    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
-        joined = lookup_join(rows, measure(spark.range(50).selectExpr("id AS key", "-id AS found")), ["key"])
-        per_task = joined.groupBy(F.spark_partition_id(), "found").count().collect()
-        joins = set(re.findall(r"(\w+Join) \[(\w+)", plan_of(joined)))
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    joined = lookup_join(rows, measure(spark.range(50).selectExpr("id AS key", "-id AS found")), ["key"])
+    per_task = joined.groupBy(F.spark_partition_id(), "found").count().collect()
+    joins = set(re.findall(r"(\w+Join) \[(\w+)", plan_of(joined)))
     assert joins == {("SortMergeJoin", "key"), ("BroadcastHashJoin", "_digest")}
     assert max(row["count"] for row in per_task) <= 3200 / 3

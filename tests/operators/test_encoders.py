@@ -4,14 +4,17 @@ from pyspark.ml import Pipeline, PipelineModel
 from quakesift.operators.class_shares import ClassShareEncoder
 from quakesift.operators.indicators import IndicatorEncoder
 from tests.awkward_tables import ODD_TEXT
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, either_strategy
+
+pytestmark = pytest.mark.side_by_side
 
 
 def texts(spark, values):
     return spark.createDataFrame(list(enumerate(values)), "id int, k string")
 
 
-def test_shares_are_learned_per_key_and_unseen_keys_get_zeros(spark, either_strategy):
+@either_strategy
+def test_shares_are_learned_per_key_and_unseen_keys_get_zeros(spark):
     rows = [("a", "Low"), ("a", "High"), ("a", "High"), ("b", "Medium"), ("b", None), (None, "Other")]
     model = ClassShareEncoder(["k"], "y").fit(spark.createDataFrame(rows, "k string, y string"))
     encoded = model.transform(texts(spark, ["a", "b", "z", None]))

@@ -1,15 +1,14 @@
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from quakesift.operators.neighbours import NeighbourSearch, kernels
+from quakesift.operators.neighbours import NeighbourSearch
 from quakesift.operators.neighbours.cells import carve
 from quakesift.operators.smote import smote
 from quakesift.runtime import materialize, small_table
 from tests.brute_force import Points, assert_balanced, neighbour_quality
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, either_strategy
+
+pytestmark = pytest.mark.side_by_side
 
 
 def table_of(spark, points: Points):
@@ -29,15 +28,6 @@ def awkward_points() -> Points:
     return points_of(cloud=cloud, grid=rng.integers(0, 5, (300, 3)), few=np.eye(3), lone=[[1, 1, 1]])
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.sampled_from([0.0, 1e-7, 0.1, 1.0, 995.0, 2e9])] * 3), min_size=1, max_size=30))
-def test_a_cell_is_searched_exactly_whatever_the_magnitudes(vectors):
-    members = pa.table({"id": range(len(vectors)), "cell": [0] * len(vectors), "vector": vectors})
-    for position, found in enumerate(kernels.search_home(members, k=3)["distances"].to_pylist()):
-        distances = np.linalg.norm(np.delete(vectors, position, axis=0) - vectors[position], axis=1)
-        assert found == pytest.approx(sorted(distances)[:3], rel=1e-12, abs=0)
-
-
 def test_carving_bounds_every_cell_even_among_copies(spark):
     points = table_of(spark, awkward_points()).selectExpr("id", "0L AS cell", "features AS vector")
     placed, levels = carve(points, cell_rows=30, fewest=6, most_parts=6)
@@ -45,7 +35,8 @@ def test_carving_bounds_every_cell_even_among_copies(spark):
     assert levels > 1 and sum(sizes) == points.count() and 6 <= min(sizes) and max(sizes) <= 60
 
 
-def test_the_search_through_nested_cells_is_exact(spark, either_strategy):
+@either_strategy
+def test_the_search_through_nested_cells_is_exact(spark):
     points = awkward_points()
     found = NeighbourSearch(cell_rows=24, parts_per_cell=6).run(table_of(spark, points), "id", "y")
     for recall, stretch in neighbour_quality(points, found).values():
@@ -61,7 +52,8 @@ def test_the_approximate_search_is_close_and_repeatable(spark):
     assert_same_rows(search.run(table.repartition(3), "id", "y"), found)
 
 
-def test_synthetic_rows_lie_between_neighbours(spark, either_strategy):
+@either_strategy
+def test_synthetic_rows_lie_between_neighbours(spark):
     big, line = [[i, 0] for i in range(40)], [[i, 2 * i] for i in range(6)]
     points = points_of(big=big, line=line, some=np.eye(2).repeat(15, 0))
     balanced = smote(table_of(spark, points), "id", "y")

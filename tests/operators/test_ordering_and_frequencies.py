@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from quakesift.operators.frequencies import group_shares, level_table, pivot_wide, value_counts
 from quakesift.operators.ordering import rank_range, running_totals, sort_rows
 from quakesift.runtime import settle
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, either_strategy, plan_of
 
+pytestmark = pytest.mark.side_by_side
 
-def test_running_totals_equal_a_plain_window(spark, either_strategy):
+
+@either_strategy
+def test_running_totals_equal_a_plain_window(spark):
     rng = Random(1)
     rows = [(rng.choice(["hot", "hot", None, f"g{i % 9}"]), i, rng.randrange(-5, 50)) for i in range(500)]
     frame = spark.createDataFrame(rows, "team string, place int, score int")

@@ -8,7 +8,9 @@ from quakesift.operators.frequencies import value_counts
 from quakesift.operators.outliers import Limit, first_failure, iqr_filter, outlier_chain, passes_all
 from quakesift.operators.quantiles import FIVE_NUMBERS, continuous_quantiles, summarise
 from quakesift.runtime import settle, small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, either_strategy
+
+pytestmark = pytest.mark.side_by_side
 
 
 def numbers(spark, values):
@@ -25,7 +27,8 @@ def test_quartiles_interpolate(spark):
 
 
 @pytest.mark.parametrize("rows, tied", [(1, 0), (5_002, 0), (12_000, 6_001)])
-def test_continuous_quantiles_are_exact(spark, either_strategy, rows, tied):
+@either_strategy
+def test_continuous_quantiles_are_exact(spark, rows, tied):
     values = [*np.random.default_rng(rows).lognormal(size=rows).tolist(), *[0.7] * tied]
     found = continuous_quantiles(numbers(spark, [*values, None, math.nan, math.inf]), "x", FIVE_NUMBERS)
     assert list(found.values()) == pytest.approx(np.quantile(values, list(FIVE_NUMBERS.values())), rel=1e-14)
@@ -47,7 +50,8 @@ def test_a_column_without_values_has_no_fences(spark):
     assert_same_rows(numbers(spark, [1]).select(first_failure([Limit("x")])), [("x",)])
 
 
-def test_each_fence_is_fitted_on_the_survivors_of_the_last(spark, either_strategy):
+@either_strategy
+def test_each_fence_is_fitted_on_the_survivors_of_the_last(spark):
     frame = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, 4), (5, 8), (100, 9)], "a int, b int")
     assert frame.where(passes_all(outlier_chain(frame, [], ["a", "b"]))).count() == 4
 

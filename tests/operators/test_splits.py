@@ -5,14 +5,16 @@ import pytest
 from quakesift.functions.draws import ticket
 from quakesift.operators.splits import exact_holdout, stable_holdout, with_folds
 from quakesift.settings import ROWS_PER_TASK
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, either_strategy, rows_of
+
+pytestmark = pytest.mark.side_by_side
 
 
 @pytest.mark.parametrize("rows, held_out", [(0, 0), (1, 1), (11, 3), (15, 3), (30_001, 6_001)])
 def test_the_exact_holdout_is_the_lowest_tickets(spark, rows, held_out):
     frame = spark.range(rows)
-    with session_settings(spark, {ROWS_PER_TASK.name: 2}):
-        is_holdout = exact_holdout(frame.repartition(7), ["id"], 0.2, seed=42)
+    spark.conf.set(ROWS_PER_TASK.name, 2)
+    is_holdout = exact_holdout(frame.repartition(7), ["id"], 0.2, seed=42)
     lowest = frame.orderBy(ticket(["id"], 42, "holdout")).limit(held_out)
     assert_same_rows(frame.where(is_holdout), lowest)
 
@@ -31,7 +33,8 @@ def test_the_stable_holdout_depends_on_key_and_seed_alone(spark):
     assert len(grown) == pytest.approx(4_000, abs=200)
 
 
-def test_folds_are_even_within_classes_and_in_total(spark, either_strategy):
+@either_strategy
+def test_folds_are_even_within_classes_and_in_total(spark):
     frame = spark.range(709).selectExpr("id", "IF(id < 3, 'rare', IF(id < 106, 'some', 'most')) AS y")
     folded = rows_of(with_folds(frame, ["id"], "y", folds=5, seed=42))
     assert len(folded) == 709
@@ -39,5 +42,5 @@ def test_folds_are_even_within_classes_and_in_total(spark, either_strategy):
         sizes = Counter(dict.fromkeys(range(5), 0))
         sizes.update(fold for _, y, fold in folded if y in classes)
         assert len(sizes) == 5 and max(sizes.values()) - min(sizes.values()) <= 1
-    with session_settings(spark, {ROWS_PER_TASK.name: 10}):
-        assert rows_of(with_folds(frame.repartition(3), ["id"], "y", folds=5, seed=42)) == folded
+    spark.conf.set(ROWS_PER_TASK.name, 10)
+    assert rows_of(with_folds(frame.repartition(3), ["id"], "y", folds=5, seed=42)) == folded

@@ -2,11 +2,9 @@
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quakesift.operators.forest import ForestSettings
 from quakesift.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from quakesift.sources.files import touch
+from quakesift.sources.store import Store
+
+# Limits so low that every operator takes its way for large tables.
+_LARGE_TABLES = {ROWS_PER_TASK.name: 60, BROADCAST_BYTES.name: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+either_strategy = pytest.mark.parametrize("spark", [{}, _LARGE_TABLES], ids=["small", "large"], indirect=True)
+as_large_tables = pytest.mark.parametrize("spark", [_LARGE_TABLES], ids=["large"], indirect=True)
 
-LARGE_TABLE_SETTINGS = {ROWS_PER_TASK.name: 60, BROADCAST_BYTES.name: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 TINY_FOREST = ForestSettings(trees=8, max_depth=6, min_leaf_rows=5, trees_per_grove=4)
 
 
@@ -63,20 +66,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _is_close(found, wanted), f"{found} != {wanted}"
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A new session on the same cluster, with some settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -84,25 +79,24 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def stopped_while_writing(table: str, after: int = 0) -> Iterator[None]:
-    """Expect the block to be cut short when it has written a version of ``table`` but not yet marked it complete."""
-    calls = itertools.count()
+_planned_stops: dict[str, Iterator[int]] = {}
 
-    def touch_or_stop(spark: SparkSession, marker: str) -> None:
-        if f"/{table}/v" in marker and next(calls) >= after:
-            raise RuntimeError("stopped on purpose")
-        touch(spark, marker)
 
-    with mock.patch("quakesift.sources.store.touch", touch_or_stop), pytest.raises(Exception, match="on purpose"):
-        yield
+def touch_or_stop(spark: SparkSession, marker: str) -> None:
+    """Stands in for the store's marking of a complete version."""
+    remaining = _planned_stops.get(str(Path(marker).parents[1]))
+    if remaining is not None and next(remaining) <= 0:
+        raise RuntimeError("stopped on purpose")
+    touch(spark, marker)
 
 
-def run_side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
-    """Call ``run`` with the ``name`` of every selected test that uses the requesting fixture.
-
-    Small queries spend most of their time being planned on one core, so running several at once is much faster.
-    """
-    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in users)}
+@contextmanager
+def stopped_while_writing(store: Store, table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be cut short when it has written a version of ``table`` but not yet marked it complete."""
+    folder = str(Path(store.folder, table))
+    _planned_stops[folder] = itertools.count(after, -1)
+    try:
+        with pytest.raises(Exception, match="on purpose"):
+            yield
+    finally:
+        del _planned_stops[folder]

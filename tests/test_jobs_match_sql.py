@@ -6,7 +6,9 @@ import importlib.util
 import pytest
 
 from quakesift.jobs import JOBS
-from tests.support import LARGE_TABLE_SETTINGS, assert_same_rows, plan_of, run_side_by_side, run_sql, session_settings
+from tests.support import as_large_tables, assert_same_rows, plan_of, run_sql
+
+pytestmark = pytest.mark.side_by_side
 
 
 def _statement_for(name: str) -> str | None:
@@ -17,28 +19,15 @@ def _statement_for(name: str) -> str | None:
 STATEMENTS = {name: statement for name in JOBS if (statement := _statement_for(name))}
 
 
-@pytest.fixture(scope="module")
-def supplied_results(request, spark, small_dir):
-    def run(name: str):
-        result = JOBS[name](spark, small_dir)
-        return plan_of(result), result.toArrow()
-
-    return run_side_by_side(request, run)
-
-
-@pytest.fixture(scope="module")
-def awkward_results(request, spark, awkward_dir):
-    with session_settings(spark, LARGE_TABLE_SETTINGS):
-        return run_side_by_side(request, lambda name: JOBS[name](spark, awkward_dir).toArrow())
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_supplied_tables(supplied_results, small_dir, name):
-    plan, result = supplied_results[name].result()
+def test_on_supplied_tables(spark, small_dir, name):
+    result = JOBS[name](spark, small_dir)
+    plan = plan_of(result)
     assert not any(slow in plan for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
     assert_same_rows(result, run_sql(STATEMENTS[name], small_dir))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_treated_as_large(awkward_results, awkward_dir, name):
-    assert_same_rows(awkward_results[name].result(), run_sql(STATEMENTS[name], awkward_dir))
+@as_large_tables
+def test_on_awkward_tables(spark, awkward_dir, name):
+    assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))

@@ -44,7 +44,7 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
 def test_a_stopped_write_leaves_the_earlier_version_current(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.write("t", spark.range(1))
-    with stopped_while_writing("t"):
+    with stopped_while_writing(store, "t"):
         store.write("t", spark.range(2))
     assert store.read("t").count() == 1
     store.write("t", spark.range(3))
