@@ -7,6 +7,10 @@ same expression built from Column objects.
 import re
 from collections.abc import Iterable
 
+# An array is computed fastest when each element has its own expression, but planning thousands of those takes
+# minutes. Longer arrays than this are built with array functions instead.
+MOST_SPELLED_OUT = 100
+
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .*-]*")
 
 

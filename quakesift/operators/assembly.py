@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quakesift.functions.sql_text import MOST_SPELLED_OUT
 from quakesift.operators.columns import nan_as_null, require_columns
 from quakesift.operators.indicators import INDICATORS
 from quakesift.operators.stages import FittedStage
@@ -27,8 +28,12 @@ class FeatureAssembler(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.columns)
         numbers = [f"coalesce(double({nan_as_null(dataset, name)}), 0D)" for name in self.columns]
-        indicators = [f"double({INDICATORS}[{position}])" for position in range(len(self.indicator_names))]
-        return dataset.selectExpr("*", f"array({', '.join(numbers + indicators)}) AS {VECTOR}")
+        if len(self.indicator_names) > MOST_SPELLED_OUT:
+            vector = f"array({', '.join(numbers)}) || CAST({INDICATORS} AS array<double>)"
+        else:
+            indicators = [f"double({INDICATORS}[{position}])" for position in range(len(self.indicator_names))]
+            vector = f"array({', '.join(numbers + indicators)})"
+        return dataset.withColumn(VECTOR, F.expr(vector))
 
 
 @dataclass(eq=False)

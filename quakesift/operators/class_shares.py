@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quakesift.functions.sql_text import count_true, is_among, literal, quoted
+from quakesift.functions.sql_text import MOST_SPELLED_OUT, array_literal, count_true, is_among, literal, quoted
 from quakesift.operators.columns import require_columns
 from quakesift.operators.frequencies import class_sizes
 from quakesift.operators.joins import lookup_each
@@ -50,12 +50,19 @@ def class_probabilities(counts: DataFrame) -> DataFrame:
 
 def share_lookup(counts: DataFrame, classes: Sequence) -> DataFrame:
     """One row per non-null key of ``class_counts``: its ``rows``, and its ``shares`` in the order of ``classes``."""
-    shares = ", ".join(f"sum(IF(label = {literal(value)}, rows, 0)) / sum(rows)" for value in classes)
+    known = counts.where("key IS NOT NULL").where(is_among("label", classes))
+    if len(classes) <= MOST_SPELLED_OUT:
+        per_class = f"array({', '.join(f'sum(IF(label = {literal(value)}, rows, 0))' for value in classes)})"
+        shares = f"array({', '.join(f'per_class[{position}] / rows' for position in range(len(classes)))})"
+    else:
+        class_no = f"int(array_position({array_literal(classes)}, label)) AS class_no"
+        known = known.groupBy("key_column", "key", "label").agg(F.expr("sum(rows) AS rows"), F.expr(class_no))
+        per_class = "map_from_entries(collect_list(struct(class_no, rows)))"
+        shares = f"transform(sequence(1, {len(classes)}), no -> coalesce(try_element_at(per_class, no), 0) / rows)"
     return (
-        counts.where("key IS NOT NULL")
-        .where(is_among("label", classes))
-        .groupBy("key_column", "key")
-        .agg(F.expr("sum(rows) AS rows"), F.expr(f"CAST(array({shares}) AS array<double>) AS shares"))
+        known.groupBy("key_column", "key")
+        .agg(F.expr("sum(rows) AS rows"), F.expr(f"{per_class} AS per_class"))
+        .selectExpr("key_column", "key", "rows", f"CAST({shares} AS array<double>) AS shares")
     )
 
 

@@ -1,12 +1,12 @@
 """One-hot encoding with levels that are fixed by the training data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakesift.functions.sql_text import array_literal, count_true, literal, quoted
+from quakesift.functions.sql_text import MOST_SPELLED_OUT, array_literal, count_true, literal, quoted
 from quakesift.operators.columns import require_columns
 from quakesift.operators.frequencies import value_counts
 from quakesift.operators.stages import FittedStage, Learner
@@ -20,6 +20,18 @@ def _position(column: str, levels: Sequence[str]) -> str:
     return f"int(array_position(CAST({array_literal(levels)} AS array<string>), string({quoted(column)})))"
 
 
+def _unit_arrays(lengths: Mapping[str, int]) -> str:
+    """SQL for runs of zeros of the given lengths, end to end, each with a 1 at the place that its column names."""
+    if sum(lengths.values()) <= MOST_SPELLED_OUT:
+        cells = [f"int({column} = {place + 1})" for column, length in lengths.items() for place in range(length)]
+        return f"CAST(array({', '.join(cells)}) AS array<int>)"
+    runs = [
+        f"slice(array_repeat(0, {length}) || array(1) || array_repeat(0, {length}), {length + 2} - {column}, {length})"
+        for column, length in lengths.items()
+    ]
+    return " || ".join(runs)
+
+
 @dataclass(eq=False)
 class IndicatorModel(FittedStage):
     """Adds ``indicators``, a 0/1 array in the order of ``names``. A null or unseen value gives only zeros.
@@ -40,12 +52,11 @@ class IndicatorModel(FittedStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.levels)
-        positions, indicators = {}, []
+        positions, lengths = {}, {}
         for number, (column, levels) in enumerate(self._indicated.items()):
-            positions[f"_level_{number}"] = F.expr(_position(column, levels))
-            indicators += [f"int(_level_{number} <=> {place})" for place in range(1, len(levels) + 1)]
-        array = f"CAST(array({', '.join(indicators)}) AS array<int>) AS {INDICATORS}"
-        return dataset.withColumns(positions).selectExpr("*", array).drop(*positions)
+            positions[f"_level_{number}"] = F.expr(f"coalesce({_position(column, levels)}, 0)")
+            lengths[f"_level_{number}"] = len(levels)
+        return dataset.withColumns(positions).withColumn(INDICATORS, F.expr(_unit_arrays(lengths))).drop(*positions)
 
     def active_names(self) -> Column:
         """The names of a row's indicators that are 1."""

@@ -3,15 +3,18 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quakesift.functions.sql_text import is_among
 from quakesift.operators.association import pair_counts, pairwise_chi_squared
 from quakesift.operators.columns import stack_tables
-from quakesift.operators.correlation import correlation_matrix, rank_correlation
+from quakesift.operators.correlation import correlation_matrix, rank_correlations
 from quakesift.operators.distributions import histogram
 from quakesift.operators.frequencies import value_counts, value_shares
+from quakesift.operators.ordering import head_rows, rank_range
 from quakesift.operators.profile import (
     approximate_profile,
+    distinct_rows,
     duplicate_summary,
     missing_indicators,
     missing_patterns,
@@ -20,13 +23,14 @@ from quakesift.operators.profile import (
 )
 from quakesift.plans.buildings import labelled_buildings
 from quakesift.runtime import settle, stash, together
-from quakesift.schema import CATEGORIES, FEATURES, FLAGS, GRADE, MEASURES, REGIONS
+from quakesift.schema import CATEGORIES, FEATURES, FLAGS, GRADE, KEY, MEASURES, REGIONS
 from quakesift.sources.store import Store
 from quakesift.sources.tables import read_table
 
 PROFILED = [*FEATURES, GRADE]
 # Region ids are stored as numbers but are only names.
 NUMERIC = [*MEASURES, *FLAGS, GRADE]
+SHOWN_ROWS = 10
 
 # For each alert, the columns that it applies to and the value that its metric must exceed.
 ALERT_THRESHOLDS = {
@@ -75,7 +79,8 @@ def _headline_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
         "overview": per_column(tables["overview"].selectExpr("'*' AS column_name", "*")),
         "column": per_column(tables["columns"].drop("top_value")),
         "pearson": per_pair("pearson", "correlation"),
-        "spearman": per_pair("spearman", "correlation"),
+        "spearman": per_pair("rank_correlations", "spearman"),
+        "kendall": per_pair("rank_correlations", "kendall"),
         "cramers_v": per_pair("associations", "cramers_v"),
         "missing_together": per_pair("missing_together", "correlation"),
         "missing_pattern": tables["missing_patterns"].selectExpr(
@@ -90,8 +95,9 @@ def full_profile_report(spark: SparkSession, data_dir: str, output_dir: str | No
     """Write every table behind an automatic profile report, and return their figures as one long table.
 
     The tables are ``overview``, ``columns``, ``values``, ``histograms``, ``interactions`` (joint counts of each pair
-    of measures), ``pearson``, ``spearman``, ``associations`` (chi-squared and Cramer's V), ``missing_patterns``,
-    ``missing_together`` (correlation of being missing) and ``alerts``.
+    of measures), ``pearson``, ``rank_correlations`` (Spearman and Kendall), ``associations`` (chi-squared and
+    Cramer's V), ``missing_patterns``, ``missing_together`` (correlation of being missing), a ``sample`` of first
+    rows, the commonest ``duplicates`` and ``alerts``.
     """
     labelled = stash(labelled_buildings(spark, data_dir, all_cores=True))
     ordinal = [*MEASURES, GRADE]
@@ -105,6 +111,7 @@ def full_profile_report(spark: SparkSession, data_dir: str, output_dir: str | No
         ],
     )
     columns = settle(profile_columns(counts, NUMERIC)).frame
+    repeated = distinct_rows(labelled, PROFILED, F.min(KEY).alias(KEY)).where("copies > 1")
     tables = {
         "overview": duplicate_summary(labelled, PROFILED).selectExpr("*", f"{len(PROFILED)} AS table_columns"),
         "columns": columns,
@@ -112,10 +119,12 @@ def full_profile_report(spark: SparkSession, data_dir: str, output_dir: str | No
         "histograms": histogram(counts.where(is_among("column_name", MEASURES)), ["column_name"]),
         "interactions": interactions.frame,
         "pearson": pearson,
-        "spearman": rank_correlation(interactions),
+        "rank_correlations": rank_correlations(interactions),
         "associations": associations,
         "missing_patterns": missing_patterns(labelled, FEATURES),
         "missing_together": correlation_matrix(missing_indicators(labelled, FEATURES), FEATURES),
+        "sample": head_rows(labelled, KEY, SHOWN_ROWS),
+        "duplicates": rank_range(repeated, [F.desc("copies"), KEY], 1, SHOWN_ROWS, "row_no"),
         "alerts": raise_alerts(columns, pearson.where(f"'{GRADE}' NOT IN (column_a, column_b)"), ALERT_THRESHOLDS),
     }
     return _headline_figures(Store.for_job(spark, output_dir, "full_profile_report").write_all(tables))

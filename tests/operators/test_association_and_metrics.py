@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from quakesift.operators.association import pair_counts, pairwise_chi_squared
-from quakesift.operators.correlation import correlation_matrix, find_redundant, rank_correlation
+from quakesift.operators.correlation import correlation_matrix, find_redundant, rank_correlations
 from quakesift.operators.metrics import class_report, confusion_cells, micro_f1
 from quakesift.runtime import settle
 from quakesift.schema import GRADE_LABELS, GRADES
@@ -31,12 +31,14 @@ def test_correlation_keeps_its_precision_far_from_zero(spark):
 
 
 @either_strategy
-def test_rank_correlation_shares_ranks_between_ties(spark):
+def test_rank_correlations_share_ranks_between_ties(spark):
     table = pd.DataFrame(np.random.default_rng(1).integers(-3, 12, (200, 2)), columns=["x", "y"], dtype=float)
     table = table.assign(y=table.x**3 + 99 * table.y).mask(lambda t: t == 2)
-    found = rank_correlation(settle(pair_counts(spark.createDataFrame(table), ["x", "y"]))).first()
+    found = rank_correlations(settle(pair_counts(spark.createDataFrame(table), ["x", "y"]))).first()
     assert found.n == len(table.dropna())
-    assert found.correlation == pytest.approx(table.corr("spearman").x.y)
+    assert found.spearman == pytest.approx(table.corr("spearman").x.y)
+    x, y = (np.sign(np.subtract.outer(values, values)) for values in table.dropna().to_numpy().T)
+    assert found.kendall == pytest.approx((x * y).sum() / np.sqrt((x * x).sum() * (y * y).sum()))
 
 
 def test_a_dropped_column_causes_no_further_drops(spark):

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
+from quakesift.operators.assembly import FeatureAssembler
 from quakesift.operators.class_shares import ClassShareEncoder
 from quakesift.operators.indicators import IndicatorEncoder
 from tests.awkward_tables import ODD_TEXT
@@ -51,6 +52,18 @@ def test_levels_that_differ_in_case_get_columns_that_can_be_stored(spark, tmp_pa
     assert all(sum(row[1:]) == 1 for row in stored.collect())
 
 
+def test_hundreds_of_levels_or_classes(spark):
+    frame = spark.range(301).selectExpr("id", "id DIV 2 AS pair", "nullif(id, 300) AS k", "id % 2 AS odd")
+    one_hot = IndicatorEncoder(["k", "odd"]).fit(frame)
+    vectors = FeatureAssembler(["id"], one_hot.names).transform(one_hot.transform(frame))
+    expected = [(i, [i, *(level == i for level in range(1, 300)), i % 2]) for i in range(301)]
+    assert_same_rows(vectors.select("id", "features"), expected)
+
+    shares = ClassShareEncoder(["pair"], "k").fit(frame).with_share_arrays(frame.where("id < 300"), ["shares"])
+    expected = [(i, [0.5 * (k // 2 == i // 2) for k in range(300)]) for i in range(300)]
+    assert_same_rows(shares.select("id", "shares"), expected)
+
+
 def test_too_many_levels_are_an_error(spark):
     with pytest.raises(ValueError, match="more than 2 levels"):
         IndicatorEncoder(most_levels=2).fit(texts(spark, "abc"))
