@@ -1,6 +1,6 @@
 """Contingency tables and chi-squared tests between discrete columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -15,53 +15,56 @@ from quakesift.operators.ordering import with_group_total
 from quakesift.runtime import Sized, settle, small_table
 
 
-def _cells(*cells: tuple[str, str, str]) -> str:
-    """SQL that turns one row into several (value of a, value of b, rows) cells."""
-    structs = (f"named_struct('value_a', {a}, 'value_b', {b}, 'rows', {rows})" for a, b, rows in cells)
-    return f"inline(array({', '.join(structs)}))"
+def _cells(pairs: DataFrame, cells: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Turn each row about columns ``a`` and ``b`` into cells, given as SQL for the two values and the rows."""
+    structs = (f"named_struct('value_a', {x}, 'value_b', {y}, 'rows', {rows})" for x, y, rows in cells)
+    return pairs.selectExpr("a", "b", f"inline(array({', '.join(structs)}))")
 
 
-def pair_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The contingency table of every pair of columns: ``rows`` per non-null ``value_a`` and ``value_b``, as text.
-
-    Most cells of a row hold their column's commonest value. Only the row's few other values are paired up and
-    counted; the cells that involve a commonest value follow from the columns' own counts by subtraction.
-    """
-    names, types = array_literal(columns), dict(frame.dtypes)
-    singles = settle(value_counts(frame, columns)).frame
-    usual = dict(singles.groupBy("column_name").agg(F.max_by("value", "rows")).collect())
-    usual_values = f"CAST({array_literal(usual[name] for name in columns)} AS array<string>)"
-    usual_a, usual_b = f"{usual_values}[a]", f"{usual_values}[b]"
-
-    unusual = ", ".join(
-        f"""IF({nan_as_null(frame, name)} <=> CAST({literal(usual[name])} AS {types[name]}), NULL,
+def _unusual_pairs(frame: DataFrame, usual: Mapping[str, str | None]) -> DataFrame:
+    """How often the columns at positions ``a < b`` hold values ``x`` and ``y`` that both differ from the usual ones."""
+    types = dict(frame.dtypes)
+    entries = ", ".join(
+        f"""IF({nan_as_null(frame, name)} <=> CAST({literal(value)} AS {types[name]}), NULL,
                named_struct('position', {position}, 'value', string({nan_as_null(frame, name)})))"""
-        for position, name in enumerate(columns)
+        for position, (name, value) in enumerate(usual.items())
     )
-    both_unusual = (
-        frame.selectExpr(f"array_compact(array({unusual})) AS unusual")
-        .selectExpr("unusual", "posexplode(slice(unusual, 1, greatest(size(unusual) - 1, 0))) AS (place, one)")
+    return (
+        frame.selectExpr(f"array_compact(array({entries})) AS unusual")
+        .selectExpr("unusual", "posexplode(unusual) AS (place, one)")
         .selectExpr("one", "explode(slice(unusual, place + 2, size(unusual))) AS other")
         .selectExpr("one.position AS a", "other.position AS b", "one.value AS x", "other.value AS y")
         .groupBy("a", "b", "x", "y")
-        .count()
+        .agg(F.expr("count(*) AS rows"))
     )
 
-    # Start as if b were always usual, move the rows where it is not as if a were usual there, then put that right.
-    own = f"int(array_position({names}, column_name)) - 1 AS own"
-    partners = singles.selectExpr("value", "rows", own, f"explode(sequence(0, {len(columns) - 1})) AS other")
-    as_first = partners.where("own < other").withColumnsRenamed({"own": "a", "other": "b"})
-    as_second = partners.where("other < own").withColumnsRenamed({"other": "a", "own": "b"})
-    corrections = [("x", "y", "count"), ("x", usual_b, "-count"), (usual_a, "y", "-count"), (usual_a, usual_b, "count")]
+
+def pair_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The contingency table of every pair of columns: ``rows`` per non-null ``value_a`` and ``value_b``, as text.
+
+    Most cells of a row hold their column's usual, commonest value, so only the row's few other values are paired up.
+    A table is then summed from three parts: a's counts, as if b were always usual; b's unusual rows, moved as if a
+    were usual there; and a correction for the rows where both are unusual.
+    """
+    singles = settle(value_counts(frame, columns)).frame
+    commonest = dict(singles.groupBy("column_name").agg(F.max_by("value", "rows")).collect())
+    usual = {name: commonest[name] for name in columns}
+    usual_a, usual_b = (f"CAST({array_literal(usual.values())} AS array<string>)[{side}]" for side in "ab")
+
+    def beside_every_column(own: str, other: str) -> DataFrame:
+        position = f"int(array_position({array_literal(columns)}, column_name)) - 1 AS {own}"
+        return singles.selectExpr("*", position, f"explode(sequence(0, {len(columns) - 1})) AS {other}").where("a < b")
+
+    corrections = [("x", "y", "rows"), ("x", usual_b, "-rows"), (usual_a, "y", "-rows"), (usual_a, usual_b, "rows")]
     return (
-        as_first.selectExpr("a", "b", _cells(("value", usual_b, "rows")))
-        .union(as_second.selectExpr("a", "b", _cells((usual_a, "value", "rows"), (usual_a, usual_b, "-rows"))))
-        .union(both_unusual.selectExpr("a", "b", _cells(*corrections)))
+        _cells(beside_every_column("a", "b"), [("value", usual_b, "rows")])
+        .union(_cells(beside_every_column("b", "a"), [(usual_a, "value", "rows"), (usual_a, usual_b, "-rows")]))
+        .union(_cells(_unusual_pairs(frame, usual), corrections))
         .where("value_a IS NOT NULL AND value_b IS NOT NULL")
         .groupBy("a", "b", "value_a", "value_b")
         .agg(F.expr("sum(rows) AS rows"))
         .where("rows > 0")
-        .selectExpr(f"{names}[a] AS column_a", f"{names}[b] AS column_b", "value_a", "value_b", "rows")
+        .selectExpr(*(f"{array_literal(columns)}[{side}] AS column_{side}" for side in "ab"), "* EXCEPT (a, b)")
     )
 
 

@@ -5,6 +5,7 @@ that fills a third of the table costs no more than a rare one.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,60 @@ from quakesift.runtime import Sized, bounded_rows, settle
 
 MOST_CLASSES = 10_000
 
-# A value travels in the slot for its kind, so that big integers stay exact. Each slot's type and unused content:
-_SLOTS = {"_whole": ("bigint", "0L"), "_real": ("double", "0D"), "_text": ("string", "''")}
+# The types that values are counted in, each with the filler that it holds for a column of another type.
+_CARRIERS = {"bigint": "0L", "double": "0D", "string": "''"}
 
 
-def _slot_for(data_type: DataType) -> str:
+def _carrier_for(data_type: DataType) -> str:
     if isinstance(data_type, IntegralType):
-        return "_whole"
-    return "_real" if isinstance(data_type, NumericType) else "_text"
+        return "bigint"
+    return "double" if isinstance(data_type, NumericType) else "string"
+
+
+@dataclass(frozen=True)
+class _Block:
+    """The columns that are counted in one type, numbered from ``first``. Big integers thus stay exact."""
+
+    carrier: str
+    columns: list[str]
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"_{self.carrier}"
+
+    def if_own(self, value: str, otherwise: str | None = None) -> str:
+        """SQL for ``value`` if the cell's ``_position`` is in this block, and by default the filler if it is not."""
+        is_own = f"_position BETWEEN {self.first} AND {self.first + len(self.columns) - 1}"
+        return f"IF({is_own}, {value}, {otherwise or _CARRIERS[self.carrier]})"
+
+    def as_array(self, frame: DataFrame) -> str:
+        values = (f"{self.carrier}({nan_as_null(frame, column)})" for column in self.columns)
+        return f"array({', '.join(values)}) AS {self.name}"
+
+
+def _blocks(frame: DataFrame, columns: Sequence[str]) -> list[_Block]:
+    blocks = []
+    for carrier in _CARRIERS:
+        own = [name for name in columns if _carrier_for(frame.schema[name].dataType) == carrier]
+        if own:
+            blocks.append(_Block(carrier, own, first=sum(len(block.columns) for block in blocks)))
+    return blocks
+
+
+def _cells(frame: DataFrame, blocks: Sequence[_Block], by: Sequence[str]) -> DataFrame:
+    """One row per cell. Indexing an array per block is several times faster than ``stack``."""
+    width = sum(len(block.columns) for block in blocks)
+    picks = [block.if_own(f"{block.name}[_position - {block.first}]") + f" AS {block.name}" for block in blocks]
+    cells = (
+        frame.selectExpr(*map(quoted, by), *(block.as_array(frame) for block in blocks))
+        .selectExpr("*", f"explode(sequence(0, {width - 1})) AS _position")
+        .selectExpr(*map(quoted, by), "_position", *picks, "1L AS _rows")
+    )
+    if by:
+        return cells
+    positions = frame.sparkSession.range(width, numPartitions=1).selectExpr("int(id) AS _position")
+    return cells.union(positions.selectExpr("_position", *(block.if_own("NULL") for block in blocks), "0L"))
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -36,42 +83,19 @@ def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     Without ``by`` every column has that row, even if it counts nothing, so no column of an empty table is lost.
     """
     require_columns(frame, [*columns, *by])
-    slot_of = {name: _slot_for(frame.schema[name].dataType) for name in columns}
-    ordered = [name for slot in _SLOTS for name in columns if slot_of[name] == slot]
-    spans = {slot: [i for i, name in enumerate(ordered) if slot_of[name] == slot] for slot in _SLOTS}
-    spans = {slot: span for slot, span in spans.items() if span}
-    is_own = {slot: f"_position BETWEEN {span[0]} AND {span[-1]}" for slot, span in spans.items()}
-
-    # Exploding positions and indexing one array per slot stays in generated code and boxes no value.
-    arrays, picks, nulls = [], [], []
-    for slot, span in spans.items():
-        type_name, unused = _SLOTS[slot]
-        values = ", ".join(f"CAST({nan_as_null(frame, ordered[i])} AS {type_name})" for i in span)
-        arrays.append(f"array({values}) AS {slot}")
-        picks.append(f"IF({is_own[slot]}, {slot}[_position - {span[0]}], {unused}) AS {slot}")
-        nulls.append(f"IF({is_own[slot]}, NULL, {unused})")
-    cells = (
-        frame.selectExpr(*map(quoted, by), *arrays)
-        .selectExpr("*", f"explode(sequence(0, {len(ordered) - 1})) AS _position")
-        .selectExpr(*map(quoted, by), "_position", *picks, "1L AS _rows")
-    )
-    if not by:
-        positions = frame.sparkSession.range(len(ordered), numPartitions=1).selectExpr("int(id) AS _position")
-        cells = cells.union(positions.selectExpr("_position", *nulls, "0L"))
-
-    def own_value(type_name: str, slots: Sequence[str]) -> str:
-        choices = [f"IF({is_own[slot]}, {type_name}({slot}), NULL)" for slot in spans if slot in slots]
-        return f"coalesce({', '.join([*choices, f'{type_name}(NULL)'])})"
-
+    blocks = _blocks(frame, columns)
+    texts = [block.if_own(f"string({block.name})", "NULL") for block in blocks]
+    numbers = [block.if_own(block.name, "NULL") for block in blocks if block.carrier != "string"]
     return (
-        cells.groupBy("_position", *by, *spans)
+        _cells(frame, blocks, by)
+        .groupBy("_position", *by, *(block.name for block in blocks))
         .agg(F.expr("sum(_rows) AS rows"))
         .selectExpr(
-            f"{array_literal(ordered)}[_position] AS column_name",
+            f"{array_literal(name for block in blocks for name in block.columns)}[_position] AS column_name",
             *map(quoted, by),
-            f"{own_value('string', list(_SLOTS))} AS value",
-            f"{own_value('double', ['_whole', '_real'])} AS number",
-            f"struct({', '.join(spans)}) AS sort_key",
+            f"coalesce({', '.join(texts)}) AS value",
+            f"coalesce({', '.join([*numbers, 'double(NULL)'])}) AS number",
+            f"struct({', '.join(block.name for block in blocks)}) AS sort_key",
             "rows",
         )
     )

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from quakesift.cli import build_parser, main
@@ -11,6 +14,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(name in listing for name in JOBS) and "Run the whole study" in listing
 
 
+def test_the_job_list_is_up_to_date():
+    listing = Path(__file__).parents[1].joinpath("JOBS.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(JOBS)
+
+
 def test_keyword_arguments_become_options():
     command = ["damage_study", "--input", "in", "--output", "out", "--probes", "2", "--forest", '{"trees": 7}']
     parsed = build_parser().parse_args(command)
