@@ -1,6 +1,7 @@
 """What all jobs of the study share: the labelled buildings and the study's choices for preparing them."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import TypeVar
 
 from pyspark.ml import PipelineModel
@@ -10,11 +11,11 @@ from quakesift.functions.sql_text import is_among
 from quakesift.operators.assembly import FeatureAssembler
 from quakesift.operators.class_shares import ClassShareEncoder, ClassShareModel
 from quakesift.operators.columns import select_columns, stack_tables
-from quakesift.operators.indicators import IndicatorEncoder
+from quakesift.operators.indicators import IndicatorEncoder, IndicatorModel
 from quakesift.operators.joins import attach_labels
-from quakesift.operators.outliers import Limit, outlier_chain
+from quakesift.operators.outliers import Limit, outlier_chain, passes_all
 from quakesift.operators.splits import exact_holdout
-from quakesift.runtime import stash
+from quakesift.runtime import stash, together
 from quakesift.schema import CATEGORIES, FEATURES, FLAGS, GRADE, GRADES, KEY, MEASURES, REGIONS
 from quakesift.sources.store import Store
 from quakesift.sources.tables import read_table
@@ -84,17 +85,37 @@ def fit_region_shares(labelled: DataFrame, regions: Sequence[str] = tuple(REGION
     return ClassShareEncoder(regions, GRADE, SHARE_NAMES, drop_keys=False, unseen_column="unseen_regions").fit(labelled)
 
 
-def fit_encoders(training: DataFrame, region_shares: ClassShareModel | None) -> PipelineModel:
-    """The stages that turn a building into ``features``, with the category levels of ``training``.
+def fit_levels(training: DataFrame) -> IndicatorModel:
+    """A stage that adds the indicators of the categories' levels, all but each first."""
+    return IndicatorEncoder(CATEGORIES).fit(training)
 
-    With ``region_shares`` the features are measures, flags, shares and indicators. Without, the region ids come
-    first as plain numbers.
-    """
-    indicators = IndicatorEncoder(CATEGORIES).fit(training)
-    if region_shares is None:
-        return PipelineModel([indicators, FeatureAssembler(REGIONS + MEASURES + FLAGS, indicators.names)])
-    numeric = MEASURES + FLAGS + region_shares.output_columns
-    return PipelineModel([region_shares, indicators, FeatureAssembler(numeric, indicators.names)])
+
+def plain_encoders(levels: IndicatorModel) -> PipelineModel:
+    """Stages whose ``features`` are the region ids as plain numbers, measures, flags and indicators."""
+    return PipelineModel([levels, FeatureAssembler(REGIONS + MEASURES + FLAGS, levels.names)])
+
+
+def share_encoders(shares: ClassShareModel, levels: IndicatorModel) -> PipelineModel:
+    """Stages whose ``features`` are measures, flags, the regions' grade shares and indicators."""
+    return PipelineModel([shares, levels, FeatureAssembler(MEASURES + FLAGS + shares.output_columns, levels.names)])
+
+
+def fit_share_encoders(training: DataFrame) -> PipelineModel:
+    """``share_encoders`` with the shares and the levels both learned from ``training``."""
+    fits = [partial(fit_region_shares, training), partial(fit_levels, training)]
+    return share_encoders(*together(training.sparkSession, fits))
+
+
+def fit_preparation(labelled: DataFrame) -> tuple[PipelineModel, list[Limit]]:
+    """The full preparation: region shares from all of ``labelled``, its outlier limits, and the survivors' levels."""
+
+    def fit_trimmed_levels() -> tuple[list[Limit], IndicatorModel]:
+        limits = fit_limits(labelled)
+        return limits, fit_levels(labelled.where(passes_all(limits)))
+
+    fits = [partial(fit_region_shares, labelled), fit_trimmed_levels]
+    shares, (limits, levels) = together(labelled.sparkSession, fits)
+    return share_encoders(shares, levels), limits
 
 
 def stage_of(pipeline: PipelineModel, stage_class: type[Stage]) -> Stage:

@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from quakesift.operators.assembly import VECTOR
 from quakesift.operators.columns import fill_missing, select_columns
 from quakesift.operators.indicators import INDICATORS, IndicatorEncoder, IndicatorModel
-from quakesift.operators.outliers import Limit, passes_all
+from quakesift.operators.outliers import passes_all
 from quakesift.plans.buildings import (
     REGION_SHARES,
     all_buildings,
     feature_names,
-    fit_encoders,
-    fit_limits,
-    fit_region_shares,
+    fit_preparation,
     labelled_buildings,
     stage_of,
 )
 from quakesift.plans.reporting import names_table
-from quakesift.runtime import together
 from quakesift.schema import CATEGORIES, FLAGS, GRADE, KEY, MEASURES
 from quakesift.sources.store import Store
 from quakesift.sources.tables import read_table
@@ -42,14 +39,6 @@ def one_hot_categories(spark: SparkSession, data_dir: str, output_dir: str | Non
     return encoded.select("source", KEY, INDICATORS, encoder.unseen_count().alias("unseen_values"))
 
 
-def fit_preparation(labelled: DataFrame) -> tuple[PipelineModel, list[Limit]]:
-    """The full preparation: region shares from all of ``labelled``, its outlier limits, and the survivors' levels."""
-    shares, limits = together(
-        labelled.sparkSession, [lambda: fit_region_shares(labelled), lambda: fit_limits(labelled)]
-    )
-    return fit_encoders(labelled.where(passes_all(limits)), shares), limits
-
-
 def _write_matrix(store: Store, encoders: PipelineModel, buildings: DataFrame, leading: list[str]) -> DataFrame:
     """Write ``matrix`` and its ``feature_names``, and return the same rows in a form that people can read."""
     encoded = encoders.transform(buildings)

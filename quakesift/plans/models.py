@@ -1,7 +1,5 @@
 """Training and evaluating the damage models."""
 
-from functools import partial
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +11,17 @@ from quakesift.operators.joins import fill_template
 from quakesift.operators.neighbours import NeighbourSearch
 from quakesift.operators.outliers import passes_all
 from quakesift.operators.smote import COPY_NO, smote
-from quakesift.plans.buildings import fit_encoders, fit_limits, fit_region_shares, stashed_buildings, with_holdout
-from quakesift.plans.matrices import fit_preparation
+from quakesift.plans.buildings import (
+    fit_levels,
+    fit_limits,
+    fit_preparation,
+    fit_region_shares,
+    fit_share_encoders,
+    plain_encoders,
+    share_encoders,
+    stashed_buildings,
+    with_holdout,
+)
 from quakesift.plans.reporting import PREDICTED, write_holdout_scores, write_submission, write_variant_scores
 from quakesift.runtime import materialize, small_table, together
 from quakesift.schema import GRADE, GRADES, KEY
@@ -30,7 +37,7 @@ def fit_forest(rows: DataFrame, settings: ForestSettings, prediction: str = PRED
 
 def fit_damage_model(labelled: DataFrame, settings: ForestSettings = BOUNDED_FOREST) -> PipelineModel:
     """Region shares, category levels and a forest, all learned from ``labelled``, as one model that can be saved."""
-    encoders = fit_encoders(labelled, fit_region_shares(labelled))
+    encoders = fit_share_encoders(labelled)
     return PipelineModel([*encoders.stages, fit_forest(encoders.transform(labelled), settings)])
 
 
@@ -67,7 +74,7 @@ def baseline_damage_model(
     store = Store.for_job(spark, output_dir, "baseline_damage_model")
     labelled = with_holdout(stashed_buildings(spark, data_dir))
     training = labelled.where("NOT is_holdout")
-    encoders = fit_encoders(training, region_shares=None)
+    encoders = plain_encoders(fit_levels(training))
     model = fit_forest(encoders.transform(training), forest)
 
     scoring = read_table(spark, data_dir, "test_values", all_cores=True)
@@ -155,9 +162,9 @@ def compare_preparation_steps(
     training = labelled.where("NOT is_holdout")
     shares, limits = together(spark, [lambda: fit_region_shares(training), lambda: fit_limits(training)])
     kept = training.where(passes_all(limits))
-    plain, encoded, trimmed = together(
-        spark, [partial(fit_encoders, *inputs) for inputs in [(training, None), (training, shares), (kept, shares)]]
-    )
+    levels = fit_levels(training)
+    plain, encoded = plain_encoders(levels), share_encoders(shares, levels)
+    trimmed = share_encoders(shares, fit_levels(kept))
     variants = {
         "baseline": (plain, plain.transform(training)),
         "encoded": (encoded, encoded.transform(training)),
