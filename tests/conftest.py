@@ -14,7 +14,6 @@ from tests.support import session_with, touch_or_stop
 
 
 def pytest_configure(config):
-    config.addinivalue_line("markers", "side_by_side: the test may run at the same time as others of its module")
     config.pluginmanager.register(SideBySide())
 
 
