@@ -7,6 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from quakesift.llm.kernels.arrays import lists_by_owner
+
+SPARSE_FIELDS = "columns array<int>, values array<float>"
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * values))
@@ -22,11 +26,15 @@ class SparseRows:
     values: np.ndarray
 
     @classmethod
-    def from_lists(cls, columns: pa.ChunkedArray, values: pa.ChunkedArray | None = None) -> "SparseRows":
-        """From a list of columns per row. Entries without values are 1."""
-        rows = np.repeat(np.arange(len(columns)), pc.list_value_length(columns).to_numpy())
-        entries = np.ones(len(rows)) if values is None else pc.list_flatten(values).to_numpy()
-        return cls(len(columns), rows, pc.list_flatten(columns).to_numpy(), entries)
+    def from_table(cls, table: pa.Table) -> "SparseRows":
+        """From a table that has the ``SPARSE_FIELDS``."""
+        rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy())
+        return cls(len(table), rows, *(pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values")))
+
+    def to_lists(self) -> list[pa.Array]:
+        """The ``SPARSE_FIELDS`` of each row."""
+        entries = self.columns.astype(np.int32), self.values.astype(np.float32)
+        return [lists_by_owner(values, self.rows, self.n_rows) for values in entries]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The matrix times a vector."""

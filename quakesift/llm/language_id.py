@@ -6,6 +6,7 @@ and the smallest result names its language. If the runner-up is nearly as small,
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,25 @@ from quakesift.runtime import bounded_rows, small_table
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_LEVEL = 3
+# Each byte itself, but a space for ASCII characters other than letters.
+_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 # A long text is compressed in blocks, or its own earlier words would soon count for more than any dictionary.
 _BLOCK_BYTES = 4096
 
 
+def _distinct_words(text: str) -> bytes:
+    """Each word once, in lower case. Digits, punctuation and repeats would only add noise to the sizes."""
+    return b" %b " % b" ".join(dict.fromkeys(text.lower().encode().translate(_WORD_BYTES).split()))
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    # Matches from four bytes on let a syllable or a short word count.
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_DFAST, min_match=4, window_log=20, hash_log=17, chain_log=16, search_log=1
+    )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False, write_dict_id=False)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
@@ -41,8 +53,8 @@ def _identify(dictionaries: dict[str, bytes], texts: pa.Array) -> list[np.ndarra
     best, margin, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
     has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
     if compressors:
-        lowered = python_values(pc.utf8_lower(texts.filter(has_letter)).cast(pa.large_binary()))
-        sizes = np.array([[_compressed_size(each, text) for text in lowered] for each in compressors.values()])
+        worded = list(map(_distinct_words, python_values(texts.filter(has_letter))))
+        sizes = np.array([[_compressed_size(each, text) for text in worded] for each in compressors.values()])
         ranked = np.sort(sizes, axis=0)
         best[has_letter] = np.array(list(compressors), object)[sizes.argmin(axis=0)]
         margin[has_letter] = 1 - ranked[0] / ranked[1] if len(compressors) > 1 else 1
@@ -53,7 +65,7 @@ def _identify(dictionaries: dict[str, bytes], texts: pa.Array) -> list[np.ndarra
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The content of each language's dictionary, in alphabetical order of the languages."""
+    """The content of each language's dictionary, commonest language first."""
 
     dictionaries: dict[str, bytes]
 
@@ -62,35 +74,36 @@ class LanguageModel:
         cls,
         examples: DataFrame,
         max_fit_rows: int = 400,
-        excerpt_chars: int = 400,
+        excerpt_chars: int = 1_000,
         max_languages: int = 500,
         seed: int = 0,
     ) -> "LanguageModel":
         """Build dictionaries from a table of ``doc_id``, ``text`` and ``lang``.
 
-        A dictionary holds ``excerpt_chars`` characters from the middle of at most ``max_fit_rows`` documents of its
+        A dictionary holds the words of ``excerpt_chars`` characters from the middle of at most ``max_fit_rows`` documents of its
         language, chosen by a seeded hash. Rows without a language or a letter, and repeated excerpts, are ignored. More
         than ``max_languages`` languages are an error, so the model has a fixed largest size.
         """
         labelled = examples.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
-        sizes = bounded_rows(labelled.groupBy("lang").count(), max_languages, "languages")
-        sizes = small_table(examples.sparkSession, sizes, "lang string, n_rows long")
+        counts = dict(bounded_rows(labelled.groupBy("lang").count(), max_languages, "languages"))
+        sizes = small_table(examples.sparkSession, counts.items(), "lang string, n_rows long")
         drawn = labelled.join(F.broadcast(sizes), "lang").withColumn("draw", uniform(["doc_id"], seed, "dictionary"))
         # Thinned first, so that ranking the commonest language costs no more than ranking the rarest.
         thinned = drawn.where(F.col("draw") * F.col("n_rows") < 2 * max_fit_rows + 100)
         middle = F.expr(f"substring(text, greatest(0, length(text) - {excerpt_chars}) DIV 2 + 1, {excerpt_chars})")
-        excerpts = thinned.groupBy("lang", F.lower(middle).alias("excerpt")).agg(F.min("draw").alias("draw"))
+        excerpts = thinned.groupBy("lang", middle.alias("excerpt")).agg(F.min("draw").alias("draw"))
         place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
         ranked = excerpts.where(F.col("excerpt").rlike(_LETTER)).withColumn("place", place)
-        content = F.array_join(F.sort_array(F.collect_list(F.struct("place", "excerpt")))["excerpt"], " ")
-        joined = ranked.where(F.col("place") <= max_fit_rows).groupBy("lang").agg(content)
-        return cls({lang: text.encode() for lang, text in sorted(joined.collect())})
+        chosen = ranked.where(F.col("place") <= max_fit_rows).collect()
+        chosen.sort(key=lambda row: (-counts[row.lang], row.lang, row.place))
+        by_language = groupby(chosen, lambda row: row.lang)
+        return cls({lang: b"".join(_distinct_words(row.excerpt) for row in rows) for lang, rows in by_language})
 
     def identify(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """One row per row of ``docs``, repeated or without an id too: doc_id, best_lang, margin, score, accepted_lang.
 
         ``margin`` is the share by which the best size beats the next, and ``score`` a confidence from 0 to 1. Ties go to
-        the first language in alphabetical order. ``accepted_lang`` is ``best_lang``, or ``und`` below ``min_margin``. A
+        the commoner language. ``accepted_lang`` is ``best_lang``, or ``und`` below ``min_margin``. A
         text that is null or has no letter is ``und`` with score 0, as is any text if no language was learned.
         """
         fields = "best_lang string, margin double, score double"

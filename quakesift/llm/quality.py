@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from quakesift.functions.draws import uniform
 from quakesift.llm.batches import per_document, text_function
 from quakesift.llm.frames import bounded_sample
-from quakesift.llm.kernels.arrays import lists_by_owner
 from quakesift.llm.kernels.hashed_text import N_BUCKETS, hashed_features
-from quakesift.llm.kernels.linear import SparseRows, descend, sigmoid
+from quakesift.llm.kernels.linear import SPARSE_FIELDS, SparseRows, descend, sigmoid
 from quakesift.llm.tables import texts_of
 
 _BATCH_ROWS, _STEPS, _RATE, _SHRINKAGE = 256, 400, 0.2, 1e-4
@@ -28,9 +27,7 @@ _SLICE_BYTES = 2 * 2**20
 
 
 def _feature_lists(texts: pa.Array) -> list[pa.Array]:
-    features = hashed_features(texts)
-    entries = features.columns.astype(np.int32), features.values.astype(np.float32)
-    return [lists_by_owner(values, features.rows, len(texts)) for values in entries]
+    return hashed_features(texts).to_lists()
 
 
 def _ordered(free: np.ndarray) -> np.ndarray:
@@ -57,7 +54,7 @@ def _fit_parameters(examples: pa.Table, start: np.ndarray) -> np.ndarray:
 
     def gradient(parameters: np.ndarray, step: int) -> np.ndarray:
         batch = examples[bounds[step % n_batches] : bounds[step % n_batches + 1]]
-        features = SparseRows.from_lists(batch["columns"], batch["values"])
+        features = SparseRows.from_table(batch)
         weights, free = parameters[:N_BUCKETS], parameters[N_BUCKETS:]
         by_merit, by_free = likelihood_slopes(features.times(weights), batch["grade"].to_numpy(), free)
         return np.append(features.transposed_times(by_merit, N_BUCKETS) + _SHRINKAGE * weights, by_free)
@@ -92,7 +89,7 @@ class QualityModel:
         valid = ratings.where(F.col("grade").isin(*range(n_grades)))
         lowest = valid.groupBy("doc_id").agg(F.min(F.col("grade").cast("int")).alias("grade"))
         rated = texts_of(docs).join(bounded_sample(lowest, max_fit_rows, seed), "doc_id").dropDuplicates(["doc_id"])
-        features = text_function(_feature_lists, "columns array<int>, values array<float>", _SLICE_BYTES)
+        features = text_function(_feature_lists, SPARSE_FIELDS, _SLICE_BYTES)
         examples = rated.select(uniform(["doc_id"], seed, "order").alias("order"), "grade", features.alias("features"))
         table = examples.select("order", "grade", "features.*").toArrow().sort_by("order")
         parameters = _fit_parameters(table, np.zeros(N_BUCKETS + n_grades - 1))

@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from quakesift.llm.batches import per_document, text_function
 from quakesift.llm.frames import bounded_sample
 from quakesift.llm.kernels.arrays import Words, distinct_counts, lists_by_owner, text_bytes, texts_between
-from quakesift.llm.kernels.linear import SparseRows, descend, sigmoid
+from quakesift.llm.kernels.linear import SPARSE_FIELDS, SparseRows, descend, sigmoid
 from quakesift.llm.tables import texts_of
 from quakesift.runtime import materialize
 
 # Each byte itself, but a space for ASCII characters other than letters and digits.
 _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
-# By how many standard errors a word must be commoner in the confirmed texts to become a cue.
-_LEAST_EVIDENCE = 3.0
+# A word also counts as its beginnings of these lengths, which cover its inflections and compounds.
+_STEM_LENGTHS = (5, 7)
+# The log-likelihood ratio by which a term must be commoner in the confirmed texts to become a cue.
+_LEAST_EVIDENCE = 4.0
 _STEPS, _RATE, _SPARSITY = 400, 0.2, 1e-5
 
 
@@ -38,47 +40,62 @@ def _distinct_words(texts: pa.Array) -> Words:
     return Words(words.vocabulary, pairs & 0xFFFFFFFF, pairs >> 32)
 
 
-def _word_lists(texts: pa.Array) -> list[pa.Array]:
+def _terms(vocabulary: pa.Array) -> pa.Array:
+    """All words, then all their stems of each length in turn."""
+    stems = [pc.utf8_replace_slice(vocabulary, length, 2**31, "-") for length in _STEM_LENGTHS]
+    return pa.concat_arrays([vocabulary, *stems]).cast(pa.string())
+
+
+def _term_lists(texts: pa.Array) -> list[pa.Array]:
     words = _distinct_words(texts)
-    return [lists_by_owner(words.vocabulary.take(words.codes).cast(pa.string()), words.owners, len(texts))]
+    codes = words.codes[:, None] + len(words.vocabulary) * np.arange(1 + len(_STEM_LENGTHS))
+    terms = _terms(words.vocabulary).take(codes.ravel())
+    return [lists_by_owner(terms, np.repeat(words.owners, codes.shape[1]), len(texts))]
+
 
+def _cue_features(cues: list[str], texts: pa.Array) -> SparseRows:
+    """Two columns per cue: whether a text holds it, and how many distinct words do, against the text's vocabulary.
 
-def _cue_rows(cues: list[str], texts: pa.Array) -> SparseRows:
-    """Which of the cues each text holds."""
+    The second tells a toxic text from a long one that uses an ambiguous word by chance.
+    """
     words = _distinct_words(texts)
-    found = pc.index_in(words.vocabulary, pa.array(cues, pa.large_string())).fill_null(-1).to_numpy()[words.codes]
-    is_cue = found >= 0
-    return SparseRows(len(texts), words.owners[is_cue], found[is_cue], np.ones(is_cue.sum()))
+    found = pc.index_in(_terms(words.vocabulary), pa.array(cues, pa.string())).fill_null(-1).to_numpy()
+    found = found.reshape(1 + len(_STEM_LENGTHS), -1)[:, words.codes]
+    entries, counts = distinct_counts((words.owners << 32 | found)[found >= 0])
+    rows, columns = entries >> 32, 2 * (entries & 0xFFFFFFFF)
+    density = 250 * counts / (100 + np.bincount(words.owners)[rows])
+    values = np.column_stack([np.full(len(rows), 0.25), density])
+    return SparseRows(len(texts), np.repeat(rows, 2), np.column_stack([columns, columns + 1]).ravel(), values.ravel())
 
 
-def _cue_lists(cues: list[str], texts: pa.Array) -> list[pa.Array]:
-    present = _cue_rows(cues, texts)
-    return [lists_by_owner(present.columns, present.rows, len(texts))]
+def _feature_lists(cues: list[str], texts: pa.Array) -> list[pa.Array]:
+    return _cue_features(cues, texts).to_lists()
 
 
 def _scores(cues: list[str], weights: np.ndarray, bias: float, texts: pa.Array) -> list[np.ndarray]:
-    return [sigmoid(_cue_rows(cues, texts).times(weights) + bias)]
+    return [sigmoid(_cue_features(cues, texts).times(weights) + bias)]
 
 
-def _choose_cues(examples: DataFrame, n_toxic: int, n_unlabelled: int, most: int) -> list[str]:
-    """The words whose share of the confirmed texts lies furthest above their share of the unlabelled ones."""
-    listed = text_function(_word_lists, "words array<string>")
-    counts = examples.select("is_toxic", F.explode_outer(listed["words"]).alias("word")).dropna().groupBy("word")
-    counts = counts.agg(F.count_if("is_toxic").alias("toxic"), F.count("*").alias("both"))
-    pooled = (F.col("both") + 1) / (n_toxic + n_unlabelled + 2)
-    gap = F.col("toxic") / n_toxic - (F.col("both") - F.col("toxic")) / n_unlabelled
-    evidence = gap / F.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_unlabelled))
-    ranked = counts.where((F.col("toxic") > 1) & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "word")
-    return [row.word for row in ranked.limit(most).collect()]
+def _choose_cues(examples: DataFrame, n_toxic: int, n_examples: int, most: int) -> list[str]:
+    """The terms whose share of the confirmed texts is least likely to exceed their overall share by chance."""
+    terms = F.explode_outer(F.array_distinct(text_function(_term_lists, "terms array<string>")["terms"]))
+    counts = examples.select("is_toxic", terms.alias("term")).dropna().groupBy("term")
+    counts = counts.agg(F.count_if("is_toxic").alias("toxic"), (F.count("*") / n_examples).alias("share"))
+    evidence = sum(
+        F.when(seen > 0, seen * F.log(seen / (n_toxic * share))).otherwise(0)
+        for seen, share in [(F.col("toxic"), F.col("share")), (n_toxic - F.col("toxic"), 1 - F.col("share"))]
+    )
+    telling = counts.where((F.col("toxic") > n_toxic * F.col("share")) & (evidence >= _LEAST_EVIDENCE))
+    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(most).collect()]
 
 
-def minimise_unlabelled_risk(toxic: SparseRows, unlabelled: SparseRows, n_cues: int, prior: float) -> np.ndarray:
-    """The cue weights, followed by the bias, that minimise the non-negative risk under the sigmoid loss."""
+def minimise_unlabelled_risk(toxic: SparseRows, unlabelled: SparseRows, n_columns: int, prior: float) -> np.ndarray:
+    """The weights, followed by the bias, that minimise the non-negative risk under the sigmoid loss."""
 
     def mean_score(rows: SparseRows, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         scores = sigmoid(rows.times(parameters) + parameters[-1])
         slopes = scores * (1 - scores) / rows.n_rows
-        return scores.mean(), np.append(rows.transposed_times(slopes, n_cues), slopes.sum())
+        return scores.mean(), np.append(rows.transposed_times(slopes, n_columns), slopes.sum())
 
     def gradient(parameters: np.ndarray, _: int) -> np.ndarray:
         toxic_score, toxic_slope = mean_score(toxic, parameters)
@@ -88,12 +105,12 @@ def minimise_unlabelled_risk(toxic: SparseRows, unlabelled: SparseRows, n_cues:
             return -harmless_slope
         return harmless_slope - prior * toxic_slope + _SPARSITY * np.append(np.sign(parameters[:-1]), 0)
 
-    return descend(np.zeros(n_cues + 1), gradient, _STEPS, _RATE)
+    return descend(np.zeros(n_columns + 1), gradient, _STEPS, _RATE)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier on which of the ``cues``, a short list of words, a text holds anywhere."""
+    """A linear classifier on the ``cues``, a short list of words and stems, wherever in a text they stand."""
 
     cues: list[str]
     weights: np.ndarray
@@ -106,7 +123,7 @@ class ToxicityModel:
         confirmed: DataFrame,
         prior: float,
         max_fit_rows: int = 10_000,
-        max_cues: int = 500,
+        max_cues: int = 1_000,
         seed: int = 0,
     ) -> "ToxicityModel":
         """Learn from ``docs``, of which a share ``prior`` is toxic and those with a ``doc_id`` in ``confirmed`` surely are.
@@ -125,12 +142,12 @@ class ToxicityModel:
         if len(sizes) < 2 or prior == 0:
             return cls([], np.zeros(0), -np.inf)
 
-        cues = _choose_cues(examples, sizes[True], sizes[False], max_cues)
-        present = text_function(partial(_cue_lists, cues), "cues array<int>")["cues"]
-        table = examples.select("doc_id", "is_toxic", F.sort_array(present).alias("cues")).toArrow().sort_by("doc_id")
-        toxic = SparseRows.from_lists(table["cues"].filter(table["is_toxic"]))
-        unlabelled = SparseRows.from_lists(table["cues"].filter(pc.invert(table["is_toxic"])))
-        parameters = minimise_unlabelled_risk(toxic, unlabelled, len(cues), prior)
+        cues = _choose_cues(examples, sizes[True], sum(sizes.values()), max_cues)
+        features = text_function(partial(_feature_lists, cues), SPARSE_FIELDS).alias("features")
+        table = examples.select("doc_id", "is_toxic", features).select("doc_id", "is_toxic", "features.*").toArrow()
+        table = table.sort_by("doc_id")
+        toxic, unlabelled = (SparseRows.from_table(table.filter(pc.field("is_toxic") == side)) for side in (True, False))
+        parameters = minimise_unlabelled_risk(toxic, unlabelled, 2 * len(cues), prior)
         return cls(cues, parameters[:-1], float(parameters[-1]))
 
     def score(self, docs: DataFrame) -> DataFrame:

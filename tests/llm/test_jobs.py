@@ -100,7 +100,9 @@ def test_packing_holds_every_token_in_nearly_the_fewest_sequences(spark, small_d
 
 
 def test_toxicity_on_held_out_documents(spark, medium_dir):
-    toxic, rows = column_of(medium_dir, "labels", "toxic"), jobs.toxicity_scores(spark, medium_dir).collect()
+    # The smaller samples confirm only two to four toxic texts in three of the languages.
+    large_dir = str(Path(medium_dir).with_name("sf0.1"))
+    toxic, rows = column_of(large_dir, "labels", "toxic"), jobs.toxicity_scores(spark, large_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert np.mean([row.predicted == toxic[row.doc_id] for row in rows if row.held_out and row.doc_id in toxic]) >= 0.98
 
