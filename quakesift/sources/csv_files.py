@@ -1,13 +1,20 @@
 """Headed CSV files in which an empty field is null and a pair of quotes is empty text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quakesift.functions.sql_text import quoted
 from quakesift.operators.columns import require_columns, select_columns
+from quakesift.sources.files import exists, join_path, touch
 
-# Whether quoted fields hold line breaks. Unless it is set, the files are searched for them first.
+# Set to true if quoted fields of the inputs hold line breaks. Such files cannot be split among tasks.
 MULTILINE_SETTING = "spark.quakesift.csvMultiLine"
 
+# ``write_csv`` leaves this file beside those that need it.
+_MULTILINE_MARKER = "_MULTILINE"
+_BAD_LINE = "_bad_line"
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # With its default null marker Spark also reads quoted empty text as null. Any other marker keeps the two apart, so
@@ -15,32 +22,37 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
-def _is_multiline(spark: SparkSession, path: str) -> bool:
-    """Files with line breaks inside fields cannot be split among tasks, so Spark is told only if there are any."""
-    declared = spark.conf.get(MULTILINE_SETTING, None)
-    if declared is not None:
-        return declared.lower() == "true"
-    leaves_quote_open = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    return not spark.read.text(path).where(leaves_quote_open).isEmpty()
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a file or a folder of files.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool | None = None
+) -> DataFrame:
+    """Read a file or a folder of files in one pass that is split among tasks.
 
-    Declared columns are found by name, in any order. A missing column, a file with another header or a value that
-    does not fit its type is an error. Without a schema the types are inferred, which takes one more pass.
+    Declared columns are found by name, in any order. A missing column, a file with another header, a line with other
+    fields or a value that does not fit its type is an error. Without a schema the types are inferred, which takes one
+    more pass. Line breaks inside fields need ``multi_line``, which by default is on only if ``MULTILINE_SETTING`` is, or
+    for a folder in which ``write_csv`` wrote such a field.
     """
-    reader = spark.read.options(**_DIALECT, nullValue=_UNUSED_NULL_MARKER, multiLine=_is_multiline(spark, path))
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    header = reader.csv(path)
-    require_columns(header, schema.names, path)
-    in_file_order = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header.columns]
-    )
-    return select_columns(reader.csv(path, schema=in_file_order, enforceSchema=False, mode="FAILFAST"), schema.names)
+    if multi_line is None:
+        is_declared = spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"
+        multi_line = is_declared or exists(spark, join_path(path, _MULTILINE_MARKER))
+    # A parser that skips unwanted columns would not notice a line that was cut short.
+    reader = spark.read.options(**_DIALECT, nullValue=_UNUSED_NULL_MARKER, multiLine=multi_line, columnPruning=False)
+    found = reader.csv(path, inferSchema=schema is None)
+    schema = schema or found.schema
+    require_columns(found, schema.names, path)
+    fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in found.columns]
+    in_file_order = StructType(fields).add(_BAD_LINE, StringType())
+    lines = reader.csv(path, schema=in_file_order, enforceSchema=False, columnNameOfCorruptRecord=_BAD_LINE)
+    complaint = f"A line of {path} does not fit its columns. If fields hold line breaks, set {MULTILINE_SETTING}."
+    details = F.format_string("%s First field: %s. Line: %s", F.lit(complaint), quoted(found.columns[0]), _BAD_LINE)
+    return select_columns(lines.where(F.assert_true(F.isnull(_BAD_LINE), details).isNull()), schema.names)
 
 
 def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a new folder of CSV files. ``single_file`` is for results that must be handed in as one file."""
-    (frame.repartition(1) if single_file else frame).write.options(**_DIALECT).csv(path)
+    texts, written = [quoted(name) for name, kind in frame.dtypes if kind == "string"], Observation()
+    broken_rows = F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")).alias("broken_rows")
+    rows = (frame.repartition(1) if single_file else frame).observe(written, broken_rows)
+    rows.write.options(**_DIALECT).csv(path)
+    if written.get["broken_rows"]:
+        touch(frame.sparkSession, join_path(path, _MULTILINE_MARKER))

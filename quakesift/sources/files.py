@@ -38,6 +38,14 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not taken yet."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; it is an error if it exists."""
     system, location = _locate(spark, path)

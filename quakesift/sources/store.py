@@ -3,30 +3,40 @@
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quakesift.runtime import fresh_folder, together
 from quakesift.sources.csv_files import write_csv
-from quakesift.sources.files import exists, join_path, list_names, touch
+from quakesift.sources.files import exists, join_path, list_names, move, touch
 
 log = logging.getLogger(__name__)
 
+HISTORY = "_history"
+
 _COMPLETE = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+# Versions stand on shelves, so that finding one never lists them all.
+_SHELF_NAME = re.compile(r"from\d{9}")
+_SHELF_VERSIONS = 500
+
+
+def _shelf(version: int) -> str:
+    return f"from{version - version % _SHELF_VERSIONS:09d}"
 
 
 @dataclass(frozen=True)
 class Store:
-    """Each write goes to a new folder ``<name>/v<number>-<attempt>`` and counts once it is marked complete.
+    """Every write goes to a new folder and counts once it is marked complete. One run at a time may write.
 
-    A table that is replaced is read from its highest version, and one that is appended to from all of them. Nothing
-    is overwritten or deleted, so a stop at any moment leaves the earlier state usable. One run at a time may write.
+    A table that is *replaced* then moves to ``<name>``, where any reader finds it; its predecessor is kept in
+    ``_history``. A table that *grows* has a numbered version per batch below ``<name>``. Nothing is overwritten or
+    deleted, so a stop at any moment leaves a usable state.
     """
 
     spark: SparkSession
@@ -39,55 +49,90 @@ class Store:
         log.info("%s writes to %s", job, store.folder)
         return store
 
-    def _attempts(self, name: str) -> list[tuple[int, str]]:
-        folder = join_path(self.folder, name)
-        matches = filter(None, map(_VERSION_NAME.fullmatch, list_names(self.spark, folder)))
-        return sorted((int(match[1]), join_path(folder, match[0])) for match in matches)
-
     def _is_complete(self, path: str) -> bool:
         return exists(self.spark, join_path(path, _COMPLETE))
 
-    def _find(self, name: str, version: int | None = None) -> tuple[int, str] | None:
-        attempts = (found for found in reversed(self._attempts(name)) if version in (None, found[0]))
-        return next((found for found in attempts if self._is_complete(found[1])), None)
-
-    def versions(self, name: str) -> dict[int, str]:
-        """The folder of every complete version, oldest first."""
-        return {number: path for number, path in self._attempts(name) if self._is_complete(path)}
+    def versions(self, name: str, only: int | None = None) -> Iterator[tuple[int, str]]:
+        """The number and folder of each complete version, newest first. Folders are looked at only as they are reached."""
+        folder = join_path(self.folder, name)
+        shelves = filter(_SHELF_NAME.fullmatch, list_names(self.spark, folder)) if only is None else [_shelf(only)]
+        for shelf in sorted(shelves, reverse=True):
+            matches = filter(None, map(_VERSION_NAME.fullmatch, list_names(self.spark, join_path(folder, shelf))))
+            for number, path in sorted(((int(m[1]), join_path(folder, shelf, m[0])) for m in matches), reverse=True):
+                if only in (None, number) and self._is_complete(path):
+                    yield number, path
+
+    def last_version(self, name: str) -> int:
+        """The number of the newest complete version, or 0."""
+        return next((number for number, _ in self.versions(name)), 0)
+
+    def find(self, name: str, version: int | None = None) -> str | None:
+        """The folder of a version, by default the current one, if there is any."""
+        if version is not None:
+            return next((path for _, path in self.versions(name, version)), None)
+        if self._is_complete(join_path(self.folder, name)):
+            return join_path(self.folder, name)
+        # A stop in the middle of a replacement leaves the new table, complete, in the history.
+        return next((path for table in (name, join_path(HISTORY, name)) for _, path in self.versions(table)), None)
 
     def has(self, name: str) -> bool:
-        return self._find(name) is not None
+        return self.find(name) is not None
 
     def path(self, name: str, version: int | None = None) -> str:
-        """The folder of a version, by default the current one."""
-        found = self._find(name, version)
+        """Like ``find``, but a missing table is an error."""
+        found = self.find(name, version)
         if found is None:
             raise FileNotFoundError(f"{self.folder} holds no complete '{name}'")
-        return found[1]
+        return found
 
-    def publish(self, name: str, write: Callable[[str], None], version: int | None = None) -> str:
-        """Let ``write`` fill the next version. Naming a version makes a repeated call do nothing."""
-        found = self._find(name, version)
-        if version is None:
-            version = found[0] + 1 if found else 1
-        elif found:
-            return found[1]
-        path = join_path(self.folder, name, f"v{version:06d}-{uuid.uuid4().hex[:8]}")
+    def _add_version(self, name: str, write: Callable[[str], None], version: int) -> str:
+        path = join_path(self.folder, name, _shelf(version), f"v{version:06d}-{uuid.uuid4().hex[:8]}")
         write(path)
         touch(self.spark, join_path(path, _COMPLETE))
         return path
 
+    def _replace(self, name: str, write: Callable[[str], None]) -> str:
+        current, history = join_path(self.folder, name), join_path(HISTORY, name)
+        is_taken = exists(self.spark, current)
+        if is_taken and not self._is_complete(current):
+            raise FileExistsError(f"{current} is not a table that an earlier run stored; choose another output folder")
+        draft = self._add_version(history, write, self.last_version(history) + 1)
+        if is_taken:
+            move(self.spark, current, join_path(self.folder, history, f"replaced-{uuid.uuid4().hex[:8]}"))
+        move(self.spark, draft, current)
+        return current
+
+    def publish(self, name: str, write: Callable[[str], None], version: int | None = None) -> str:
+        """Let ``write`` fill a folder that replaces the table or, given a number, is that version unless it exists."""
+        if version is None:
+            return self._replace(name, write)
+        return self.find(name, version) or self._add_version(name, write, version)
+
     def write(self, name: str, frame: DataFrame, version: int | None = None) -> DataFrame:
-        """Store a version of a Parquet table and return the stored rows."""
+        """Publish a Parquet table and return the stored rows."""
         return self.spark.read.schema(frame.schema).parquet(self.publish(name, frame.write.parquet, version))
 
     def write_all(self, tables: Mapping[str, DataFrame], version: int | None = None) -> dict[str, DataFrame]:
-        """Store several tables side by side."""
+        """Publish several tables side by side."""
         writes = [partial(self.write, name, frame, version) for name, frame in tables.items()]
         return dict(zip(tables, together(self.spark, writes), strict=True))
 
+    def write_apart(self, frame: DataFrame, destination: Column, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Replace several tables in one pass over ``frame``; ``destination`` gives each row one of the ``names``."""
+        parts = join_path(self.folder, HISTORY, f"parts-{uuid.uuid4().hex[:8]}")
+        frame.withColumn("_table", destination).write.partitionBy("_table").parquet(parts)
+
+        def fill(name: str, path: str) -> None:
+            if exists(self.spark, part := join_path(parts, f"_table={name}")):
+                move(self.spark, part, path)
+            else:
+                frame.limit(0).write.parquet(path)
+
+        reader = self.spark.read.schema(frame.schema)
+        return {name: reader.parquet(self.publish(name, partial(fill, name))) for name in names}
+
     def write_csv(self, name: str, frame: DataFrame, single_file: bool = False) -> str:
-        """Store a version of a headed CSV table and return its folder."""
+        """Replace a headed CSV table and return its folder."""
         return self.publish(name, partial(write_csv, frame, single_file=single_file))
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
@@ -96,7 +141,7 @@ class Store:
 
     def read_appended(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The rows of all versions. With a schema, a table that was never written is empty instead of an error."""
-        paths = list(self.versions(name).values())
+        paths = [path for _, path in self.versions(name)]
         if schema is not None:
             return self.spark.read.schema(schema).parquet(*paths)
         return self.spark.read.parquet(*(paths or [self.path(name)]))

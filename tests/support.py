@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quakesift.operators.forest import ForestSettings
 from quakesift.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from quakesift.sources.files import touch
-from quakesift.sources.store import Store
+from quakesift.sources.store import HISTORY, Store
 
 # Limits so low that every operator takes its way for large tables.
 _LARGE_TABLES = {ROWS_PER_TASK.name: 60, BROADCAST_BYTES.name: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -84,7 +84,7 @@ _planned_stops: dict[str, Iterator[int]] = {}
 
 def touch_or_stop(spark: SparkSession, marker: str) -> None:
     """Stands in for the store's marking of a complete version."""
-    remaining = _planned_stops.get(str(Path(marker).parents[1]))
+    remaining = _planned_stops.get(str(Path(marker).parents[2]).replace(f"/{HISTORY}/", "/"))
     if remaining is not None and next(remaining) <= 0:
         raise RuntimeError("stopped on purpose")
     touch(spark, marker)
