@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from quakesift.settings import ROWS_PER_TASK
 # holds under 1/50,000 of the rows and is joined as usual.
 _SALTED_KEYS = 50_000
 _MOST_LANES = 10_000
+# The most ranges of keys in a filter that is handed to a scan.
+_KEY_RANGES = 64
 
 EVERY_LANE = "explode(sequence(0, _lanes - 1))"
 
@@ -35,6 +38,20 @@ def fill_template(template: DataFrame, predictions: DataFrame, key: str) -> Data
     return template.select(key).join(predictions, key, "left")
 
 
+def near_keys(table: DataFrame, wanted: Sized, key: str) -> DataFrame:
+    """The rows of a stored table whose whole-number key lies in a few ranges that cover all ``wanted`` keys.
+
+    Put before a join, this lets the scan of a table that is sorted by the key skip what lies between them. More keys
+    than a task may hold leave little to skip, so then the table is returned as it is.
+    """
+    if not wanted.fits_one_task:
+        return table
+    keys = np.unique(wanted.frame.select(key).dropna().toArrow()[key].to_numpy())
+    widest_gaps = np.sort(np.argsort(-np.diff(keys.astype(float)))[: _KEY_RANGES - 1])
+    ranges = [f"{quoted(key)} BETWEEN {run[0]} AND {run[-1]}" for run in np.split(keys, widest_gaps + 1) if len(run)]
+    return table.where(" OR ".join(ranges) or "false")
+
+
 def _left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join that keeps the order of the left side's columns."""
     aliases = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
@@ -56,6 +73,17 @@ def with_lane(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, lane: s
     return counted.withColumn(into, F.expr(lane)).drop("_digest", "_lanes")
 
 
+def salted_pair(
+    dealt: DataFrame, copied: DataFrame, key: str, serial: str, hot_keys: DataFrame, lane: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a ``lane`` column that splits the ``hot_keys`` of the first side.
+
+    Its rows are dealt by their serial number, and the other side's rows are copied into every lane.
+    """
+    own_lane = f"int(pmod(xxhash64({quoted(serial)}), _lanes))"
+    return with_lane(dealt, [key], hot_keys, own_lane, lane), with_lane(copied, [key], hot_keys, EVERY_LANE, lane)
+
+
 def lookup_join(rows: DataFrame, lookup: Sized, keys: Sequence[str], key_source: DataFrame | None = None) -> DataFrame:
     """Add the columns of a lookup with unique keys to every row; they are null where there is no match.
 

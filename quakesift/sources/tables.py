@@ -43,15 +43,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, all_cores: bool =
     return spread(frame, schema.names[0]) if all_cores else frame
 
 
-def read_backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The rows of a feed that have arrived so far, which may be none."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
-
-
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, one file or a folder that files arrive in, as a stream of bounded micro-batches."""
     schema, path = TABLE_SCHEMAS[name], join_path(data_dir, f"{name}.parquet")
-    if read_backlog(spark, data_dir, name).inputFiles():
+    if spark.read.schema(schema).parquet(path).inputFiles():
         require_columns(spark.read.parquet(path), schema.names, path)
     if is_file(spark, path):
         # A file stream accepts a folder or a pattern, but not the plain name of a file.

@@ -3,8 +3,6 @@
 Whatever a job learns from the training data is saved before its stream starts and reused after a restart.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +16,11 @@ from quakesift.schema import KEY, REGIONS
 from quakesift.sources.store import Store
 from quakesift.sources.tables import read_feed
 from quakesift.streaming.runner import run_stream
-from quakesift.streaming.skew import without_copies
 
 
-def new_forms(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+def new_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of survey forms without their copies."""
-    return without_copies(read_feed(spark, data_dir, "survey_feed").select(*columns), "survey_id")
+    return read_feed(spark, data_dir, "survey_feed").dropDuplicates(["survey_id"])
 
 
 def stream_encode_surveys(
@@ -31,7 +28,7 @@ def stream_encode_surveys(
 ) -> DataFrame:
     """Encode the regions of arriving forms with the grade shares of the labelled buildings.
 
-    Saves the ``encoder`` and appends to ``encoded_forms``.
+    Saves the ``encoder`` and appends each whole form, with shares in place of its region ids, to ``encoded_forms``.
     """
     store = Store.for_job(spark, output_dir, "stream_encode_surveys")
     if not store.has("encoder"):
@@ -41,7 +38,7 @@ def stream_encode_surveys(
     def write_batch(forms: DataFrame, batch_no: int) -> None:
         store.write("encoded_forms", encoder.transform(forms).drop(*REGIONS), batch_no)
 
-    run_stream(new_forms(spark, data_dir, ["survey_id", KEY, *REGIONS]), store, write_batch, follow)
+    run_stream(new_forms(spark, data_dir), store, write_batch, follow)
     return select_columns(store.read_appended("encoded_forms"), ["survey_id", KEY, *REGION_SHARES, "unseen_regions"])
 
 

@@ -1,26 +1,30 @@
 """Following inspection reports as they arrive: daily totals, new labelled rows and running scores."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakesift.operators.joins import find_hot_keys
+from quakesift.operators.columns import stack_tables
+from quakesift.operators.joins import find_hot_keys, near_keys, salted_pair
 from quakesift.operators.latest import add_counts
 from quakesift.plans.buildings import is_grade
 from quakesift.plans.evaluation import ESTIMATE, valid_estimates
 from quakesift.plans.updates import PREVIOUS_GRADE, accept_reports
-from quakesift.runtime import measure
+from quakesift.runtime import measure, settle, together
 from quakesift.schema import FEATURES, GRADE, KEY
+from quakesift.sources.ledger import Ledger, clustered
 from quakesift.sources.store import Store
-from quakesift.sources.tables import read_backlog, read_feed
+from quakesift.sources.tables import read_feed
 from quakesift.streaming.forms import new_forms
 from quakesift.streaming.runner import run_stream
-from quakesift.streaming.skew import salted_pair, without_copies
 
 
 def _new_dated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of reports that have a time and a valid grade, without their copies."""
     reports = read_feed(spark, data_dir, "grade_feed").where(f"graded_at IS NOT NULL AND {is_grade()}")
-    return without_copies(reports, "report_id")
+    return reports.dropDuplicates(["report_id"])
 
 
 def stream_daily_grade_mix(
@@ -49,6 +53,26 @@ def stream_daily_grade_mix(
     return store.read("daily_grade_mix")
 
 
+def _new_pairs(ledgers: Sequence[Ledger], arrived: DataFrame, batch_no: int) -> DataFrame:
+    """Store a batch of forms and reports, and pair those of one building and period if either of the two is new."""
+    touched = settle(arrived.select("period", KEY).distinct())
+    periods = settle(touched.frame.select("period").distinct())
+
+    def side_and_hot_keys(ledger: Ledger) -> tuple[DataFrame, DataFrame]:
+        new = ledger.append(arrived.dropna(subset=ledger.order[-1]).select(ledger.schema.names), batch_no)
+        earlier = near_keys(ledger.read(batch_no - 1), periods, "period").join(touched.for_join(), ["period", KEY], "semi")
+        rows = stack_tables({"new": new, "earlier": earlier}, "arrival")
+        return rows, ledger.store.write(f"{ledger.name}_lanes", find_hot_keys(rows, [KEY]), batch_no)
+
+    prepared = together(arrived.sparkSession, [partial(side_and_hot_keys, ledger) for ledger in ledgers])
+    (forms, hot_in_forms), (reports, hot_in_reports) = prepared
+    # A report names the arrivals of the forms that it has yet to meet.
+    reports = reports.withColumn("arrival", F.expr("explode(IF(arrival = 'new', array('new', 'earlier'), array('new')))"))
+    forms, reports = salted_pair(forms, reports, KEY, "survey_id", hot_in_forms, "form_lane")
+    reports, forms = salted_pair(reports, forms, KEY, "report_id", hot_in_reports, "report_lane")
+    return forms.join(reports, [KEY, "period", "arrival", "form_lane", "report_lane"])
+
+
 def stream_attach_grades(
     spark: SparkSession,
     data_dir: str,
@@ -59,8 +83,9 @@ def stream_attach_grades(
 ) -> DataFrame:
     """Join arriving forms with the reports on their building that follow within ``max_wait_hours``.
 
-    Either side may arrive first. Buildings that crowd either feed at the first start are split over several tasks.
-    Appends the matches, with the form's features, to ``labelled_forms``.
+    Either side may arrive first: both are kept, in ``forms`` and ``reports``, and a batch reads only the weeks that it
+    touches. Each batch finds its crowded buildings anew, notes them in ``forms_lanes`` and ``reports_lanes``, and splits
+    them over several tasks. Appends the matches, with the form's features, to ``labelled_forms``.
     """
     store = Store.for_job(spark, output_dir, "stream_attach_grades")
     deadline = f"surveyed_at + INTERVAL {max_wait_hours} HOURS"
@@ -74,20 +99,17 @@ def stream_attach_grades(
         .drop("received_at")
         .selectExpr("*", f"explode(sequence({period('surveyed_at')}, {period(deadline)})) AS period")
     )
-    reports = _new_dated_reports(spark, data_dir).selectExpr("*", f"{period('graded_at')} AS period")
-    backlogs = {feed: read_backlog(spark, data_dir, feed) for feed in ("survey_feed", "grade_feed")}
-    hot = store.write_all({f"{feed}_lanes": find_hot_keys(rows, [KEY]) for feed, rows in backlogs.items()}, version=1)
-    forms, reports = salted_pair(forms, reports, KEY, "survey_id", hot["survey_feed_lanes"], "form_lane")
-    reports, forms = salted_pair(reports, forms, KEY, "report_id", hot["grade_feed_lanes"], "report_lane")
-
+    reports = _new_dated_reports(spark, data_dir).drop("received_at").withColumn("period", F.expr(period("graded_at")))
+    sides = {"forms": ("survey_id", forms.schema), "reports": ("report_id", reports.schema)}
+    ledgers = [Ledger(store, name, schema, ["period", KEY, serial]) for name, (serial, schema) in sides.items()]
     is_in_time = f"graded_at >= surveyed_at AND graded_at <= {deadline}"
-    matches = forms.join(reports, [KEY, "period", "form_lane", "report_lane"]).where(is_in_time)
     columns = ["survey_id", "report_id", KEY, GRADE, "bigint(graded_at - surveyed_at) AS wait_seconds"]
 
-    def write_batch(labelled: DataFrame, batch_no: int) -> None:
-        store.write("labelled_forms", labelled, batch_no)
+    def write_batch(arrived: DataFrame, batch_no: int) -> None:
+        matches = _new_pairs(ledgers, arrived, batch_no).where(is_in_time)
+        store.write("labelled_forms", matches.selectExpr(*columns, *FEATURES), batch_no)
 
-    run_stream(matches.selectExpr(*columns, *FEATURES), store, write_batch, follow)
+    run_stream(forms.unionByName(reports, allowMissingColumns=True), store, write_batch, follow)
     return store.read_appended("labelled_forms").drop(*FEATURES)
 
 
@@ -100,12 +122,13 @@ def stream_micro_f1(
     ``accepted_reports`` and keeps ``scores`` current.
     """
     store = Store.for_job(spark, output_dir, "stream_micro_f1")
-    estimates = store.write("estimates", valid_estimates(spark, data_dir), version=1)
+    estimates = store.write("estimates", clustered(valid_estimates(spark, data_dir), [KEY]), version=1)
 
     def write_batch(reports: DataFrame, batch_no: int) -> None:
         regraded = measure(accept_reports(store, reports, batch_no).select(KEY, GRADE, PREVIOUS_GRADE))
         totals = (
-            estimates.join(regraded.for_join(), KEY)
+            near_keys(estimates, regraded, KEY)
+            .join(regraded.for_join(), KEY)
             .groupBy("estimator")
             .agg(
                 F.expr(f"count_if({PREVIOUS_GRADE} IS NULL) AS pairs"),

@@ -1,14 +1,19 @@
+from functools import partial
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quakesift.runtime import CHECKPOINT_SETTING, fresh_folder, measure, shared_folder
-from quakesift.sources.csv_files import read_csv, write_csv
+from quakesift.operators.joins import near_keys
+from quakesift.runtime import CHECKPOINT_SETTING, fresh_folder, measure, shared_folder, small_table
+from quakesift.sources.csv_files import MULTILINE_SETTING, read_csv, write_csv
+from quakesift.sources.files import move
+from quakesift.sources.ledger import clustered
 from quakesift.sources.store import Store
 from quakesift.sources.tables import read_table
 from tests.awkward_tables import ODD_TEXT
-from tests.support import assert_same_rows, stopped_while_writing
+from tests.support import assert_same_rows, plan_of, stopped_while_writing
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXT, [text for text in ODD_TEXT if "\n" not in text]])
@@ -18,6 +23,37 @@ def test_csv_round_trip_keeps_null_and_empty_text_apart(spark, tmp_path, texts):
     assert_same_rows(read_csv(spark, str(tmp_path / "table"), frame.schema), frame)
 
 
+def test_a_csv_file_is_read_by_several_tasks_and_not_scanned_beforehand(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,text\n" + '1,"say ""x"", then"\n' * 5000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    context = spark.sparkContext
+    context.setJobGroup("opening a CSV file", "")
+    table = read_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL("a int, text string"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("opening a CSV file") for stage in tracker.getJobInfo(job).stageIds]
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 1
+    assert table.count() == 5000 and table.select(F.spark_partition_id()).distinct().count() >= 10
+
+
+@pytest.mark.parametrize("content", ['a,text\n1,"two\nlines"\n', 'text,a\n"two\nlines",1\n'])
+def test_a_quoted_line_break_needs_the_option(spark, tmp_path, content):
+    (tmp_path / "t.csv").write_text(content)
+    read = partial(read_csv, spark, str(tmp_path / "t.csv"), StructType.fromDDL("a int, text string"))
+    for action in (read().select("text").collect, read().count):
+        with pytest.raises(Exception, match=MULTILINE_SETTING):
+            action()
+    assert_same_rows(read(multi_line=True), [(1, "two\nlines")])
+    spark.conf.set(MULTILINE_SETTING, "true")
+    assert_same_rows(read(), [(1, "two\nlines")])
+
+
+def test_an_empty_table_makes_the_csv_round_trip(spark, tmp_path):
+    frame = small_table(spark, [], "a int, text string")
+    write_csv(frame, str(tmp_path / "table"), single_file=True)
+    assert read_csv(spark, str(tmp_path / "table"), frame.schema).collect() == []
+
+
 def test_csv_columns_are_found_by_name_or_inferred(spark, tmp_path):
     path = tmp_path / "train_labels.csv"
     path.write_text("note,damage_grade,building_id\nx,2,5000000000\ny,,6\n")
@@ -27,7 +63,7 @@ def test_csv_columns_are_found_by_name_or_inferred(spark, tmp_path):
 
 def test_a_value_that_does_not_fit_its_type_is_an_error(spark, tmp_path):
     (tmp_path / "t.csv").write_text("a\n1\nten\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+    with pytest.raises(Exception, match="does not fit its columns.*ten"):
         read_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL("a int")).collect()
 
 
@@ -48,7 +84,52 @@ def test_a_stopped_write_leaves_the_earlier_version_current(spark, tmp_path):
         store.write("t", spark.range(2))
     assert store.read("t").count() == 1
     store.write("t", spark.range(3))
-    assert (store.read("t").count(), store.read_appended("t").count()) == (3, 4)
+    assert store.read("t").count() == spark.read.parquet(str(tmp_path / "t")).count() == 3
+
+
+def test_a_stop_between_the_two_moves_of_a_replacement_loses_nothing(spark, tmp_path):
+    def move_out_only(session, source: str, target: str) -> None:
+        if target == str(tmp_path / "t"):
+            raise RuntimeError("stopped on purpose")
+        move(session, source, target)
+
+    store = Store(spark, str(tmp_path))
+    store.write("t", spark.range(1))
+    with mock.patch("quakesift.sources.store.move", move_out_only), pytest.raises(RuntimeError):
+        store.write("t", spark.range(2))
+    assert store.read("t").count() == 2
+    store.write("t", spark.range(3))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 3
+
+
+def test_a_folder_that_the_store_did_not_write_is_left_alone(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "t"))
+    with pytest.raises(FileExistsError):
+        Store(spark, str(tmp_path)).write("t", spark.range(1))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 5
+
+
+def test_one_pass_fills_several_tables_even_an_empty_one(spark, tmp_path):
+    store, destination = Store(spark, str(tmp_path)), F.expr("IF(id < 2, 'a', 'b')")
+    store.write_apart(spark.range(9), destination, ["a", "b", "c"])
+    store.write_apart(spark.range(5), destination, ["a", "b", "c"])
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in "abc"] == [2, 3, 0]
+
+
+def test_versions_are_found_across_shelves(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for version in (3, 499, 500, 12_000):
+        store.write("t", spark.range(version, version + 1), version)
+    assert [number for number, _ in store.versions("t")] == [12_000, 500, 499, 3]
+    assert (store.read("t").first().id, store.read("t", 499).first().id) == (12_000, 499)
+
+
+def test_looking_up_a_few_keys_reaches_the_scan(spark, tmp_path):
+    table = Store(spark, str(tmp_path)).write("t", clustered(spark.range(-500, 5000), ["id"]))
+    keys = [*range(-500, -300, 2), *range(4000, 4100)]
+    near = near_keys(table, measure(small_table(spark, [(None,), *zip(keys)], "id long")), "id")
+    assert set(keys) <= {row.id for row in near.collect()} <= {*range(-500, -300), *range(4000, 4100)}
+    assert "PushedFilters: [Or(" in plan_of(near)
 
 
 def test_writing_a_numbered_version_again_changes_nothing(spark, tmp_path):
