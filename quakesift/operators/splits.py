@@ -1,7 +1,7 @@
 """Holdout splits and cross-validation folds that depend on row keys and a seed alone."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -26,20 +26,29 @@ def stable_holdout(keys: Sequence[str], fraction: float, seed: int) -> Column:
 
 
 def exact_holdout(frame: DataFrame, keys: Sequence[str], fraction: float, seed: int) -> Column:
-    """True for exactly ``ceil(fraction * n)`` of the uniquely keyed rows of ``frame``: those with the lowest tickets.
+    """True for exactly ``ceil(fraction * n)`` of the uniquely keyed rows of ``frame``."""
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"The holdout fraction must lie between 0 and 1, not at {fraction}")
+    return _lowest_tickets(frame, keys, ticket(keys, seed, "holdout"), lambda n: math.ceil(Fraction(str(fraction)) * n))
+
+
+def exact_sample(frame: DataFrame, keys: Sequence[str], rows: int, seed: int) -> Column:
+    """True for ``rows`` of the uniquely keyed rows of ``frame``, or for all if there are fewer."""
+    return _lowest_tickets(frame, keys, ticket(keys, seed, "sample"), lambda n: min(rows, n))
+
+
+def _lowest_tickets(frame: DataFrame, keys: Sequence[str], drawn: Column, how_many: Callable[[int], int]) -> Column:
+    """True for the rows with the lowest tickets; ``how_many`` gets the number of all rows.
 
     Nothing is sorted. Counting tickets by their leading bits shows which bucket holds the cut, and only that bucket
     is looked at again. The result is a plain comparison with a constant.
     """
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"The holdout fraction must lie between 0 and 1, not at {fraction}")
-    drawn = ticket(keys, seed, "holdout")
     candidates, wanted = frame.select(drawn.alias("_ticket"), *keys), None
     for shift in range(TICKET_BITS - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
         leading_bits = F.shiftright("_ticket", shift)
         buckets = sorted(candidates.groupBy(leading_bits).count().collect())
         if wanted is None:
-            wanted = math.ceil(Fraction(str(fraction)) * sum(size for _, size in buckets))
+            wanted = how_many(sum(size for _, size in buckets))
             if wanted == 0:
                 return F.lit(False)
         for bucket, size in buckets:

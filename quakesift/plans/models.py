@@ -1,5 +1,7 @@
 """Training and evaluating the damage models."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +71,7 @@ def baseline_damage_model(
     """Train the baseline forest on plain one-hot features, score it on a holdout and fill the submission.
 
     Returns the predictions for all labelled buildings and template ids. Writes ``predictions``, the holdout's
-    ``micro_f1``, ``confusion_matrix`` and ``confusion_report``, and ``submission`` as CSV.
+    ``micro_f1``, ``confusion_matrix`` and ``confusion_report``, ``submission`` as CSV, and the ``model`` with its encoders.
     """
     store = Store.for_job(spark, output_dir, "baseline_damage_model")
     labelled = with_holdout(stashed_buildings(spark, data_dir))
@@ -80,9 +82,10 @@ def baseline_damage_model(
     scoring = read_table(spark, data_dir, "test_values", all_cores=True)
     buildings = stack_tables({"labelled": labelled, "scoring": scoring}, "source")
     predicted = model.transform(encoders.transform(buildings).select("source", KEY, GRADE, "is_holdout", VECTOR))
-    predictions = store.write("predictions", predicted.drop(VECTOR))
-    write_holdout_scores(store, predictions.where("is_holdout"))
-    return _hand_in(store, data_dir, predictions, single_file)
+    save_model = partial(store.save_model, "model", PipelineModel([*encoders.stages, model]))
+    predictions, _ = together(spark, [partial(store.write, "predictions", predicted.drop(VECTOR)), save_model])
+    write_scores = partial(write_holdout_scores, store, predictions.where("is_holdout"))
+    return together(spark, [partial(_hand_in, store, data_dir, predictions, single_file), write_scores])[0]
 
 
 def engineered_damage_model(
@@ -97,8 +100,8 @@ def engineered_damage_model(
     """Encode regions, remove outliers, balance, split, train a fully grown forest and fill the submission.
 
     The split comes last, so the holdout has shaped the shares and the synthetic rows, and its scores are too good;
-    ``engineered_model_clean_holdout`` gives the honest figure. Writes the same tables as the baseline, with scores
-    for the whole holdout and for its real buildings alone.
+    ``engineered_model_clean_holdout`` gives the honest figure. Writes the same tables and ``model`` as the baseline,
+    with scores for the whole holdout and for its real buildings alone.
     """
     store = Store.for_job(spark, output_dir, "engineered_damage_model")
     labelled = stashed_buildings(spark, data_dir)
@@ -106,6 +109,7 @@ def engineered_damage_model(
     balanced = balance_grades(encoders.transform(labelled.where(passes_all(limits))), probes)
     split = with_holdout(balanced, [KEY, COPY_NO])
     model = fit_forest(split.where("NOT is_holdout"), forest)
+    store.save_model("model", PipelineModel([*encoders.stages, model]))
 
     rows = {
         "labelled": split.where(f"{COPY_NO} = 0"),

@@ -17,7 +17,9 @@ _GRADE_NAMES = {grade: label.lower() for grade, label in GRADE_LABELS.items()}
 
 def _with_scores(model: PipelineModel, buildings: DataFrame, *kept: str) -> DataFrame:
     probabilities = [f"{PROBABILITIES}[{position}] AS p_{name}" for position, name in enumerate(_GRADE_NAMES.values())]
-    return model.transform(buildings).selectExpr(KEY, *kept, "unseen_regions", *probabilities, PREDICTED)
+    scored = model.transform(buildings)
+    unseen = "unseen_regions" if "unseen_regions" in scored.columns else "int(NULL) AS unseen_regions"
+    return scored.selectExpr(KEY, *kept, unseen, *probabilities, PREDICTED)
 
 
 def save_damage_model(store: Store, data_dir: str, forest: ForestSettings = BOUNDED_FOREST) -> None:
@@ -36,7 +38,8 @@ def score_with_saved_model(
     """Score the unlabelled buildings with grade probabilities, from a model's saved files alone.
 
     ``model_dir`` is the output folder of an earlier job that saved a ``model``; the training tables are then not
-    needed. Without it a model is first fitted and saved here. Writes ``scores``.
+    needed. Without it a model is first fitted and saved here. ``unseen_regions`` is null for a model without region
+    lookups, such as the baseline. Writes ``scores``.
     """
     store = Store.for_job(spark, output_dir, "score_with_saved_model")
     buildings = read_table(spark, data_dir, "test_values", all_cores=True)
