@@ -5,11 +5,10 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import is_dataclass, replace
 from typing import get_args
 
 from quakesift.jobs import JOBS
-from quakesift.operators.forest import ForestSettings
 from quakesift.settings import session_builder
 
 
@@ -23,12 +22,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
-    elif isinstance(default, ForestSettings):
+    elif is_dataclass(default):
 
-        def forest_settings(text: str) -> ForestSettings:
+        def settings(text: str) -> object:
             return replace(default, **json.loads(text))
 
-        parser.add_argument(flag, type=forest_settings, default=default, metavar="JSON", help="changes to %(default)s")
+        parser.add_argument(flag, type=settings, default=default, metavar="JSON", help="changes to %(default)s")
     elif isinstance(default, Mapping):
         parser.add_argument(flag, type=json.loads, default=default, metavar="JSON")
     else:
