@@ -16,8 +16,7 @@ from quakesift.operators.columns import nan_as_null, require_columns
 from quakesift.operators.joins import lookup_each
 from quakesift.operators.ordering import running_totals, with_group_total, with_rank
 from quakesift.runtime import Sized, bounded_rows, settle
-
-MOST_CLASSES = 10_000
+from quakesift.settings import MAX_CLASSES
 
 # The types that values are counted in, each with the filler that it holds for a column of another type.
 _CARRIERS = {"bigint": "0L", "double": "0D", "string": "''"}
@@ -149,8 +148,9 @@ def group_shares(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def class_sizes(frame: DataFrame, label: str) -> dict:
     """The number of rows of each non-null class, in rising order of class."""
+    what = f"classes in {label}; {MAX_CLASSES.name} sets that limit"
     counts = frame.where(f"{quoted(label)} IS NOT NULL").groupBy(label).count()
-    return dict(sorted(bounded_rows(counts, MOST_CLASSES, f"classes in {label}")))
+    return dict(sorted(bounded_rows(counts, MAX_CLASSES.get(frame.sparkSession), what)))
 
 
 def level_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from quakesift.operators.columns import require_columns
 from quakesift.operators.frequencies import value_counts
 from quakesift.operators.stages import FittedStage, Learner
 from quakesift.runtime import bounded_rows
+from quakesift.settings import MAX_LEVELS
 
 INDICATORS = "indicators"
 
@@ -70,35 +71,43 @@ class IndicatorModel(FittedStage):
         """How many of a row's non-null values the training data lacked."""
         return F.expr(count_true(f"{_position(column, levels)} = 0" for column, levels in self.levels.items()))
 
-    def as_columns(self, frame: DataFrame) -> DataFrame:
-        """The other columns followed by one column per indicator. A name that is taken gets underscores added."""
-        names = [name for name in frame.columns if name not in self.levels]
-        values = [*map(quoted, names), *(f"{INDICATORS}[{position}]" for position in range(len(self.names)))]
-        taken = {name.lower() for name in names}
-        for name in self.names:
+    def column_names(self, frame: DataFrame) -> list[str]:
+        """The name that ``as_columns`` gives each indicator. One that is taken, in any case, gets underscores added."""
+        names, taken = [], {name.lower() for name in frame.columns if name not in self.levels}
+        # Hadoop would fill in a "${...}" when it writes the schema.
+        for name in (name.replace("${", "$_{") for name in self.names):
             while name.lower() in taken:
                 name += "_"
             taken.add(name.lower())
             names.append(name)
-        return self.transform(frame).selectExpr(*values).toDF(*names)
+        return names
+
+    def as_columns(self, frame: DataFrame) -> DataFrame:
+        """The other columns followed by one column per indicator."""
+        others = [name for name in frame.columns if name not in self.levels]
+        values = [*map(quoted, others), *(f"{INDICATORS}[{position}]" for position in range(len(self.names)))]
+        return self.transform(frame).selectExpr(*values).toDF(*others, *self.column_names(frame))
 
 
 @dataclass(eq=False)
 class IndicatorEncoder(Learner):
     """Learns the distinct non-null values of ``columns``, by default all text columns, in their natural order.
 
-    Text is compared exactly. More than ``most_levels`` in total is an error; such keys suit ``ClassShareEncoder``.
+    Text is compared exactly. More than ``most_levels`` in total, by default the session's ``MAX_LEVELS``, is an error;
+    such keys suit ``ClassShareEncoder``.
     """
 
     columns: Sequence[str] | None = None
     drop_first: bool = True
-    most_levels: int = 20_000
+    most_levels: int | None = None
 
     def _fit(self, dataset: DataFrame) -> IndicatorModel:
         text_columns = [name for name, kind in dataset.dtypes if kind == "string"]
         levels = {column: [] for column in (text_columns if self.columns is None else self.columns)}
         if levels:
             values = value_counts(dataset, list(levels)).where("value IS NOT NULL")
-            for row in sorted(bounded_rows(values, self.most_levels, "levels"), key=lambda row: row.sort_key):
+            most = self.most_levels or MAX_LEVELS.get(dataset.sparkSession)
+            found = bounded_rows(values, most, f"levels; most_levels or {MAX_LEVELS.name} sets that limit")
+            for row in sorted(found, key=lambda row: row.sort_key):
                 levels[row.column_name].append(row.value)
         return IndicatorModel(levels, self.drop_first)

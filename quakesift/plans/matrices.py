@@ -1,5 +1,7 @@
 """All-numeric tables for training and scoring, with one layout for both."""
 
+from itertools import count
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,7 @@ from quakesift.plans.buildings import (
     stage_of,
 )
 from quakesift.plans.reporting import names_table
+from quakesift.runtime import small_table
 from quakesift.schema import CATEGORIES, FLAGS, GRADE, KEY, MEASURES
 from quakesift.sources.store import Store
 from quakesift.sources.tables import read_table
@@ -24,13 +27,15 @@ from quakesift.sources.tables import read_table
 def one_hot_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand the categories of training and scoring buildings into 0/1 indicators without each first level.
 
-    Writes ``indicator_names``, and ``training`` and ``scoring`` with the numeric features followed by one column
-    per indicator.
+    Writes ``training`` and ``scoring`` with the numeric features followed by one column per indicator, and
+    ``indicator_names`` with the ``column_name`` of each. The two differ where levels differ only in case.
     """
-    encoder = IndicatorEncoder(CATEGORIES).fit(read_table(spark, data_dir, "train_values"))
+    training = read_table(spark, data_dir, "train_values")
+    encoder = IndicatorEncoder(CATEGORIES).fit(training)
+    names = zip(count(), encoder.names, encoder.column_names(training))
     Store.for_job(spark, output_dir, "one_hot_categories").write_all(
         {
-            "indicator_names": names_table(spark, encoder.names),
+            "indicator_names": small_table(spark, names, "position int, name string, column_name string"),
             "training": encoder.as_columns(read_table(spark, data_dir, "train_values", all_cores=True)),
             "scoring": encoder.as_columns(read_table(spark, data_dir, "test_values", all_cores=True)),
         }

@@ -3,8 +3,10 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from quakesift.operators.assembly import FeatureAssembler
 from quakesift.operators.class_shares import ClassShareEncoder
+from quakesift.operators.frequencies import class_sizes
 from quakesift.operators.indicators import IndicatorEncoder
 from tests.awkward_tables import ODD_TEXT
+from quakesift.settings import MAX_CLASSES, MAX_LEVELS
 from tests.support import assert_same_rows, either_strategy
 
 pytestmark = pytest.mark.side_by_side
@@ -69,6 +71,16 @@ def test_too_many_levels_are_an_error(spark):
         IndicatorEncoder(most_levels=2).fit(texts(spark, "abc"))
 
 
+def test_the_session_sets_the_limits_on_levels_and_classes(spark):
+    frame = texts(spark, "abc")
+    spark.conf.set(MAX_LEVELS.name, 2)
+    spark.conf.set(MAX_CLASSES.name, 2)
+    with pytest.raises(ValueError, match=MAX_LEVELS.name):
+        IndicatorEncoder().fit(frame)
+    with pytest.raises(ValueError, match=MAX_CLASSES.name):
+        class_sizes(frame, frame.columns[-1])
+
+
 def test_encoders_work_in_a_standard_pipeline_that_is_saved_and_loaded(spark, tmp_path):
     frame = texts(spark, ODD_TEXT).selectExpr("*", "id % 3 AS region", "id % 2 AS y")
     model = Pipeline(stages=[ClassShareEncoder(["region"], "y"), IndicatorEncoder()]).fit(frame)
