@@ -17,12 +17,12 @@ from quakesift.operators.outliers import Limit, outlier_chain, passes_all
 from quakesift.operators.splits import exact_holdout
 from quakesift.runtime import stash, together
 from quakesift.schema import CATEGORIES, FEATURES, FLAGS, GRADE, GRADES, KEY, MEASURES, REGIONS
-from quakesift.sources.store import Store
 from quakesift.sources.tables import read_table
 
 Stage = TypeVar("Stage")
 
-LABELLED_TABLE = "labelled_buildings"
+# The folder of a table that ``load_labelled_buildings`` stored. Whoever sets it answers for that table being current.
+LABELLED_SETTING = "spark.quakesift.labelledTable"
 
 HOLDOUT_FRACTION = 0.2
 SPLIT_SEED = 42
@@ -50,18 +50,17 @@ def valid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_buildings(spark: SparkSession, data_dir: str, all_cores: bool = False) -> DataFrame:
     """The training buildings that have a valid grade, with that grade.
 
-    If ``load_labelled_buildings`` has stored its table in the same folder, that is read and the join is saved.
+    Features and labels are joined afresh, unless the session names a stored table in ``LABELLED_SETTING``.
     """
-    inputs = Store(spark, data_dir)
-    if inputs.has(LABELLED_TABLE):
-        return select_columns(inputs.read(LABELLED_TABLE), [KEY, *FEATURES, GRADE]).where(is_grade())
+    if stored := spark.conf.get(LABELLED_SETTING, None):
+        return select_columns(spark.read.parquet(stored), [KEY, *FEATURES, GRADE]).where(is_grade())
     return attach_labels(read_table(spark, data_dir, "train_values", all_cores), valid_labels(spark, data_dir), KEY)
 
 
 def stashed_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled buildings from a written table, for the many passes that fitting a model makes."""
     labelled = labelled_buildings(spark, data_dir, all_cores=True)
-    return labelled if Store(spark, data_dir).has(LABELLED_TABLE) else stash(labelled)
+    return labelled if spark.conf.get(LABELLED_SETTING, None) else stash(labelled)
 
 
 def all_buildings(spark: SparkSession, data_dir: str, all_cores: bool = False) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from quakesift.operators.frequencies import level_table, with_codes
 from quakesift.operators.joins import attach_labels, lookup_join, require_unique_key
 from quakesift.operators.ordering import head_rows
 from quakesift.operators.profile import distinct_rows, table_shape
-from quakesift.plans.buildings import LABELLED_TABLE, valid_labels
-from quakesift.runtime import materialize, measure, settle
+from quakesift.plans.buildings import valid_labels
+from quakesift.runtime import materialize, measure, settle, together
 from quakesift.schema import BUILDING_SCHEMA, CATEGORIES, FEATURES, FLAGS, GRADE, GRADE_LABELS, KEY, MEASURES
 from quakesift.sources.csv_lines import OK, SKIPPED, infer_column_types, parse_lines
 from quakesift.sources.store import Store
@@ -32,15 +33,16 @@ def load_labelled_buildings(spark: SparkSession, data_dir: str, output_dir: str
     """Join features and grades by building, name the grades and store the result.
 
     A null or repeated building id is an error. A building whose grade is not valid keeps its row, without a name.
-    Writes ``labelled_buildings`` and its ``shape``. Written into the input folder, it spares other jobs the join.
+    Writes ``labelled_buildings`` and its ``shape``. Other jobs read it, instead of joining again, only if
+    ``spark.quakesift.labelledTable`` names its folder.
     """
     store = Store.for_job(spark, output_dir, "load_labelled_buildings")
     values = read_table(spark, data_dir, "train_values", all_cores=True)
     labels = read_table(spark, data_dir, "train_labels")
-    require_unique_key(values, KEY, "train_values")
-    require_unique_key(labels, KEY, "train_labels")
+    tables = {"train_values": values, "train_labels": labels}
+    together(spark, [partial(require_unique_key, table, KEY, name) for name, table in tables.items()])
     named = recode_values(attach_labels(values, labels, KEY), GRADE, GRADE_LABELS, into="damage_label")
-    stored = store.write(LABELLED_TABLE, named)
+    stored = store.write("labelled_buildings", named)
     shape = store.write("shape", table_shape(stored, KEY)).first()
     log.info("Stored %d labelled buildings with %d columns besides the key", *shape)
     return stored

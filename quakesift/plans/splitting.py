@@ -1,6 +1,7 @@
 """Dividing the labelled buildings for validation."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quakesift.operators.columns import stack_tables
 from quakesift.operators.splits import exact_holdout, stable_holdout, with_folds
@@ -20,12 +21,13 @@ def train_holdout_split(
 ) -> DataFrame:
     """Hold out an exact fraction of the labelled buildings, rounded up, the same ones on every run.
 
-    Writes ``training`` and ``holdout`` with all features and the grade.
+    Writes ``training`` and ``holdout`` with all features and the grade. The cut is found from the keys alone,
+    and the features are then joined and written once.
     """
     is_holdout = exact_holdout(labelled_buildings(spark, data_dir), [KEY], fraction, seed)
     labelled = labelled_buildings(spark, data_dir, all_cores=True)
-    sides = {"training": labelled.where(~is_holdout), "holdout": labelled.where(is_holdout)}
-    stored = Store.for_job(spark, output_dir, "train_holdout_split").write_all(sides)
+    side = F.when(is_holdout, "holdout").otherwise("training")
+    stored = Store.for_job(spark, output_dir, "train_holdout_split").write_apart(labelled, side, ["training", "holdout"])
     return stack_tables(stored, "side").selectExpr(KEY, GRADE, "side = 'holdout' AS is_holdout")
 
 

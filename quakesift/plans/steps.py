@@ -23,9 +23,9 @@ _SHORT_NAMES = {
 
 
 def export_labelled_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the labelled buildings as headed CSV, and return what reading ``labelled_buildings`` back gives."""
+    """Export the labelled buildings as headed CSV, and return what reading ``labelled_export`` back gives."""
     labelled = labelled_buildings(spark, data_dir, all_cores=True)
-    path = Store.for_job(spark, output_dir, "export_labelled_csv").write_csv("labelled_buildings", labelled)
+    path = Store.for_job(spark, output_dir, "export_labelled_csv").write_csv("labelled_export", labelled)
     return read_csv(spark, path, labelled.schema)
 
 

@@ -1,6 +1,7 @@
 """Finding and removing atypical buildings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quakesift.functions.sql_text import literal
 from quakesift.operators.frequencies import value_counts
@@ -28,19 +29,15 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the two business rules and three successive fences, recording in ``dropped_by`` why a building went.
 
-    Writes ``survivors``, ``dropped`` and the ``limits`` that were used.
+    Writes ``survivors`` and ``dropped``, which have the same columns, and the ``limits`` that were used. Those are fitted
+    from the measures alone, and the features are then joined and written once.
     """
+    store = Store.for_job(spark, output_dir, "remove_outliers")
     limits = fit_limits(labelled_buildings(spark, data_dir))
-    labelled = labelled_buildings(spark, data_dir, all_cores=True)
-    stored = Store.for_job(spark, output_dir, "remove_outliers").write_all(
-        {
-            "survivors": labelled.where(passes_all(limits)),
-            "dropped": labelled.withColumn("dropped_by", first_failure(limits)).where("dropped_by IS NOT NULL"),
-            "limits": limits_table(spark, limits),
-        }
-    )
-    judged = stored["dropped"].unionByName(stored["survivors"], allowMissingColumns=True)
-    return judged.select(KEY, GRADE, *MEASURES, "dropped_by")
+    store.write("limits", limits_table(spark, limits))
+    judged = labelled_buildings(spark, data_dir, all_cores=True).withColumn("dropped_by", first_failure(limits))
+    stored = store.write_apart(judged, F.expr("nvl2(dropped_by, 'dropped', 'survivors')"), ["dropped", "survivors"])
+    return stored["dropped"].union(stored["survivors"]).select(KEY, GRADE, *MEASURES, "dropped_by")
 
 
 def outlier_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
