@@ -11,6 +11,8 @@ from typing import get_args
 from quakesift.jobs import JOBS
 from quakesift.settings import session_builder
 
+_DESCRIPTION = "Run a job of the building damage study."
+
 
 def spark_setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
@@ -51,22 +53,24 @@ def _add_job(commands, name: str, job: Callable) -> None:
             _add_option(parser, parameter)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quakesift", description="Run a job of the building damage study.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS, description: str = _DESCRIPTION) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="quakesift", description=description)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, description: str = _DESCRIPTION
+) -> None:
+    arguments = vars(build_parser(jobs, description).parse_args(argv))
     name, result_dir, conf = arguments.pop("job"), arguments.pop("result"), dict(arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quakesift").setLevel(logging.INFO)
 
     spark = session_builder(f"quakesift {name}").config(map=conf).getOrCreate()
-    result = JOBS[name](spark, **arguments)
+    result = jobs[name](spark, **arguments)
     if result_dir:
         result.write.parquet(result_dir)
     else:
