@@ -5,6 +5,8 @@ A null text counts as empty, and an empty table passes through. Of repeated rows
 the second stage, which also drops rows without an id.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quakesift.llm.decontamination import drop_contaminated
@@ -13,7 +15,8 @@ from quakesift.llm.jaccard_join import drop_near_duplicates
 from quakesift.llm.jobs import fit_quality, packing_plan
 from quakesift.llm.kernels.shingles import Similarity
 from quakesift.llm.tables import read_corpus_table
-from quakesift.runtime import stash
+from quakesift.settings import session_builder
+from quakesift.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +53,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents and return the packing plan.
+
+    Each stage's result is written as Parquet under the stage's name, by default in the shared folder, and read again.
+    """
+    store, docs = Store.for_job(spark, output_dir, "corpus_pipeline"), read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = store.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), arguments.input, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
