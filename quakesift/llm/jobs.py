@@ -1,18 +1,22 @@
 """The corpus operators applied to the tables of a folder, with the settings used in production.
 
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, and quality and toxic as 0 or 1, for some of the
-documents) and ``benchmark`` (item_id, text).
+documents), ``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text).
 """
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quakesift.llm.chat_format import format_conversations
 from quakesift.llm.decontamination import benchmark_overlap
 from quakesift.llm.exact_dedup import exact_duplicates
 from quakesift.llm.jaccard_join import JaccardJoin
 from quakesift.llm.kernels.shingles import Similarity
 from quakesift.llm.language_id import LanguageModel
-from quakesift.llm.packing import cut_pieces, pack_pieces
+from quakesift.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from quakesift.llm.quality import QualityModel
 from quakesift.llm.substring_dedup import remove_repeats
 from quakesift.llm.tables import read_corpus_table, tokenizer_file
@@ -20,6 +24,8 @@ from quakesift.llm.token_counts import TokenCounter
 from quakesift.llm.token_ids import Vocabulary
 from quakesift.llm.toxicity import ToxicityModel
 
+_END_ID = 2
+_NO_TOOLS = MappingProxyType({})
 _COVERED = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"
 
 
@@ -69,10 +75,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, *, window_words:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def chat_transcripts(spark: SparkSession, data_dir: str, *, tools: Mapping = _NO_TOOLS) -> DataFrame:
+    """Each conversation as canonical JSON. ``tools`` gives the schema of each tool's arguments."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"), tools)
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None, capacity: int) -> DataFrame:
+    return cut_pieces(docs, Vocabulary.from_file(tokenizer_file("byte_bpe_50k.json", tokenizer_dir)), _END_ID, capacity)
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    vocabulary = Vocabulary.from_file(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    pieces = cut_pieces(docs, vocabulary, end_id, capacity)
+    pieces = _pieces(docs, tokenizer_dir, capacity)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
@@ -83,6 +97,14 @@ def packed_sequences(
     return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir, capacity)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, capacity: int = 1024
+) -> DataFrame:
+    """The token ids of the packed sequences themselves, and where each document starts in them."""
+    pieces = _pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir, capacity)
+    return assemble_sequences(pack_pieces(pieces, capacity))
+
+
 def document_languages(spark: SparkSession, data_dir: str, *, max_fit_rows: int = 400) -> DataFrame:
     """Each document's likeliest language, learned without the third of the documents that is marked ``held_out``.
 
@@ -115,3 +137,21 @@ def repeated_passages(spark: SparkSession, data_dir: str, *, window: int = 400)
     return remove_repeats(read_corpus_table(spark, data_dir, "documents"), window).selectExpr(
         "doc_id", "n_bytes", f"{_COVERED} AS n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        exact_duplicate_groups,
+        near_duplicate_components,
+        repeated_passages,
+        benchmark_contamination,
+        quality_grades,
+        toxicity_scores,
+        document_languages,
+        token_counts,
+        packed_sequences,
+        training_sequences,
+        chat_transcripts,
+    )
+}
