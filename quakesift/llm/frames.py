@@ -1,5 +1,6 @@
 """DataFrame steps that several operators share. None of them puts all rows of a key into one task."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,21 +36,29 @@ def every_lane(lanes: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), lanes - 1)
 
 
+def _lanes_per_key(groups: DataFrame, key: str) -> Column:
+    """How many lanes a key needs, as a power of two. Only a few keys per shuffle partition can need more than one."""
+    share = max(_SMALLEST_LANE, fair_share(groups, total_of(groups, "n_rows")))
+    hot_hashes = defaultdict(list)
+    for hashed, n_rows in groups.where(F.col("n_rows") > share).select(F.xxhash64(key), "n_rows").collect():
+        hot_hashes[2 ** (n_rows // share).bit_length()].append(f"{hashed}L")
+    cases = [f"WHEN xxhash64({key}) IN ({', '.join(hashes)}) THEN {lanes}" for lanes, hashes in hot_hashes.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
+
+
 def with_group_totals(
     rows: DataFrame, key: str, *totals: Column, salt: Sequence[str], least_rows: int = 1, how: str = "inner"
 ) -> DataFrame:
     """Add ``n_rows`` and other aggregates of a key's rows to each of them, as a window would.
 
     The aggregates are combined before the shuffle. A key with more than a fair share of the rows is then dealt over
-    lanes by its ``salt`` columns; there are at most a few such keys per shuffle partition, which bounds their broadcast.
-    Keys with fewer than ``least_rows`` rows find no match in the join. ``rows`` is read twice.
+    lanes by its ``salt`` columns. Keys with fewer than ``least_rows`` rows find no match in the join. ``rows`` is
+    read twice.
     """
     groups = rows.groupBy(key).agg(F.count("*").alias("n_rows"), *totals)
     groups = materialize(groups.where(F.col("n_rows") >= least_rows))
-    lanes = F.ceil(F.col("n_rows") / max(_SMALLEST_LANE, fair_share(rows, total_of(groups, "n_rows"))))
-    hot_keys = groups.select(key, lanes.alias("_lanes")).where("_lanes > 1")
-    dealt = rows.join(F.broadcast(hot_keys), key, "left")
-    dealt = dealt.withColumn("_lane", lane_of(salt, F.coalesce("_lanes", F.lit(1)))).drop("_lanes")
+    lanes = _lanes_per_key(groups, key)
+    dealt = rows.withColumn("_lane", lane_of(salt, lanes))
     return dealt.join(groups.withColumn("_lane", F.explode(every_lane(lanes))), [key, "_lane"], how).drop("_lane")
 
 
