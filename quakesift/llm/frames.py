@@ -36,9 +36,16 @@ def every_lane(lanes: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), lanes - 1)
 
 
-def _lanes_per_key(groups: DataFrame, key: str) -> Column:
-    """How many lanes a key needs, as a power of two. Only a few keys per shuffle partition can need more than one."""
-    share = max(_SMALLEST_LANE, fair_share(groups, total_of(groups, "n_rows")))
+def lane_rows(frame: DataFrame, total: int) -> int:
+    """The most rows, out of ``total``, that a key may have and still go to one task."""
+    return max(_SMALLEST_LANE, fair_share(frame, total))
+
+
+def lanes_per_key(groups: DataFrame, key: str, share: int) -> Column:
+    """How many lanes a key with ``n_rows`` in ``groups`` needs, as a power of two.
+
+    With a ``share`` from ``lane_rows``, only a few keys per shuffle partition can need more than one.
+    """
     hot_hashes = defaultdict(list)
     for hashed, n_rows in groups.where(F.col("n_rows") > share).select(F.xxhash64(key), "n_rows").collect():
         hot_hashes[2 ** (n_rows // share).bit_length()].append(f"{hashed}L")
@@ -57,7 +64,7 @@ def with_group_totals(
     """
     groups = rows.groupBy(key).agg(F.count("*").alias("n_rows"), *totals)
     groups = materialize(groups.where(F.col("n_rows") >= least_rows))
-    lanes = _lanes_per_key(groups, key)
+    lanes = lanes_per_key(groups, key, lane_rows(rows, total_of(groups, "n_rows")))
     dealt = rows.withColumn("_lane", lane_of(salt, lanes))
     return dealt.join(groups.withColumn("_lane", F.explode(every_lane(lanes))), [key, "_lane"], how).drop("_lane")
 

@@ -9,7 +9,7 @@ Spark narrows down which sets must meet, with filters that lose no link:
    the many shingles that two near copies share lead to a single one.
 4. Neighbourhoods are cut into tiles of bounded size, and DivideSkip finds the links in each.
 
-Shingles are compared by their 64-bit hashes.
+Shingles are compared by hashes of at least 58 bits, so a chance match within a pair is negligible.
 """
 
 from dataclasses import dataclass
@@ -17,21 +17,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quakesift.functions.draws import uniform
 from quakesift.llm.batches import per_document, text_function
 from quakesift.llm.components import connected_components
-from quakesift.llm.frames import every_lane, lane_of, with_group_totals, without
+from quakesift.llm.frames import every_lane, lane_of, lane_rows, lanes_per_key, total_of, with_group_totals, without
 from quakesift.llm.kernels.divide_skip import all_links, lowest_reachable
 from quakesift.llm.kernels.shingles import Similarity, sketches, whole_sets
 from quakesift.llm.tables import identified, texts_of
 from quakesift.operators.joins import lookup_join
-from quakesift.runtime import materialize, settle, stash
+from quakesift.runtime import materialize, measure, settle, stash
 
 TILE_SETS = 128
 
 _TILE_SHINGLES = 1_000_000
+# About this many holders of a shingle are seen before it is called hot.
+_WITNESSES = 64
 _CELL = ["home", "tile", "block"]
 
 
@@ -53,15 +56,29 @@ def _screen(sketched: DataFrame) -> DataFrame:
     return judged.where("coalesce(count, 0) <= spare").selectExpr("doc_id", "n_shingles AS size").distinct()
 
 
+def _with_frequencies(sets: DataFrame, n_postings: int) -> DataFrame:
+    """The doc_id and shingle of each posting, and the shingle's ``frequency``.
+
+    A shingle with too many holders for one task is not shuffled at all. It is shared in any case, and its frequency
+    only sets its place in the order, so an estimate serves.
+    """
+    postings, share = sets.select("doc_id", F.explode("shingles").alias("shingle")), lane_rows(sets, n_postings)
+    rate = min(1.0, _WITNESSES / share)
+    witnesses = postings.where(uniform(["doc_id"], 0, "hot shingles") < rate).groupBy("shingle")
+    lanes = lanes_per_key(witnesses.agg(F.ceil(F.count("*") / rate).alias("n_rows")), "shingle", share)
+    counted = postings.where(lanes == 1).withColumn("frequency", F.count("*").over(Window.partitionBy("shingle")))
+    return counted.union(postings.where(lanes > 1).withColumn("frequency", lanes.cast("long") * share))
+
+
 def _shared_shingles(texts: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
     """The doc_id and size of each screened set, and those of its ``shingles`` that another has too, rarest first."""
-    sizes = settle(screened).for_join()
-    whole = text_function(partial(whole_sets, similarity), "shingles array<long>")
-    sets = materialize(per_document(texts.join(sizes, "doc_id", "left_semi").dropDuplicates(["doc_id"]), whole))
-    postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    counted = with_group_totals(postings, "shingle", salt=["doc_id"], least_rows=2)
-    by_rarity = F.sort_array(F.collect_list(F.struct("n_rows", "shingle")))["shingle"]
-    shared = counted.groupBy("doc_id").agg(by_rarity.alias("shingles")).join(sizes, "doc_id")
+    sizes = materialize(screened)
+    chosen = texts.join(measure(sizes.select("doc_id")).for_join(), "doc_id", "semi")
+    sets = materialize(per_document(chosen, text_function(partial(whole_sets, similarity), "shingles array<long>")))
+    postings = _with_frequencies(sets, total_of(sizes, "size")).where("frequency > 1")
+    # The leading bits of a hash give way to the magnitude of its frequency, so that one number both names and ranks it.
+    ranked = F.expr("shiftleft(bigint(1.5 * log2(frequency)) - 32, 58) + shiftleft(shingle, 6) DIV 64")
+    shared = postings.groupBy("doc_id").agg(F.sort_array(F.collect_set(ranked)).alias("shingles")).join(sizes, "doc_id")
     return shared.where(100 * F.size("shingles").cast("long") >= similarity.percent * F.col("size"))
 
 
