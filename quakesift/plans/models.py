@@ -71,7 +71,8 @@ def baseline_damage_model(
     """Train the baseline forest on plain one-hot features, score it on a holdout and fill the submission.
 
     Returns the predictions for all labelled buildings and template ids. Writes ``predictions``, the holdout's
-    ``micro_f1``, ``confusion_matrix`` and ``confusion_report``, ``submission`` as CSV, and the ``model`` with its encoders.
+    ``micro_f1``, ``confusion_matrix`` and ``confusion_report``, ``submission`` as CSV, and the ``model`` with its
+    encoders.
     """
     store = Store.for_job(spark, output_dir, "baseline_damage_model")
     labelled = with_holdout(stashed_buildings(spark, data_dir))

@@ -27,7 +27,8 @@ def train_holdout_split(
     is_holdout = exact_holdout(labelled_buildings(spark, data_dir), [KEY], fraction, seed)
     labelled = labelled_buildings(spark, data_dir, all_cores=True)
     side = F.when(is_holdout, "holdout").otherwise("training")
-    stored = Store.for_job(spark, output_dir, "train_holdout_split").write_apart(labelled, side, ["training", "holdout"])
+    store = Store.for_job(spark, output_dir, "train_holdout_split")
+    stored = store.write_apart(labelled, side, ["training", "holdout"])
     return stack_tables(stored, "side").selectExpr(KEY, GRADE, "side = 'holdout' AS is_holdout")
 
 

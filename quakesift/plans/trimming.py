@@ -29,8 +29,8 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the two business rules and three successive fences, recording in ``dropped_by`` why a building went.
 
-    Writes ``survivors`` and ``dropped``, which have the same columns, and the ``limits`` that were used. Those are fitted
-    from the measures alone, and the features are then joined and written once.
+    Writes ``survivors`` and ``dropped``, which have the same columns, and the ``limits`` that were used. Those are
+    fitted from the measures alone, and the features are then joined and written once.
     """
     store = Store.for_job(spark, output_dir, "remove_outliers")
     limits = fit_limits(labelled_buildings(spark, data_dir))

@@ -22,8 +22,8 @@ ROWS_PER_TASK = Setting("spark.quakesift.rowsPerTask", 200_000)
 BROADCAST_BYTES = Setting("spark.quakesift.broadcastBytes", 32 * 2**20)
 # The most input that a stream takes into one micro-batch.
 BYTES_PER_BATCH = Setting("spark.quakesift.bytesPerBatch", 8 * 2**30)
-# The most classes of a label, and the most levels of all one-hot encoded columns. Each becomes a column, and their lists
-# are held in memory, so finding more is an error.
+# The most classes of a label, and the most levels of all one-hot encoded columns. Each becomes a column, and their
+# lists are held in memory, so finding more is an error.
 MAX_CLASSES = Setting("spark.quakesift.maxClasses", 10_000)
 MAX_LEVELS = Setting("spark.quakesift.maxLevels", 20_000)
 

@@ -29,8 +29,8 @@ def read_csv(
 
     Declared columns are found by name, in any order. A missing column, a file with another header, a line with other
     fields or a value that does not fit its type is an error. Without a schema the types are inferred, which takes one
-    more pass. Line breaks inside fields need ``multi_line``, which by default is on only if ``MULTILINE_SETTING`` is, or
-    for a folder in which ``write_csv`` wrote such a field.
+    more pass. Line breaks inside fields need ``multi_line``, which by default is on only if ``MULTILINE_SETTING`` is,
+    or for a folder in which ``write_csv`` wrote such a field.
     """
     if multi_line is None:
         is_declared = spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"

@@ -59,5 +59,6 @@ class Ledger:
         stored = self.store.write(self.name, rows.sortWithinPartitions(*self.order), version)
         if _span(version) > 1:
             covered = self.read(version, after=version - _span(version))
-            self.store.write(self._snapshots, clustered(self.fold(covered) if self.fold else covered, self.order), version)
+            folded = self.fold(covered) if self.fold else covered
+            self.store.write(self._snapshots, clustered(folded, self.order), version)
         return stored

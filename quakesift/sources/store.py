@@ -53,7 +53,7 @@ class Store:
         return exists(self.spark, join_path(path, _COMPLETE))
 
     def versions(self, name: str, only: int | None = None) -> Iterator[tuple[int, str]]:
-        """The number and folder of each complete version, newest first. Folders are looked at only as they are reached."""
+        """The number and folder of each complete version, newest first. A folder is probed only when it is reached."""
         folder = join_path(self.folder, name)
         shelves = filter(_SHELF_NAME.fullmatch, list_names(self.spark, folder)) if only is None else [_shelf(only)]
         for shelf in sorted(shelves, reverse=True):

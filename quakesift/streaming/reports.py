@@ -60,14 +60,16 @@ def _new_pairs(ledgers: Sequence[Ledger], arrived: DataFrame, batch_no: int) ->
 
     def side_and_hot_keys(ledger: Ledger) -> tuple[DataFrame, DataFrame]:
         new = ledger.append(arrived.dropna(subset=ledger.order[-1]).select(ledger.schema.names), batch_no)
-        earlier = near_keys(ledger.read(batch_no - 1), periods, "period").join(touched.for_join(), ["period", KEY], "semi")
+        in_periods = near_keys(ledger.read(batch_no - 1), periods, "period")
+        earlier = in_periods.join(touched.for_join(), ["period", KEY], "semi")
         rows = stack_tables({"new": new, "earlier": earlier}, "arrival")
         return rows, ledger.store.write(f"{ledger.name}_lanes", find_hot_keys(rows, [KEY]), batch_no)
 
     prepared = together(arrived.sparkSession, [partial(side_and_hot_keys, ledger) for ledger in ledgers])
     (forms, hot_in_forms), (reports, hot_in_reports) = prepared
     # A report names the arrivals of the forms that it has yet to meet.
-    reports = reports.withColumn("arrival", F.expr("explode(IF(arrival = 'new', array('new', 'earlier'), array('new')))"))
+    unmet = F.expr("IF(arrival = 'new', array('new', 'earlier'), array('new'))")
+    reports = reports.withColumn("arrival", F.explode(unmet))
     forms, reports = salted_pair(forms, reports, KEY, "survey_id", hot_in_forms, "form_lane")
     reports, forms = salted_pair(reports, forms, KEY, "report_id", hot_in_reports, "report_lane")
     return forms.join(reports, [KEY, "period", "arrival", "form_lane", "report_lane"])
@@ -84,8 +86,8 @@ def stream_attach_grades(
     """Join arriving forms with the reports on their building that follow within ``max_wait_hours``.
 
     Either side may arrive first: both are kept, in ``forms`` and ``reports``, and a batch reads only the weeks that it
-    touches. Each batch finds its crowded buildings anew, notes them in ``forms_lanes`` and ``reports_lanes``, and splits
-    them over several tasks. Appends the matches, with the form's features, to ``labelled_forms``.
+    touches. Each batch finds its crowded buildings anew, notes them in ``forms_lanes`` and ``reports_lanes``, and
+    splits them over several tasks. Appends the matches, with the form's features, to ``labelled_forms``.
     """
     store = Store.for_job(spark, output_dir, "stream_attach_grades")
     deadline = f"surveyed_at + INTERVAL {max_wait_hours} HOURS"

@@ -31,7 +31,8 @@ def test_a_csv_file_is_read_by_several_tasks_and_not_scanned_beforehand(spark, t
     table = read_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL("a int, text string"))
     context.setLocalProperty("spark.jobGroup.id", None)
     tracker = context.statusTracker()
-    stages = [stage for job in tracker.getJobIdsForGroup("opening a CSV file") for stage in tracker.getJobInfo(job).stageIds]
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("opening a CSV file"))
+    stages = [stage for job in jobs for stage in job.stageIds]
     assert sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 1
     assert table.count() == 5000 and table.select(F.spark_partition_id()).distinct().count() >= 10
 
