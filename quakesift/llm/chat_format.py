@@ -1,8 +1,8 @@
 """Conversations with tool use as canonical JSON, with every result linked to its call.
 
-A table of messages has ``conv_id``, ``turn``, ``role`` and ``text``, and may have two more columns. ``tool_calls`` is a JSON
-list of objects with ``id``, ``name``, ``arguments`` and, optionally, the ids that the call ``depends_on``. ``tool_call_id``
-makes a message the result of that call.
+A table of messages has ``conv_id``, ``turn``, ``role`` and ``text``, and may have two more columns. ``tool_calls`` is a
+JSON list of objects with ``id``, ``name``, ``arguments`` and, optionally, the ids that the call ``depends_on``.
+``tool_call_id`` makes a message the result of that call.
 
 No message is dropped. Its faults are reported as ``issues``:
 
@@ -41,8 +41,8 @@ _MESSAGES_AT_ONCE = 1_000
 
 def _conformed(messages: DataFrame) -> DataFrame:
     """The known columns, and a ``digest`` of them that identifies the message and orders those of one turn."""
-    content = [(F.col(name) if name in messages.columns else F.lit(None)).cast("string").alias(name) for name in _CONTENT]
-    known = messages.select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"), *content)
+    content = [f"string({name if name in messages.columns else 'NULL'}) AS {name}" for name in _CONTENT]
+    known = messages.selectExpr("conv_id", f"coalesce(bigint(turn), {_LAST_TURN}L) AS turn", *content)
     return known.withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("*")))))
 
 
@@ -65,11 +65,12 @@ def _mentions(messages: DataFrame, kind: str, ids: Column) -> DataFrame:
     """One row per call id: its ``link``, which is unique across conversations, and the ``place`` that mentions it."""
     listed = messages.select("conv_id", "turn", "digest", F.posexplode(ids).alias("position", "call_id"))
     place = F.struct("turn", "digest", (F.col("position") + 1).alias("rank"))
-    return listed.select(F.to_json(F.struct("conv_id", "call_id")).alias("link"), F.lit(kind).alias("kind"), place.alias("place"))
+    link = F.to_json(F.struct("conv_id", "call_id"))
+    return listed.select(link.alias("link"), F.lit(kind).alias("kind"), place.alias("place"))
 
 
 def _verdicts(calls: DataFrame, results: DataFrame, needs: DataFrame) -> DataFrame:
-    """For each message that mentions a call: its digest, its ``link_issues`` and, for a linked result, its call's place."""
+    """For each message that mentions a call: digest, ``link_issues`` and, for a linked result, its call's place."""
     first_calls = calls.groupBy("link").agg(F.min("place").alias("call"))
     first_results = results.groupBy("link").agg(F.min("place").alias("result"))
     links = settle(first_calls.join(first_results.hint("shuffle_hash"), "link", "left"))
@@ -81,7 +82,8 @@ def _verdicts(calls: DataFrame, results: DataFrame, needs: DataFrame) -> DataFra
         WHEN kind = 'need' AND (call IS NULL OR call.turn >= place.turn) THEN 'unknown_dependency' END""")
     moved_to = F.expr("max(IF(kind = 'result' AND place = result, call, NULL)) AS moved_to")
     judged = lookup_join(calls.union(results).union(needs), links, ["link"])
-    return judged.groupBy(F.col("place.digest").alias("digest")).agg(F.collect_set(issue).alias("link_issues"), moved_to)
+    by_message = judged.groupBy(F.col("place.digest").alias("digest"))
+    return by_message.agg(F.collect_set(issue).alias("link_issues"), moved_to)
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -115,10 +117,10 @@ def format_conversations(
 ) -> DataFrame:
     """One row per conversation: conv_id, first_turn, slice, n_messages, n_calls, issues and the JSON ``transcript``.
 
-    Messages are linked and ordered by ``link_tool_calls``, and a repeated row appears once. So that no row grows without
-    bound, a conversation of more than ``turns_per_part`` messages comes in parts of that many turns, and a part with
-    many messages per turn comes turn by turn in slices. Read in order of ``first_turn`` and ``slice``, they are the whole
-    conversation. Both are 0 for a conversation in one piece.
+    Messages are linked and ordered by ``link_tool_calls``, and a repeated row appears once. So that no row grows
+    without bound, a conversation of more than ``turns_per_part`` messages comes in parts of that many turns, and a part
+    with many messages per turn comes turn by turn in slices. Read in order of ``first_turn`` and ``slice``, they are
+    the whole conversation. Both are 0 for a conversation in one piece.
     """
 
     def with_part(frame: DataFrame, turn: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a folder, with the settings used in production.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, and quality and toxic as 0 or 1, for some of the
-documents), ``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text).
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, and quality and toxic as 0 or 1, for some of
+the documents), ``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from collections.abc import Mapping
@@ -39,14 +39,18 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
-def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, limit: int = 4096) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, limit: int = 4096
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more tokens than a context of ``limit`` holds."""
     counter = TokenCounter.from_file(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     counts = counter.count(read_corpus_table(spark, data_dir, "documents"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3, max_fit_rows: int = 10_000) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.3, max_fit_rows: int = 10_000
+) -> DataFrame:
     """Each document's toxicity, learned without the quarter of the documents that is marked ``held_out``.
 
     Labels of 0 serve only to estimate the share of toxic documents.
@@ -59,7 +63,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def near_duplicate_components(spark: SparkSession, data_dir: str, *, shingle_words: int = 4, percent: int = 85) -> DataFrame:
+def near_duplicate_components(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 4, percent: int = 85
+) -> DataFrame:
     """Each document's number of shingles and the smallest id that a chain of near copies leads to."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return JaccardJoin.of(docs, Similarity(shingle_words, percent)).components()
@@ -135,7 +141,8 @@ def quality_grades(spark: SparkSession, data_dir: str, *, max_fit_rows: int = 10
 def repeated_passages(spark: SparkSession, data_dir: str, *, window: int = 400) -> DataFrame:
     """How much of each document lies in repeated strings of ``window`` bytes, and a digest of the rest."""
     return remove_repeats(read_corpus_table(spark, data_dir, "documents"), window).selectExpr(
-        "doc_id", "n_bytes", f"{_COVERED} AS n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+        *["doc_id", "n_bytes", f"{_COVERED} AS n_removed", "bigint(size(spans)) AS n_spans"],
+        "sha2(kept, 256) AS kept_sha256",
     )
 
 

@@ -42,7 +42,8 @@ passages AS (
     SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
            unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM docs)),
-hits AS (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN windows USING (passage))
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN windows USING (passage))
 SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
        count(place) > 0 AS contaminated

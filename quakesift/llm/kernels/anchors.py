@@ -29,8 +29,8 @@ def _string_hashes(data: bytes, length: int, seed: int) -> np.ndarray:
 def anchor_runs(data: bytes, window: int, anchor_bytes: int, longest: int, seed: int) -> tuple[np.ndarray, ...]:
     """Runs of at most ``longest`` consecutive windows with one anchor: their starts, ends, anchors and ``echoes``.
 
-    Equal windows have equal anchors. Two of them can lie in one run only if the run echoes: its anchor leaves the window
-    and an equal string takes over. ``data`` must hold at least one window.
+    Equal windows have equal anchors. Two of them can lie in one run only if the run echoes: its anchor leaves the
+    window and an equal string takes over. ``data`` must hold at least one window.
     """
     hashes = lowest = _string_hashes(data, anchor_bytes, seed).view(np.int64)
     for step in _doubling_steps(1, window - anchor_bytes + 1):

@@ -71,7 +71,7 @@ class InvertedLists:
 
 
 def all_links(sets: Sequence[np.ndarray], sizes: list[int], rule: Similarity) -> Iterator[tuple[int, int, int]]:
-    """Each linked pair of set numbers, lower first, and its overlap. ``sizes`` also count shingles that were left out."""
+    """Each linked pair of set numbers, lower first, and its overlap. ``sizes`` also count omitted shingles."""
     index, smallest = InvertedLists(sets, range(len(sets))), min(sizes)
     for query, size in enumerate(sizes):
         for found, overlap in index.search(sets[query], rule.least_overlap(size, smallest)):

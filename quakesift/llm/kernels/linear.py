@@ -45,7 +45,9 @@ class SparseRows:
         return np.bincount(self.columns, slopes[self.rows] * self.values, n_columns)
 
 
-def descend(start: np.ndarray, gradient: Callable[[np.ndarray, int], np.ndarray], steps: int, rate: float) -> np.ndarray:
+def descend(
+    start: np.ndarray, gradient: Callable[[np.ndarray, int], np.ndarray], steps: int, rate: float
+) -> np.ndarray:
     """Minimise with Adam and a rate that falls to zero. ``gradient`` gets the parameters and the step's number."""
     parameters, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):

@@ -22,7 +22,7 @@ def _is_rising(text: np.ndarray) -> np.ndarray:
 
 
 def _sort_by_doubling(keys: np.ndarray) -> np.ndarray:
-    """The order of the suffixes of a string of keys whose last is unique. Each pass re-sorts only what is still tied."""
+    """The order of the suffixes of a string of keys whose last is unique. A pass sorts only what is still tied."""
     order, ranks = np.argsort(keys), np.zeros(len(keys), np.int64)
     places, suffixes, keys, step = np.arange(len(keys)), order, keys[order], 1
     while len(places):

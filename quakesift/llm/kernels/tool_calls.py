@@ -118,7 +118,9 @@ def _checked_calls(tool_calls: str, tools: Mapping[str, Mapping]) -> tuple[list[
         "duplicate_call": len(calls) < len(well_formed),
         "cyclic_dependency": len(order) < len(calls),
         "unknown_tool": any(call["name"] not in tools for call in calls.values()),
-        "invalid_arguments": not all(conforms(call["arguments"], tools.get(call["name"], True)) for call in calls.values()),
+        "invalid_arguments": not all(
+            conforms(call["arguments"], tools.get(call["name"], True)) for call in calls.values()
+        ),
     }
     order += sorted(calls.keys() - set(order))
     return [calls[name] for name in order], {fault for fault, is_present in faults.items() if is_present}

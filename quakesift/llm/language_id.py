@@ -1,7 +1,7 @@
 """Language identification by compression.
 
-Each language has a Zstandard dictionary that is simply text in that language. A document is compressed with each of them,
-and the smallest result names its language. If the runner-up is nearly as small, the answer is rejected.
+Each language has a Zstandard dictionary that is simply text in that language. A document is compressed with each of
+them, and the smallest result names its language. If the runner-up is nearly as small, the answer is rejected.
 """
 
 from dataclasses import dataclass
@@ -80,9 +80,9 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Build dictionaries from a table of ``doc_id``, ``text`` and ``lang``.
 
-        A dictionary holds the words of ``excerpt_chars`` characters from the middle of at most ``max_fit_rows`` documents of its
-        language, chosen by a seeded hash. Rows without a language or a letter, and repeated excerpts, are ignored. More
-        than ``max_languages`` languages are an error, so the model has a fixed largest size.
+        A dictionary holds the words of ``excerpt_chars`` characters from the middle of at most ``max_fit_rows``
+        documents of its language, chosen by a seeded hash. Rows without a language or a letter, and repeated excerpts,
+        are ignored. More than ``max_languages`` languages are an error, so the model has a fixed largest size.
         """
         labelled = examples.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
         counts = dict(bounded_rows(labelled.groupBy("lang").count(), max_languages, "languages"))
@@ -102,9 +102,9 @@ class LanguageModel:
     def identify(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """One row per row of ``docs``, repeated or without an id too: doc_id, best_lang, margin, score, accepted_lang.
 
-        ``margin`` is the share by which the best size beats the next, and ``score`` a confidence from 0 to 1. Ties go to
-        the commoner language. ``accepted_lang`` is ``best_lang``, or ``und`` below ``min_margin``. A
-        text that is null or has no letter is ``und`` with score 0, as is any text if no language was learned.
+        ``margin`` is the share by which the best size beats the next, and ``score`` a confidence from 0 to 1. Ties go
+        to the commoner language. ``accepted_lang`` is ``best_lang``, or ``und`` below ``min_margin``. A text that is
+        null or has no letter is ``und`` with score 0, as is any text if no language was learned.
         """
         fields = "best_lang string, margin double, score double"
         found = per_document(docs, text_function(partial(_identify, self.dictionaries), fields))

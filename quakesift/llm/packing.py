@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences of a fixed length, without cutting any that fit.
 
-Pieces that fill a sequence need no packing. The others are dealt into groups of bounded size, and only their lengths are
-shuffled. Each group is packed best-fit and improved by exchanges. The bins that stay underfull are then dealt anew, so
-that they can trade with those of other groups.
+Pieces that fill a sequence need no packing. The others are dealt into groups of bounded size, and only their lengths
+are shuffled. Each group is packed best-fit and improved by exchanges. The bins that stay underfull are then dealt anew,
+so that they can trade with those of other groups.
 
 After Ding et al., "Fewer truncations improve language modeling", ICML 2024.
 """
@@ -28,7 +28,9 @@ GROUP_PIECES = 16_384
 _PLACEMENT = "piece_no long, doc_id long, length long, sequence_id long, offset long, fill long, first_doc_id long"
 
 
-def _cut(vocabulary: Vocabulary, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    vocabulary: Vocabulary, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder, end = Encoder(vocabulary), np.array([end_id], "<u4").tobytes()
     fields = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
     for batch in batches:
@@ -46,8 +48,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
     """One row per piece: doc_id, piece (from 0), start, length and ``ids``, as little-endian unsigned 32-bit numbers.
 
     A document is its ids and then ``end_id``, so a null or empty text is one token. Only a document longer than
-    ``capacity`` is cut, into full pieces after a first that may be shorter. Every row is taken, also one that is repeated
-    or has no id.
+    ``capacity`` is cut, into full pieces after a first that may be shorter. Every row is taken, also one that is
+    repeated or has no id.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
@@ -84,7 +86,8 @@ def _pack_group(capacity: int, group: pa.Table) -> pa.Table:
 
 def _pack_in_groups(pieces: DataFrame, dealt_by: str, capacity: int, group_pieces: int) -> DataFrame:
     n_groups = max(1, -(-pieces.count() // group_pieces))
-    dealt = pieces.withColumn("key", F.expr(dealt_by)).withColumn("group", lane_of(["key"], F.lit(n_groups)).cast("int"))
+    number = lane_of(["key"], F.lit(n_groups)).cast("int")
+    dealt = pieces.withColumn("key", F.expr(dealt_by)).withColumn("group", number)
     # Groups are small in bytes but long in work, so the number of tasks is fixed here.
     groups = dealt.repartitionById(n_groups, "group").groupBy("group")
     return groups.applyInArrow(lambda group: _pack_group(capacity, group), _PLACEMENT)
@@ -94,12 +97,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
     """Every row of ``pieces`` with a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     ``pieces`` needs ``doc_id`` and a ``length`` from 1 to ``capacity``; any other length is an error. One task packs
-    about ``group_pieces`` pieces. Ties are settled by ``doc_id``, so the same documents share a sequence on any cluster.
+    about ``group_pieces`` pieces. Ties are settled by ``doc_id``, so the same documents share a sequence on any
+    cluster.
     """
     length = F.col("length").cast("long")
-    checked = F.when(length.between(1, capacity), length).otherwise(F.raise_error(f"A piece must hold 1 to {capacity} tokens"))
+    complaint = F.raise_error(f"A piece must hold 1 to {capacity} tokens")
+    checked = F.when(length.between(1, capacity), length).otherwise(complaint).alias("length")
     whole_row = F.struct("*").alias("row")
-    numbered = pieces.drop("sequence_id", "offset").select(whole_row, F.col("doc_id").cast("long"), checked.alias("length"))
+    numbered = pieces.drop("sequence_id", "offset").select(whole_row, F.col("doc_id").cast("long"), checked)
     numbered = materialize(numbered.withColumn("piece_no", F.monotonically_increasing_id()))
     short = numbered.where(F.col("length") < capacity)
 
@@ -112,7 +117,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed ``cut_pieces``: sequence_id, the doc_ids and offsets of its pieces, and its ids."""
+    """One row per sequence of packed ``cut_pieces``: sequence_id, its pieces' doc_ids and offsets, and its ids."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = "aggregate(pieces.ids, X'', (joined, more) -> concat(joined, more)) AS ids"
     gathered = placed.groupBy("sequence_id").agg(in_order)

@@ -1,8 +1,8 @@
 """Text quality by ordinal regression on graded ratings.
 
-One vector of weights over hashed text features gives each text a merit, and ordered thresholds cut the merit into grades:
-``P(grade > k) = sigmoid(merit - threshold[k])``. That yields an expected grade for ranking and a tail probability for
-selection.
+One vector of weights over hashed text features gives each text a merit, and ordered thresholds cut the merit into
+grades: ``P(grade > k) = sigmoid(merit - threshold[k])``. That yields an expected grade for ranking and a tail
+probability for selection.
 
 After McCullagh, "Regression models for ordinal data", JRSS B 42(2), 1980.
 """

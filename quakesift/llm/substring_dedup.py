@@ -49,10 +49,13 @@ def _passages(texts: DataFrame, window: int) -> DataFrame:
     return placed.selectExpr(*_PASSAGE, f"substring(bytes, origin + 1, {_PASSAGE_WINDOWS + window - 1}) AS bytes")
 
 
-def _find_runs(window: int, anchor_bytes: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_runs(
+    window: int, anchor_bytes: int, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch[rows] for rows in byte_slices(batch["bytes"], SLICE_BYTES)):
-            runs = [anchor_runs(data, window, anchor_bytes, _BLOCK_WINDOWS, seed) for data in python_values(part["bytes"])]
+            passages = python_values(part["bytes"])
+            runs = [anchor_runs(data, window, anchor_bytes, _BLOCK_WINDOWS, seed) for data in passages]
             owners = part.select(_PASSAGE).take(np.repeat(np.arange(len(runs)), [len(run[0]) for run in runs]))
             columns = [*owners.columns, *map(np.concatenate, zip(*runs, strict=True))]
             yield pa.record_batch(columns, [*_PASSAGE, "start", "end", "anchor", "echoes"])
@@ -80,7 +83,7 @@ def _stretches(passages: DataFrame, window: int, depth: int, bucket_runs: int) -
 
 
 def _classify_windows(stretches: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each place of the stretches, end to end: whether a repeated window starts there, and whether a new kind does."""
+    """For each place of the stretches, end to end: whether a repeated window starts there, and whether a new one."""
     text, lengths = np.frombuffer(b"".join(stretches), np.uint8), np.array(list(map(len, stretches)))
     order = suffix_array(text)
     kinds = np.cumsum(common_prefixes(text, order) < window)
@@ -135,8 +138,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, bucket_runs: int
     """The doc_id, start and end of each longest run of UTF-8 bytes that repeated windows cover.
 
     A window of ``window`` bytes is repeated if it also starts anywhere else, even overlapping in the same text; none
-    reaches across texts. All occurrences count, the first too. A repeated row is a copy like any other, and rows without
-    an id take no part. An anchor with more than ``bucket_runs`` runs of windows is crowded.
+    reaches across texts. All occurrences count, the first too. A repeated row is a copy like any other, and rows
+    without an id take no part. An anchor with more than ``bucket_runs`` runs of windows is crowded.
     """
     if window < 1 or bucket_runs < 8:
         raise ValueError("A window needs at least one byte, and a bucket room for at least eight runs")
@@ -164,4 +167,5 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_runs: int
     marked = texts.select("doc_id", F.col("text").cast("binary"), F.coalesce("spans", F.array()).alias("spans"))
     gaps = """zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(text))),
                        (start, end) -> string(substring(text, start + 1, end - start)))"""
-    return marked.selectExpr("doc_id", "bigint(length(text)) AS n_bytes", "spans", f"binary(array_join({gaps}, '')) AS kept")
+    kept = f"binary(array_join({gaps}, '')) AS kept"
+    return marked.selectExpr("doc_id", "bigint(length(text)) AS n_bytes", "spans", kept)

@@ -1,8 +1,8 @@
 """Token counts for a SentencePiece model, with a shortcut for whole tokens.
 
-A pre-token is a run of spaces with the word that follows. If no piece reaches across the start of a pre-token, a text has
-as many tokens as its pre-tokens have on their own. Those that are proven to encode as one token count as 1; only the
-others are merged, and each distinct one only once per slice of texts.
+A pre-token is a run of spaces with the word that follows. If no piece reaches across the start of a pre-token, a text
+has as many tokens as its pre-tokens have on their own. Those that are proven to encode as one token count as 1; only
+the others are merged, and each distinct one only once per slice of texts.
 """
 
 from dataclasses import dataclass

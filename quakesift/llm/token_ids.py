@@ -1,7 +1,7 @@
 """Token ids for a tokenizer file of the ``tokenizers`` library.
 
-A plain byte-level BPE is run by ``tiktoken``, which gives the same ids about ten times as fast. The ``tokenizers`` library
-itself encodes the texts on which the two could differ, and all texts for any other kind of tokenizer.
+A plain byte-level BPE is run by ``tiktoken``, which gives the same ids about ten times as fast. The ``tokenizers``
+library itself encodes the texts on which the two could differ, and all texts for any other kind of tokenizer.
 """
 
 import json
@@ -18,7 +18,7 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The two libraries may know different Unicode versions, but no version has changed the Latin blocks.
-_BEYOND_LATIN = re.compile("[^\x00-ɏ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024F]")
 # tiktoken gives up on a pre-token of about a million characters.
 _LONGEST_FAST_TEXT = 500_000
 

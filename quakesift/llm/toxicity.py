@@ -1,8 +1,8 @@
 """Toxicity scores learned from confirmed toxic texts and unlabelled ones; no text is ever known to be harmless.
 
-The unlabelled texts stand in for the harmless class. The risk that their toxic share adds is estimated from the confirmed
-texts and the class prior, and taken off again. When that estimate turns negative the model is overfitting, and the step
-climbs back instead.
+The unlabelled texts stand in for the harmless class. The risk that their toxic share adds is estimated from the
+confirmed texts and the class prior, and taken off again. When that estimate turns negative the model is overfitting,
+and the step climbs back instead.
 
 After Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", NeurIPS 2017.
 """
@@ -126,10 +126,10 @@ class ToxicityModel:
         max_cues: int = 1_000,
         seed: int = 0,
     ) -> "ToxicityModel":
-        """Learn from ``docs``, of which a share ``prior`` is toxic and those with a ``doc_id`` in ``confirmed`` surely are.
+        """Learn from ``docs``. A share ``prior`` of them is toxic, among them each ``doc_id`` of ``confirmed``.
 
-        The fit reads at most ``max_fit_rows`` confirmed ids and as many unlabelled ones, chosen by a seeded hash. Without
-        any confirmed text, or with a prior of 0, the model scores every text 0.
+        The fit reads at most ``max_fit_rows`` confirmed ids and as many unlabelled ones, chosen by a seeded hash.
+        Without any confirmed text, or with a prior of 0, the model scores every text 0.
         """
         if not 0 <= prior <= 1:
             raise ValueError(f"The class prior must lie between 0 and 1, not {prior}")
@@ -146,7 +146,8 @@ class ToxicityModel:
         features = text_function(partial(_feature_lists, cues), SPARSE_FIELDS).alias("features")
         table = examples.select("doc_id", "is_toxic", features).select("doc_id", "is_toxic", "features.*").toArrow()
         table = table.sort_by("doc_id")
-        toxic, unlabelled = (SparseRows.from_table(table.filter(pc.field("is_toxic") == side)) for side in (True, False))
+        toxic = SparseRows.from_table(table.filter(pc.field("is_toxic")))
+        unlabelled = SparseRows.from_table(table.filter(~pc.field("is_toxic")))
         parameters = minimise_unlabelled_risk(toxic, unlabelled, 2 * len(cues), prior)
         return cls(cues, parameters[:-1], float(parameters[-1]))
 

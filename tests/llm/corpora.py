@@ -57,6 +57,6 @@ def corpus(spark: SparkSession, rows: Rows) -> DataFrame:
     columns = {
         "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
         "text": pa.array([text for _, text in rows], pa.string()),
-        **{name: pa.array([name if at % 2 else None for at in range(len(rows))], pa.string()) for name in CLASHING_NAMES},
+        **{name: pa.array([(None, name)[at % 2] for at in range(len(rows))], pa.string()) for name in CLASHING_NAMES},
     }
     return spark.createDataFrame(pa.table(columns)).repartition(3)

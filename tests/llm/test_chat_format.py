@@ -74,7 +74,8 @@ def test_every_fault_is_reported_and_no_message_is_lost(spark):
 
 def test_a_huge_conversation_comes_in_bounded_parts_that_add_up_to_it(spark):
     turns = [*range(-3, 40), *[17] * 300, *[None] * 50]
-    messages = small_table(spark, [(1, turn, "user", f"m{at}") for at, turn in enumerate(turns)], COLUMNS.split(", tool")[0])
+    rows = [(1, turn, "user", f"m{at}") for at, turn in enumerate(turns)]
+    messages = small_table(spark, rows, "conv_id long, turn long, role string, text string")
     parts = format_conversations(messages, {}, turns_per_part=8).orderBy("first_turn", "slice").collect()
     joined = [message["content"] for part in parts for message in json.loads(part.transcript)["messages"]]
     assert max(part.n_messages for part in parts) <= 64 and len(set(joined)) == len(turns)

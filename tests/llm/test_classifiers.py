@@ -47,7 +47,8 @@ def test_without_confirmed_texts_nothing_is_toxic(spark, rows):
 def test_the_fit_sample_is_bounded_and_the_same_on_any_partitioning(spark):
     ids = spark.range(5000).toDF("doc_id")
     sample = rows_of(bounded_sample(ids, 100, seed=1))
-    assert len(sample) == 100 and max(sample) > (4000,) and sample == rows_of(bounded_sample(ids.repartition(3), 100, 1))
+    assert len(sample) == 100 and max(sample) > (4000,)
+    assert sample == rows_of(bounded_sample(ids.repartition(3), 100, seed=1))
 
 
 def spoiled(seed: int, share: float) -> str:

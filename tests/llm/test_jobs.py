@@ -28,7 +28,8 @@ def column_of(folder: str, table: str, column: str) -> dict:
 
 def folder_with(spark, folder: Path, rows: Rows) -> str:
     """Documents with clashing extra columns, and labels and benchmark items that are drawn from them."""
-    corpus(spark, rows).selectExpr("*", "IF(doc_id > 0, 'en', NULL) AS lang").write.parquet(f"{folder}/documents.parquet")
+    docs = corpus(spark, rows).selectExpr("*", "IF(doc_id > 0, 'en', NULL) AS lang")
+    docs.write.parquet(f"{folder}/documents.parquet")
     ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
     flags = pa.array([(1, 1, 0, None)[at % 4] for at in range(len(rows))], pa.int32())
     pq.write_table(pa.table({"doc_id": ids, "quality": flags, "toxic": flags}), folder / "labels.parquet")
@@ -50,7 +51,8 @@ def test_each_stage_of_the_pipeline_does_its_job_on_what_the_last_one_kept(spark
     links = brute_force.jaccard_links(list(distinct.items()), 5, 80)
     assert set(dissimilar) == set(brute_force.smallest_reachable(list(distinct), list(links)).values())
     items = list(column_of(medium_dir, "benchmark", "text").items())
-    assert set(clean) == {row[0] for row in brute_force.benchmark_overlap(list(dissimilar.items()), items, 10) if not row[2]}
+    overlaps = brute_force.benchmark_overlap(list(dissimilar.items()), items, 10)
+    assert set(clean) == {doc_id for doc_id, _, spans, _ in overlaps if not spans}
     assert len(good) > len(distinct) > len(dissimilar) > len(clean)
     assert {row.doc_id for row in kept[-1].collect()} == set(clean)
 
@@ -89,7 +91,8 @@ def test_token_counts_match_the_library(spark, medium_dir):
 
 
 def test_packing_holds_every_token_in_nearly_the_fewest_sequences(spark, small_dir):
-    library, pieces = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))), jobs.packed_sequences(spark, small_dir)
+    library = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    pieces = jobs.packed_sequences(spark, small_dir)
     texts, rows = column_of(small_dir, "documents", "text"), pieces.collect()
     ids = {doc_id: np.array([*library.encode(text).ids, 2], "<u4") for doc_id, text in texts.items()}
     assert pieces.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]

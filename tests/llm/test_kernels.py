@@ -23,7 +23,8 @@ from tests.llm.corpora import ODD_TEXTS, edited, prose
 
 generated = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
-runs_of_bytes = st.lists(st.tuples(st.sampled_from([b"\x00", b"a", b"b", b"ab", b"\xff"]), st.integers(1, 20)), min_size=1)
+few_bytes = st.sampled_from([b"\x00", b"a", b"b", b"ab", b"\xff"])
+runs_of_bytes = st.lists(st.tuples(few_bytes, st.integers(1, 20)), min_size=1)
 repetitive_bytes = runs_of_bytes.map(lambda runs: b"".join(part * times for part, times in runs))
 small_sets = st.lists(st.sets(st.integers(-6, 6), min_size=1), min_size=1, max_size=12)
 
@@ -106,7 +107,8 @@ def test_exchanges_end_where_none_raises_the_squared_fills(lengths):
     contents = sorted(([lengths[piece] for piece in pieces] for pieces in bins), key=sum, reverse=True)
     assert len(bins) <= len(first) and sum(contents[0]) <= 30
     for fuller, emptier in combinations(contents, 2):
-        returned, taken = ([sum(some) for n in range(3) for some in combinations(each, n)] for each in (fuller, emptier))
+        returned = [sum(some) for n in range(3) for some in combinations(fuller, n)]
+        taken = [sum(some) for n in range(3) for some in combinations(emptier, n)]
         assert not any(0 < more - less <= 30 - sum(fuller) for more in taken for less in returned)
 
 

@@ -23,7 +23,8 @@ pytestmark = pytest.mark.side_by_side
 def jumbles(n_texts: int) -> list[str]:
     """Made-up noise: white space, contractions, punctuation and characters from all over Unicode."""
     draw = random.Random(0)
-    parts = [" ", " ", "  ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "'s", "'ll", "the", "ing", "é", "▁", ".", "--", "7"]
+    blanks = [" ", " ", "  ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0"]
+    parts = [*blanks, "'s", "'ll", "the", "ing", "é", "▁", ".", "--", "7"]
 
     def any_character() -> str:
         return chr(draw.choice([draw.randrange(0x250), draw.randrange(0xD800), draw.randrange(0xE000, 0x32000)]))
@@ -61,10 +62,12 @@ def test_token_ids_equal_those_of_the_library(name, is_fast):
 def test_documents_can_be_read_back_from_their_sequences(spark):
     path, capacity = tokenizer_file("byte_bpe_50k.json"), 32
     around_the_capacity = [" a" * length for length in (30, 31, 32, 63, 64)]
-    rows = numbered([*ODD_TEXTS, *around_the_capacity, *(prose(seed, seed % 30) for seed in range(300)), prose(0, 9000)])
+    ordinary = [prose(seed, seed % 30) for seed in range(300)]
+    rows = numbered([*ODD_TEXTS, *around_the_capacity, *ordinary, prose(0, 9000)])
     pieces = cut_pieces(corpus(spark, [*rows, (None, "no id")]), Vocabulary.from_file(path), 2, capacity)
     placed = pack_pieces(pieces, capacity, group_pieces=50)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     assert max(map(len, sequences.values())) == capacity
 
     restored = defaultdict(list)
