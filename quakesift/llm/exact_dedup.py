@@ -1,9 +1,9 @@
 """Exact duplicates, found with an extendible-hash index. Only DataFrame functions are used.
 
-The leading bits of a text's 64-bit key pick a slot of the directory, and the slot names a bucket: a range of keys. While
-a bucket holds more bytes than it may, the directory doubles and that bucket splits. No split can divide the copies of one
-text, so a heavy key gets overflow pages of its own instead. One task owns each bucket or page. It chains the entries of a
-key and compares their bytes, so texts that merely share a key stay apart.
+The leading bits of a text's 64-bit key pick a slot of the directory, and the slot names a bucket: a range of keys.
+While a bucket holds more bytes than it may, the directory doubles and that bucket splits. No split can divide the
+copies of one text, so a heavy key gets overflow pages of its own instead. Each task owns a range of buckets. It chains
+the entries of a key and compares their bytes, so texts that merely share a key stay apart.
 
 After Fagin et al., "Extendible hashing", ACM TODS 4(3), 1979.
 """
@@ -23,6 +23,7 @@ BUCKET_BYTES = 64 * 2**20
 # This bounds the directory and the list of heavy keys, which are broadcast, to 2 ** 21 narrow rows each. The buckets
 # of a corpus that would need more grow instead.
 _MOST_DEPTH = 21
+_BUCKETS_PER_OWNER = 4
 _ENTRY_BYTES = 64
 
 
@@ -46,6 +47,7 @@ class HashDirectory:
     """Where each key belongs: ``slots`` has (slot, local_depth, bucket) and ``heavy_keys`` has (key, pages)."""
 
     depth: int
+    n_owners: int
     slots: DataFrame
     heavy_keys: DataFrame
 
@@ -66,15 +68,20 @@ class HashDirectory:
             slots, depth = _doubled(slots, overfull), depth + 1
         first_slot = F.expr(f"shiftleft(shiftright(slot, {depth} - local_depth), {depth} - local_depth)")
         heavy_keys = loads.where(is_heavy).select("key", F.ceil(F.col("load") / capacity).alias("pages"))
-        return cls(depth, stash(slots.withColumn("bucket", first_slot)), stash(heavy_keys))
+        n_owners = max(1, total // (_BUCKETS_PER_OWNER * capacity))
+        return cls(depth, n_owners, stash(slots.withColumn("bucket", first_slot)), stash(heavy_keys))
 
-    def route(self, entries: DataFrame) -> DataFrame:
-        """Add each entry's ``owner``, a bucket or overflow page, and whether its key ``is_split`` over pages."""
+    def deal(self, entries: DataFrame) -> DataFrame:
+        """Move each entry to the task that is its ``owner``, and tell whether its key ``is_split`` over several.
+
+        An owner has a range of neighbouring buckets. A heavy key's pages go to the owners from that of its bucket on.
+        """
         found = entries.select("*", _slot(self.depth)).join(F.broadcast(self.slots), "slot")
-        found = found.join(F.broadcast(self.heavy_keys), "key", "left")
-        page = F.xxhash64("key", lane_of(["row.doc_id"], F.col("pages")))
-        owner = F.when(F.col("pages").isNull(), F.col("bucket")).otherwise(page)
-        return found.select("row", "key", owner.alias("owner"), F.expr("coalesce(pages > 1, false) AS is_split"))
+        found = found.join(F.broadcast(self.heavy_keys), "key", "left").fillna({"pages": 1})
+        first_owner = F.shiftright(F.col("bucket") * self.n_owners, self.depth)
+        owner = (first_owner + lane_of(["row.doc_id"], F.col("pages"))) % self.n_owners
+        routed = found.select("row", "key", owner.cast("int").alias("owner"), F.expr("pages > 1 AS is_split"))
+        return routed.repartitionById(self.n_owners, "owner")
 
 
 def _chain(*owner: str) -> WindowSpec:
@@ -86,7 +93,7 @@ def _owned_entries(docs: DataFrame, bucket_bytes: int, hash_key: Callable[[Colum
     """Every row in its owner's task, numbered by its ``place`` among the equal texts there."""
     entries = identified(docs).select(F.struct("*").alias("row")).withColumn("key", hash_key(_content()))
     loads = entries.groupBy("key").agg(F.sum(F.length(_content()) + _ENTRY_BYTES).alias("load"))
-    routed = HashDirectory.build(materialize(loads), bucket_bytes).route(entries).repartition("owner")
+    routed = HashDirectory.build(materialize(loads), bucket_bytes).deal(entries)
     chained = routed.withColumns({"content": _content(), "doc_id": F.col("row.doc_id")})
     return chained.withColumn("place", F.row_number().over(_chain("owner", "is_split")))
 
