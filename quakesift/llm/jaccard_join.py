@@ -13,7 +13,7 @@ Shingles are compared by hashes of at least 58 bits, so a chance match within a
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ from quakesift.runtime import materialize, measure, settle, stash
 TILE_SETS = 128
 
 _TILE_SHINGLES = 1_000_000
+# Each round of visits takes in this many times the tiles of the last.
+_WIDENING = 16
 # About this many holders of a shingle are seen before it is called hot.
 _WITNESSES = 64
 _CELL = ["home", "tile", "block"]
@@ -83,7 +85,7 @@ def _shared_shingles(texts: DataFrame, screened: DataFrame, similarity: Similari
 
 
 def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
-    """The home, doc_id, size and ``slack`` of each member of each neighbourhood."""
+    """The home, doc_id, size and reach of each member of each neighbourhood, and how ``typical`` its prefix is."""
     prefix = F.expr(f"slice(shingles, 1, size(shingles) + 1 - ({percent} * size + 99) DIV 100)")
     entries = sets.select("doc_id", "size", F.size("shingles").alias("n"), F.posexplode(prefix).alias("at", "shingle"))
     # The largest partner that a set can still link with if this is the first shingle they share.
@@ -92,7 +94,8 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     entries = entries.select("doc_id", "size", "shingle", reach)
     listed = with_group_totals(entries, "shingle", *totals, salt=["doc_id"], least_rows=2)
     useful = listed.where("reach >= least_size AND size <= most_reach")
-    return useful.groupBy("home", "doc_id", "size").agg(F.expr("max(reach) / size AS slack"))
+    members = useful.groupBy("home", "doc_id", "size")
+    return members.agg(F.max("reach").alias("reach"), F.expr("sum(n_rows) / size AS typical"))
 
 
 def _parts(tile_sets: int) -> Column:
@@ -101,10 +104,11 @@ def _parts(tile_sets: int) -> Column:
 
 
 def _tiles(members: DataFrame, tile_sets: int) -> DataFrame:
-    """Each member with its ``tile``, the number of ``tiles`` and the ``hub``, the member likeliest to link widely."""
-    hub = F.max(F.struct("slack", "doc_id"))["doc_id"].alias("hub")
+    """Each member with its ``tile`` and the number of ``tiles``. So far, only the most typical ``reaches_hub``."""
+    hub = F.max(F.struct("typical", "doc_id"))["doc_id"].alias("hub")
     sized = with_group_totals(members, "home", _parts(tile_sets).alias("tiles"), hub, salt=["doc_id"], least_rows=2)
-    return sized.select("home", "doc_id", "size", "tiles", "hub", lane_of(["doc_id"], F.col("tiles")).alias("tile"))
+    tile = lane_of(["doc_id"], F.col("tiles")).alias("tile")
+    return sized.select("home", "doc_id", "size", "reach", "tiles", tile, F.expr("doc_id = hub AS reaches_hub"))
 
 
 def _unpack(cell: pa.Table) -> tuple[pa.Table, np.ndarray, list[int]]:
@@ -117,7 +121,7 @@ def _roots_in_cell(similarity: Similarity, cell: pa.Table) -> pa.Table:
     cell, sets, sizes = _unpack(cell)
     ids = cell["doc_id"].to_numpy()
     roots = ids[lowest_reachable(sets, sizes, similarity)]
-    reaches_hub = np.isin(roots, roots[ids == cell["hub"][0].as_py()])
+    reaches_hub = np.isin(roots, roots[cell["reaches_hub"].to_numpy()])
     return pa.table({"home": cell["home"], "doc_id": ids, "root": roots, "reaches_hub": reaches_hub})
 
 
@@ -157,18 +161,42 @@ class JaccardJoin:
 
     def _search(self, cells: DataFrame, kernel, schema: str) -> DataFrame:
         similarity = self.similarity
-        filled = cells.select(*_CELL, "hub", "doc_id").join(self._sets, "doc_id")
+        filled = cells.select(*_CELL, "reaches_hub", "doc_id").join(self._sets, "doc_id")
         return filled.groupBy(*_CELL).applyInArrow(lambda cell: kernel(similarity, cell), schema)
 
     def _roots(self, cells: DataFrame) -> DataFrame:
-        return self._search(cells, _roots_in_cell, "home long, doc_id long, root long, reaches_hub boolean")
-
-    def _visits(self, visitors: DataFrame) -> DataFrame:
-        """Cells in which some rows of the tiles, a block at a time, meet every tile of their neighbourhood."""
-        blocks = settle(visitors.groupBy("home").agg(_parts(self.tile_sets).alias("blocks")))
-        hosts = lookup_join(self._tiles, blocks, ["home"]).withColumn("block", F.explode(every_lane(F.col("blocks"))))
-        guests = lookup_join(visitors, blocks, ["home"]).withColumn("block", lane_of(["doc_id"], F.col("blocks")))
-        return hosts.unionByName(guests.withColumn("tile", F.explode(every_lane(F.col("tiles")))))
+        schema = "home long, doc_id long, root long, reaches_hub boolean"
+        return materialize(self._search(cells, _roots_in_cell, schema))
+
+    def _visits(self, visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+        """Cells in which visitors, a block at a time, meet all hosts of their neighbourhood that are within reach."""
+        parts = _parts(self.tile_sets)
+        parties = settle(visitors.groupBy("home").agg(parts.alias("blocks"), F.max("reach").alias("most_reach")))
+        hosts = lookup_join(hosts, parties, ["home"]).where("size <= most_reach")
+        grids = settle(hosts.groupBy("home", "blocks").agg(parts.alias("tiles")))
+
+        def placed(rows: DataFrame, own: str, every: str) -> DataFrame:
+            gridded = lookup_join(rows.select("home", "doc_id", "reaches_hub"), grids, ["home"])
+            dealt = gridded.withColumn(own, lane_of(["doc_id", "home"], F.col(f"{own}s")))
+            return dealt.withColumn(every, F.explode(every_lane(F.col(f"{every}s"))))
+
+        return placed(hosts, "tile", "block").unionByName(placed(visitors, "block", "tile"))
+
+    def _spanning_links(self) -> DataFrame:
+        """Enough links between classes to connect all that are connected."""
+        own_tiles = F.when(F.col("reaches_hub"), every_lane(F.col("tiles"))).otherwise(F.array("tile"))
+        found = [self._roots(self._tiles.withColumns({"tile": F.explode(own_tiles), "block": F.lit(0)}))]
+        members, visited = self._tiles, 0
+        while True:
+            reached = found[-1].where("reaches_hub").selectExpr("home", "doc_id", "true AS has_reached").distinct()
+            unfinished = members.where(F.col("tiles") > max(1, visited)).join(reached, ["home", "doc_id"], "left")
+            updated = unfinished.withColumn("reaches_hub", F.coalesce("has_reached", "reaches_hub"))
+            members = materialize(updated.drop("has_reached"))
+            strays, widened = members.where("NOT reaches_hub"), _WIDENING * max(1, visited)
+            if strays.isEmpty():
+                return reduce(DataFrame.union, found).select("doc_id", "root")
+            found.append(self._roots(self._visits(strays, members.where(F.col("tile").between(visited, widened - 1)))))
+            visited = widened
 
     def pairs(self) -> DataFrame:
         """Every link between two classes, once: class_id, the larger other_id, and their similarity.
@@ -176,21 +204,19 @@ class JaccardJoin:
         A crowd of near copies has a link for most of its pairs; ``components`` does without listing them.
         """
         schema = "class_id long, other_id long, similarity double"
-        return self._search(self._visits(self._tiles), _links_in_cell, schema).distinct()
+        return self._search(self._visits(self._tiles, self._tiles), _links_in_cell, schema).distinct()
 
     def components(self) -> DataFrame:
         """One row per document: doc_id, n_shingles, component_id (the smallest id that links lead to) and class_id.
 
-        Each tile is first searched together with the hub of its neighbourhood. Members that reach the hub are connected
-        whatever other links they have, so only the remaining ones must visit the other tiles.
+        Each tile is first searched together with the hub, the most typical member of its neighbourhood. Members that
+        reach the hub are connected whatever other links they have. Only the strays visit other tiles, ever more of
+        them, until they too reach the hub or have seen all.
         """
-        own_tiles = F.when(F.col("doc_id") == F.col("hub"), every_lane(F.col("tiles"))).otherwise(F.array("tile"))
-        near = materialize(self._roots(self._tiles.withColumns({"tile": F.explode(own_tiles), "block": F.lit(0)})))
-        strays = materialize(self._tiles.where("tiles > 1").join(near.where("NOT reaches_hub"), ["home", "doc_id"], "semi"))
-        found = near if strays.isEmpty() else near.union(self._roots(self._visits(strays)))
-        joined = connected_components(found.select("doc_id", "root")).toDF("class_id", "component_id")
+        joined = connected_components(self._spanning_links()).toDF("class_id", "component_id")
+        component_id = "coalesce(component_id, class_id) AS component_id"
         labelled = lookup_join(self.members, settle(joined), ["class_id"])
-        return labelled.selectExpr("doc_id", "n_shingles", "coalesce(component_id, class_id) AS component_id", "class_id")
+        return labelled.selectExpr("doc_id", "n_shingles", component_id, "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

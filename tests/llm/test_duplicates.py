@@ -28,15 +28,18 @@ def runs_python(frame) -> bool:
     return any(word in plan_of(frame) for word in ("Python", "Pandas", "InArrow"))
 
 
-@pytest.mark.parametrize("hash_key", [F.xxhash64, lambda text: F.xxhash64(F.length(text) % 3)], ids=["sound", "colliding"])
+@pytest.mark.parametrize(
+    "hash_key", [F.xxhash64, lambda text: F.xxhash64(F.length(text) % 3)], ids=["sound", "colliding"]
+)
 def test_exact_duplicates_are_judged_by_their_bytes(spark, hash_key):
-    texts = [*ODD_TEXTS * 2, *["common"] * 80, *(prose(seed % 90, 9) for seed in range(120)), "x" * 300, "x" * 299 + "y"]
+    pairs_and_singles = [prose(seed % 90, 9) for seed in range(120)]
+    texts = [*ODD_TEXTS * 2, *["common"] * 80, *pairs_and_singles, "x" * 300, "x" * 299 + "y"]
     rows = numbered(texts)
     rows += [rows[4], rows[-1], rows[-1]]
     groups = defaultdict(list)
     for doc_id, text in sorted(rows, key=lambda row: -row[0]):
         groups[hashlib.sha256((text or "").encode()).hexdigest()].append(doc_id)
-    expected = [(each, ids[0], len(ids), at == 0, digest) for digest, ids in groups.items() for at, each in enumerate(ids)]
+    expected = [(doc, ids[0], len(ids), at == 0, sha) for sha, ids in groups.items() for at, doc in enumerate(ids)]
 
     docs = corpus(spark, [*rows, (None, "common")])
     assert_same_rows(exact_duplicates(docs, hash_key=hash_key), expected)
@@ -93,7 +96,7 @@ def test_the_jaccard_join_loses_no_link(spark):
 
 @as_large_tables
 def test_the_jaccard_join_loses_no_link_between_tiles(spark):
-    check_jaccard_join(spark, 4, 85, tile_sets=6)
+    check_jaccard_join(spark, 4, 85, tile_sets=3)
 
 
 def test_the_smallest_id_of_each_group_of_near_copies_stays(spark):
@@ -123,7 +126,7 @@ def test_the_rows_of_a_hot_key_get_their_totals_in_many_tasks(spark):
 def test_benchmark_passages_are_found_wherever_they_stand(spark, window, per_scan):
     first, second = prose(1, 40).split(), prose(2, 25).split()
     short = ["Two, WORDS", "one", "äöü ß", prose(3, 7), " ".join(first[5:16]), "la " * 12, "", None, "?!"]
-    items = [(9, " ".join(first)), (9, " ".join(first)), (10, " ".join(second)), (None, prose(4, 12)), *enumerate(short)]
+    items = [*[(9, " ".join(first))] * 2, (10, " ".join(second)), (None, prose(4, 12)), *enumerate(short)]
     texts = [
         *[" ".join(first[start : start + length]) for start in (0, 3, 30) for length in (9, 10, 14)],
         f"{prose(5, 30)} {'--'.join(first[2:20]).upper()}. {' '.join(second)}",
@@ -143,19 +146,22 @@ def test_benchmark_passages_are_found_wherever_they_stand(spark, window, per_sca
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
-    found = benchmark_overlap(corpus(spark, [(1, "a b"), (2, None)]), small_table(spark, [], "item_id long, text string"))
+    no_items = small_table(spark, [], "item_id long, text string")
+    found = benchmark_overlap(corpus(spark, [(1, "a b"), (2, None)]), no_items)
     assert_same_rows(found, [(1, 2, [], []), (2, 0, [], [])])
 
 
 def check_repeats(spark, texts: list, window: int, bucket_runs: int) -> None:
     rows = numbered([*ODD_TEXTS, *texts, prose(99, 120)])
     rows += [rows[-1], (None, texts[0])]
-    assert_same_rows(remove_repeats(corpus(spark, rows), window, bucket_runs), brute_force.without_repeats(rows, window))
+    expected = brute_force.without_repeats(rows, window)
+    assert_same_rows(remove_repeats(corpus(spark, rows), window, bucket_runs), expected)
 
 
 def test_repeats_of_the_least_length_go_and_shorter_ones_stay(spark):
     long_text, exact, short = prose(0, 22_000), prose(1, 100)[:400], prose(2, 100)[:399]
-    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", "a" * 400, "b" * 401, "wx yz" * 2000, "é" * 300 + "è"]
+    periodic = ["a" * 400, "b" * 401, "wx yz" * 2000, "é" * 300 + "è"]
+    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", *periodic]
     halves = [prose(3, 100)[:250], prose(3, 100)[250:], prose(3, 100)]
     across_passages = [long_text + long_text[:500], long_text[65_300:65_900], edited(long_text[:9000], 1, 12)]
     check_repeats(spark, [*texts, *halves, *across_passages], 400, 64)
