@@ -25,21 +25,20 @@ SHINGLES_PER_SCAN = 4_000_000
 
 _SHINGLE_WORDS = 5
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 
 def _words() -> Column:
-    """The words of ``text`` with A to Z in lower case. ``lower`` is the faster way, but right only for ASCII."""
-    is_ascii = F.octet_length("text") == F.length("text")
-    translated = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.when(is_ascii, F.lower("text")).otherwise(translated), F.lit(_WORD), 0)
+    """The words of ``text`` with A to Z in lower case."""
+    return F.array_remove(F.split(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), _SEPARATOR), "")
 
 
 def _window_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
     """One row per shingle of each distinct window: window, item_ids, width, offset and the shingle's hash."""
     items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words")).where("size(words) > 0")
     starts = f"sequence(1, greatest(1, size(words) - {window_words} + 1))"
-    windows = items.selectExpr("item_id", f"explode(transform({starts}, at -> slice(words, at, {window_words}))) window")
+    window = f"explode(transform({starts}, at -> slice(words, at, {window_words}))) AS window"
+    windows = items.selectExpr("item_id", window)
     windows = windows.groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     sized = windows.withColumn("width", F.least(F.size("window"), F.lit(_SHINGLE_WORDS)))
     placed = sized.withColumn("offset", F.expr("explode(sequence(0, size(window) - width))"))
@@ -48,7 +47,8 @@ def _window_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _scan(docs: DataFrame, hashes: DataFrame, widths: list[int], window_words: int) -> DataFrame:
     """Each place where one of the hashes occurs, with its context, and a row for the first place of every document."""
-    words = docs.select("doc_id", _words().alias("words"), F.explode(F.lit(widths)).alias("width"))
+    fitting = F.array_intersect(F.lit(widths), F.expr(f"sequence(0, least(size(words), {_SHINGLE_WORDS}))"))
+    words = docs.select("doc_id", _words().alias("words")).withColumn("width", F.explode_outer(fitting))
     places = words.withColumn("place", F.expr("explode_outer(sequence(0, greatest(0, size(words) - width)))"))
     is_known = F.expr("xxhash64(slice(words, place + 1, width)) = shingle")
     found = places.join(F.broadcast(hashes), is_known, "left").where("shingle IS NOT NULL OR place = 0")
@@ -70,7 +70,7 @@ def _occurrences(docs: DataFrame, shingles: DataFrame, window_words: int, shingl
 
 
 def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """For each shingle, the windows in which it is the rarest. A window with a shingle that never occurs is left out."""
+    """For each shingle, the windows in which it is the rarest. One with a shingle that never occurs is left out."""
     frequencies = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"))
     counted = shingles.join(frequencies, "shingle", "left").fillna({"frequency": 0})
     rarest = counted.groupBy("window", "item_ids").agg(F.min(F.struct("frequency", "shingle", "offset")).alias("first"))
@@ -97,12 +97,12 @@ def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, per_scan:
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, shingles_per_scan: int = SHINGLES_PER_SCAN
 ) -> DataFrame:
-    """One row per document: doc_id, n_words, the ``spans`` of words that windows cover, and those windows' ``item_ids``.
+    """One row per document: doc_id, n_words, the ``spans`` of words that windows cover, and their ``item_ids``.
 
-    ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` consecutive words of an item, or all words of
-    a shorter one. Spans are half-open, count from 0 and are merged where they touch; item ids are sorted as text. A null
-    or empty text has no words. An item without an id covers words but is not listed. Repeated rows of either table count
-    once, and documents without an id are left out.
+    ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` consecutive words of an item, or all words
+    of a shorter one. Spans are half-open, count from 0 and are merged where they touch; item ids are sorted as text. A
+    null or empty text has no words. An item without an id covers words but is not listed. Repeated rows of either table
+    count once, and documents without an id are left out.
     """
     lengths, matches = _search(docs, benchmark, window_words, shingles_per_scan)
     spans = merge_intervals(matches.drop("item_ids"), ["doc_id"]).groupBy("doc_id")
