@@ -1,4 +1,4 @@
-"""Running array code over a column of texts, a few megabytes at a time."""
+"""Running array code over a column of texts, about a megabyte at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2**20
 
 
 def byte_slices(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
@@ -21,6 +21,18 @@ def byte_slices(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """A task's rows in parts that hold about ``SLICE_BYTES`` of a column."""
+    for batch in batches:
+        yield from (batch[rows] for rows in byte_slices(batch[column], SLICE_BYTES))
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and an executor keeps several kinds of them, so an idle one should hold little."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_function(kernel: Callable[[pa.Array], Sequence], fields: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """A struct of ``fields`` computed from the column ``text``, in which null counts as empty.
 
@@ -33,6 +45,7 @@ def text_function(kernel: Callable[[pa.Array], Sequence], fields: str, slice_byt
         for texts in batches:
             parts = (kernel(texts[rows]) for rows in byte_slices(texts, slice_bytes))
             yield pa.concat_arrays([pa.record_batch(list(part), schema=schema).to_struct_array() for part in parts])
+        _release_memory()
 
     return F.arrow_udf(compute, struct)(F.coalesce(F.col("text").cast("string"), F.lit("")))
 

@@ -9,13 +9,14 @@ After Ding et al., "Fewer truncations improve language modeling", ICML 2024.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakesift.llm.batches import SLICE_BYTES, byte_slices
+from quakesift.llm.batches import sliced
 from quakesift.llm.frames import lane_of
 from quakesift.llm.kernels.arrays import python_values, run_starts
 from quakesift.llm.kernels.bin_packing import best_fit, exchange_pieces
@@ -33,15 +34,14 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     encoder, end = Encoder(vocabulary), np.array([end_id], "<u4").tobytes()
     fields = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
-    for batch in batches:
-        for part in (batch[rows] for rows in byte_slices(batch["text"], SLICE_BYTES)):
-            pieces = []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), python_values(part["text"]), strict=True):
-                ids = encoder.encode(text).astype("<u4", copy=False).tobytes() + end
-                cuts = [0, *reversed(range(len(ids) // 4, 0, -capacity))]
-                for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                    pieces.append((doc_id, piece, start, stop - start, ids[4 * start : 4 * stop]))
-            yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(fields)))
+    for part in sliced(batches, "text"):
+        pieces = []
+        for doc_id, text in zip(part["doc_id"].to_pylist(), python_values(part["text"]), strict=True):
+            ids = encoder.encode(text).astype("<u4", copy=False).tobytes() + end
+            cuts = [0, *reversed(range(len(ids) // 4, 0, -capacity))]
+            for piece, (start, stop) in enumerate(pairwise(cuts)):
+                pieces.append((doc_id, piece, start, stop - start, ids[4 * start : 4 * stop]))
+        yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(fields)))
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int) -> DataFrame:

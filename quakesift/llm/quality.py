@@ -23,7 +23,6 @@ from quakesift.llm.kernels.linear import SPARSE_FIELDS, SparseRows, descend, sig
 from quakesift.llm.tables import texts_of
 
 _BATCH_ROWS, _STEPS, _RATE, _SHRINKAGE = 256, 400, 0.2, 1e-4
-_SLICE_BYTES = 2 * 2**20
 
 
 def _feature_lists(texts: pa.Array) -> list[pa.Array]:
@@ -89,7 +88,7 @@ class QualityModel:
         valid = ratings.where(F.col("grade").isin(*range(n_grades)))
         lowest = valid.groupBy("doc_id").agg(F.min(F.col("grade").cast("int")).alias("grade"))
         rated = texts_of(docs).join(bounded_sample(lowest, max_fit_rows, seed), "doc_id").dropDuplicates(["doc_id"])
-        features = text_function(_feature_lists, SPARSE_FIELDS, _SLICE_BYTES)
+        features = text_function(_feature_lists, SPARSE_FIELDS)
         examples = rated.select(uniform(["doc_id"], seed, "order").alias("order"), "grade", features.alias("features"))
         table = examples.select("order", "grade", "features.*").toArrow().sort_by("order")
         parameters = _fit_parameters(table, np.zeros(N_BUCKETS + n_grades - 1))
@@ -99,7 +98,7 @@ class QualityModel:
         if not 1 <= min_grade <= len(self.thresholds):
             raise ValueError(f"The lowest wanted grade must lie between 1 and {len(self.thresholds)}")
         fields = "expected_grade double, tail_probability double"
-        return text_function(partial(_grades, self.weights, self.thresholds, min_grade), fields, _SLICE_BYTES)
+        return text_function(partial(_grades, self.weights, self.thresholds, min_grade), fields)
 
     def assess(self, docs: DataFrame, min_grade: int = 1, min_probability: float = 0.5) -> DataFrame:
         """One row per row of ``docs``, repeated or without an id too: doc_id, expected_grade, tail_probability, kept.

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakesift.llm.batches import SLICE_BYTES, byte_slices
+from quakesift.llm.batches import sliced
 from quakesift.llm.frames import lane_of, merge_intervals, with_group_totals
 from quakesift.llm.kernels.anchors import anchor_runs
 from quakesift.llm.kernels.arrays import places_within, python_values, run_starts
@@ -52,13 +52,11 @@ def _passages(texts: DataFrame, window: int) -> DataFrame:
 def _find_runs(
     window: int, anchor_bytes: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch[rows] for rows in byte_slices(batch["bytes"], SLICE_BYTES)):
-            passages = python_values(part["bytes"])
-            runs = [anchor_runs(data, window, anchor_bytes, _BLOCK_WINDOWS, seed) for data in passages]
-            owners = part.select(_PASSAGE).take(np.repeat(np.arange(len(runs)), [len(run[0]) for run in runs]))
-            columns = [*owners.columns, *map(np.concatenate, zip(*runs, strict=True))]
-            yield pa.record_batch(columns, [*_PASSAGE, "start", "end", "anchor", "echoes"])
+    for part in sliced(batches, "bytes"):
+        runs = [anchor_runs(data, window, anchor_bytes, _BLOCK_WINDOWS, seed) for data in python_values(part["bytes"])]
+        owners = part.select(_PASSAGE).take(np.repeat(np.arange(len(runs)), [len(run[0]) for run in runs]))
+        columns = [*owners.columns, *map(np.concatenate, zip(*runs, strict=True))]
+        yield pa.record_batch(columns, [*_PASSAGE, "start", "end", "anchor", "echoes"])
 
 
 def _stretches(passages: DataFrame, window: int, depth: int, bucket_runs: int) -> DataFrame:
