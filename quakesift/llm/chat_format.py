@@ -69,7 +69,7 @@ def _mentions(messages: DataFrame, kind: str, ids: Column) -> DataFrame:
     return listed.select(link.alias("link"), F.lit(kind).alias("kind"), place.alias("place"))
 
 
-def _verdicts(calls: DataFrame, results: DataFrame, needs: DataFrame) -> DataFrame:
+def _link_outcomes(calls: DataFrame, results: DataFrame, needs: DataFrame) -> DataFrame:
     """For each message that mentions a call: digest, ``link_issues`` and, for a linked result, its call's place."""
     first_calls = calls.groupBy("link").agg(F.min("place").alias("call"))
     first_results = results.groupBy("link").agg(F.min("place").alias("result"))
@@ -97,13 +97,13 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     rows = _conformed(messages)
     uses_tools = F.col("tool_calls").isNotNull() | F.col("tool_call_id").isNotNull()
     linking = stash(_formatted(rows.where(uses_tools), tools))
-    verdicts = _verdicts(
+    outcomes = _link_outcomes(
         _mentions(linking, "call", F.col("call_ids")),
         _mentions(rows.where("tool_call_id IS NOT NULL"), "result", F.array("tool_call_id")),
         _mentions(linking, "need", F.col("needed_ids")),
     )
     plain = _formatted(rows.where(~uses_tools), tools)
-    return plain.unionByName(linking.join(verdicts, "digest", "left"), allowMissingColumns=True).selectExpr(
+    return plain.unionByName(linking.join(outcomes, "digest", "left"), allowMissingColumns=True).selectExpr(
         "conv_id",
         "coalesce(moved_to, struct(turn, digest, 0 AS rank)) AS place",
         "json",

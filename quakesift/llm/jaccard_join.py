@@ -33,7 +33,7 @@ from quakesift.runtime import materialize, measure, settle, stash
 TILE_SETS = 128
 
 _TILE_SHINGLES = 1_000_000
-# Each round of visits takes in this many times the tiles of the last.
+# Each pass of visits takes in this many times the tiles of the last.
 _WIDENING = 16
 # About this many holders of a shingle are seen before it is called hot.
 _WITNESSES = 64

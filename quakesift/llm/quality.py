@@ -62,7 +62,9 @@ def _fit_parameters(examples: pa.Table, start: np.ndarray) -> np.ndarray:
 
 
 def _grades(weights: np.ndarray, thresholds: np.ndarray, min_grade: int, texts: pa.Array) -> list[np.ndarray]:
-    above = sigmoid(hashed_features(texts).times(weights) - thresholds[:, None])
+    features = hashed_features(texts)
+    has_words = np.bincount(features.rows, minlength=len(texts)) > 0
+    above = sigmoid(features.times(weights) - thresholds[:, None]) * has_words
     return [above.sum(axis=0), above[min_grade - 1]]
 
 
@@ -80,8 +82,8 @@ class QualityModel:
         """Learn from ``ratings``: a ``doc_id`` of ``docs`` and its ``grade``, from 0 (worst) to ``n_grades - 1``.
 
         The fit reads at most ``max_fit_rows`` rated documents, chosen by a seeded hash. Null and unknown grades are
-        ignored, and of several ratings of a document the lowest counts. Without any rating, every text is given even
-        odds of being above the worst grade.
+        ignored, and of several ratings of a document the lowest counts. Without any rating, every text with words is
+        given even odds of being above the worst grade.
         """
         if n_grades < 2:
             raise ValueError("A rating scale needs at least two grades")
@@ -103,8 +105,8 @@ class QualityModel:
     def assess(self, docs: DataFrame, min_grade: int = 1, min_probability: float = 0.5) -> DataFrame:
         """One row per row of ``docs``, repeated or without an id too: doc_id, expected_grade, tail_probability, kept.
 
-        The tail is that of ``min_grade`` and above, and a text is ``kept`` if it reaches ``min_probability``. A null or
-        empty text has no features, so the thresholds alone decide. Nothing is shuffled.
+        The tail is that of ``min_grade`` and above, and a text is ``kept`` if it reaches ``min_probability``. A text
+        that is null or has no words is surely of grade 0. Nothing is shuffled.
         """
         assessed = per_document(docs, self._assessment(min_grade))
         return assessed.withColumn("kept", F.col("tail_probability") >= min_probability)

@@ -76,9 +76,9 @@ def test_quality_recovers_four_ordered_grades(spark):
     assert all(0 <= row.tail_probability <= 1 and 0 <= row.expected_grade <= 3 for row in odd)
 
 
-def test_without_ratings_every_text_is_kept(spark):
+def test_without_ratings_every_text_with_words_is_kept(spark):
     model = QualityModel.fit(corpus(spark, []), small_table(spark, [], "doc_id long, grade int"), n_grades=3)
-    assert model.keep_good(corpus(spark, ODD_ROWS)).count() == len(ODD_ROWS)
+    assert_same_rows(model.keep_good(corpus(spark, ODD_ROWS)).select("doc_id", "text"), ODD_ROWS[4:])
     assert model.assess(corpus(spark, [])).collect() == []
 
 
