@@ -47,10 +47,12 @@ def _terms(vocabulary: pa.Array) -> pa.Array:
 
 
 def _term_lists(texts: pa.Array) -> list[pa.Array]:
+    """The distinct terms of each text."""
     words = _distinct_words(texts)
-    codes = words.codes[:, None] + len(words.vocabulary) * np.arange(1 + len(_STEM_LENGTHS))
-    terms = _terms(words.vocabulary).take(codes.ravel())
-    return [lists_by_owner(terms, np.repeat(words.owners, codes.shape[1]), len(texts))]
+    terms = _terms(words.vocabulary).dictionary_encode()
+    codes = terms.indices.to_numpy().reshape(1 + len(_STEM_LENGTHS), -1)[:, words.codes]
+    pairs, _ = distinct_counts((words.owners << 32 | codes).ravel())
+    return [lists_by_owner(terms.dictionary.take(pairs & 0xFFFFFFFF), pairs >> 32, len(texts))]
 
 
 def _cue_features(cues: list[str], texts: pa.Array) -> SparseRows:
@@ -76,16 +78,19 @@ def _scores(cues: list[str], weights: np.ndarray, bias: float, texts: pa.Array)
     return [sigmoid(_cue_features(cues, texts).times(weights) + bias)]
 
 
-def _choose_cues(examples: DataFrame, n_toxic: int, n_examples: int, most: int) -> list[str]:
-    """The terms whose share of the confirmed texts is least likely to exceed their overall share by chance."""
-    terms = F.explode_outer(F.array_distinct(text_function(_term_lists, "terms array<string>")["terms"]))
+def _choose_cues(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, most: int) -> list[str]:
+    """Of the terms that at least double a text's odds of being toxic, those least likely to do so by chance."""
+    terms = F.explode_outer(text_function(_term_lists, "terms array<string>")["terms"])
     counts = examples.select("is_toxic", terms.alias("term")).dropna().groupBy("term")
-    counts = counts.agg(F.count_if("is_toxic").alias("toxic"), (F.count("*") / n_examples).alias("share"))
+    counts = counts.agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("unlabelled"))
+    toxic, unlabelled = F.col("toxic"), F.col("unlabelled")
+    pooled = (toxic + unlabelled) / (n_toxic + n_unlabelled)
     evidence = sum(
         F.when(seen > 0, seen * F.log(seen / (n_toxic * share))).otherwise(0)
-        for seen, share in [(F.col("toxic"), F.col("share")), (n_toxic - F.col("toxic"), 1 - F.col("share"))]
+        for seen, share in [(toxic, pooled), (n_toxic - toxic, 1 - pooled)]
     )
-    telling = counts.where((F.col("toxic") > n_toxic * F.col("share")) & (evidence >= _LEAST_EVIDENCE))
+    doubles_odds = (1 + prior) * toxic / n_toxic >= 2 * unlabelled / n_unlabelled
+    telling = counts.where(doubles_odds & (evidence >= _LEAST_EVIDENCE))
     return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(most).collect()]
 
 
@@ -142,7 +147,7 @@ class ToxicityModel:
         if len(sizes) < 2 or prior == 0:
             return cls([], np.zeros(0), -np.inf)
 
-        cues = _choose_cues(examples, sizes[True], sum(sizes.values()), max_cues)
+        cues = _choose_cues(examples, sizes[True], sizes[False], prior, max_cues)
         features = text_function(partial(_feature_lists, cues), SPARSE_FIELDS).alias("features")
         table = examples.select("doc_id", "is_toxic", features).select("doc_id", "is_toxic", "features.*").toArrow()
         table = table.sort_by("doc_id")
