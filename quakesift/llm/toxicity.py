@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from quakesift.llm.batches import per_document, text_function
 from quakesift.llm.frames import bounded_sample
-from quakesift.llm.kernels.arrays import Words, distinct_counts, lists_by_owner, text_bytes, texts_between
+from quakesift.llm.kernels.arrays import (
+    Words,
+    distinct_counts,
+    lists_by_owner,
+    places_within,
+    text_bytes,
+    texts_between,
+)
 from quakesift.llm.kernels.linear import SPARSE_FIELDS, SparseRows, descend, sigmoid
 from quakesift.llm.tables import texts_of
 from quakesift.runtime import materialize
@@ -29,13 +36,16 @@ _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ")
 _STEM_LENGTHS = (5, 7)
 # The log-likelihood ratio by which a term must be commoner in the confirmed texts to become a cue.
 _LEAST_EVIDENCE = 4.0
+_PASSAGE_WORDS = 256
 _STEPS, _RATE, _SPARSITY = 400, 0.2, 1e-5
 
 
-def _distinct_words(texts: pa.Array) -> Words:
-    """The lower-cased words of the texts, each once per text."""
+def _words(texts: pa.Array) -> Words:
     data, bounds = text_bytes(pc.utf8_lower(texts))
-    words = Words.of(texts_between(_WORD_BYTES[data], bounds))
+    return Words.of(texts_between(_WORD_BYTES[data], bounds))
+
+
+def _once_per_text(words: Words) -> Words:
     pairs, _ = distinct_counts(words.owners << 32 | words.codes)
     return Words(words.vocabulary, pairs & 0xFFFFFFFF, pairs >> 32)
 
@@ -48,34 +58,46 @@ def _terms(vocabulary: pa.Array) -> pa.Array:
 
 def _term_lists(texts: pa.Array) -> list[pa.Array]:
     """The distinct terms of each text."""
-    words = _distinct_words(texts)
+    words = _once_per_text(_words(texts))
     terms = _terms(words.vocabulary).dictionary_encode()
     codes = terms.indices.to_numpy().reshape(1 + len(_STEM_LENGTHS), -1)[:, words.codes]
     pairs, _ = distinct_counts((words.owners << 32 | codes).ravel())
     return [lists_by_owner(terms.dictionary.take(pairs & 0xFFFFFFFF), pairs >> 32, len(texts))]
 
 
-def _cue_features(cues: list[str], texts: pa.Array) -> SparseRows:
+def _cues_of_words(cues: list[str], words: Words) -> np.ndarray:
+    """For each kind of term and each word of the vocabulary, the number of the cue that it is, or -1."""
+    found = pc.index_in(_terms(words.vocabulary), pa.array(cues, pa.string())).fill_null(-1)
+    return found.to_numpy().reshape(1 + len(_STEM_LENGTHS), -1)
+
+
+def _cue_features(cues_of_words: np.ndarray, words: Words, n_texts: int) -> SparseRows:
     """Two columns per cue: whether a text holds it, and how many distinct words do, against the text's vocabulary.
 
     The second tells a toxic text from a long one that uses an ambiguous word by chance.
     """
-    words = _distinct_words(texts)
-    found = pc.index_in(_terms(words.vocabulary), pa.array(cues, pa.string())).fill_null(-1).to_numpy()
-    found = found.reshape(1 + len(_STEM_LENGTHS), -1)[:, words.codes]
+    words = _once_per_text(words)
+    found = cues_of_words[:, words.codes]
     entries, counts = distinct_counts((words.owners << 32 | found)[found >= 0])
     rows, columns = entries >> 32, 2 * (entries & 0xFFFFFFFF)
     density = 250 * counts / (100 + np.bincount(words.owners)[rows])
     values = np.column_stack([np.full(len(rows), 0.25), density])
-    return SparseRows(len(texts), np.repeat(rows, 2), np.column_stack([columns, columns + 1]).ravel(), values.ravel())
+    return SparseRows(n_texts, np.repeat(rows, 2), np.column_stack([columns, columns + 1]).ravel(), values.ravel())
 
 
 def _feature_lists(cues: list[str], texts: pa.Array) -> list[pa.Array]:
-    return _cue_features(cues, texts).to_lists()
+    words = _words(texts)
+    return _cue_features(_cues_of_words(cues, words), words, len(texts)).to_lists()
 
 
 def _scores(cues: list[str], weights: np.ndarray, bias: float, texts: pa.Array) -> list[np.ndarray]:
-    return [sigmoid(_cue_features(cues, texts).times(weights) + bias)]
+    words = _words(texts)
+    cues_of_words = _cues_of_words(cues, words)
+    margins = _cue_features(cues_of_words, words, len(texts)).times(weights).astype(float)
+    is_first = places_within(np.bincount(words.owners)) % _PASSAGE_WORDS == 0
+    passages = _cue_features(cues_of_words, Words(words.vocabulary, words.codes, is_first.cumsum() - 1), is_first.sum())
+    np.maximum.at(margins, words.owners[is_first], passages.times(weights))
+    return [sigmoid(margins + bias)]
 
 
 def _choose_cues(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, most: int) -> list[str]:
@@ -159,6 +181,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``, repeated or without an id too: doc_id and a ``score`` from 0 to 1.
 
+        A text scores no lower than its worst passage of a few hundred words, so length cannot hide abuse.
         A null or empty text scores like any other without cues. Nothing is shuffled.
         """
         scores = partial(_scores, self.cues, self.weights, self.bias)
