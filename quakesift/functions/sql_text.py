@@ -43,6 +43,11 @@ def is_among(column: str, values: Iterable) -> str:
     return f"{quoted(column)} IN ({choices})" if choices else "false"
 
 
+def likeliest(classes: Iterable, scores: str) -> str:
+    """The class with the highest score in an array column, ties to the earlier one."""
+    return f"{array_literal(classes)}[int(array_position({scores}, array_max({scores}))) - 1]"
+
+
 def name_list(names: Iterable[str]) -> str:
     """Column names as a list of identifiers."""
     return ", ".join(map(quoted, names))
