@@ -23,21 +23,25 @@ _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multi_line: bool | None = None,
+    as_text: bool = False,
 ) -> DataFrame:
     """Read a file or a folder of files in one pass that is split among tasks.
 
     Declared columns are found by name, in any order. A missing column, a file with another header, a line with other
     fields or a value that does not fit its type is an error. Without a schema the types are inferred, which takes one
-    more pass. Line breaks inside fields need ``multi_line``, which by default is on only if ``MULTILINE_SETTING`` is,
-    or for a folder in which ``write_csv`` wrote such a field.
+    more pass, unless ``as_text`` leaves every column as text. Line breaks inside fields need ``multi_line``, which by
+    default is on only if ``MULTILINE_SETTING`` is, or for a folder in which ``write_csv`` wrote such a field.
     """
     if multi_line is None:
         is_declared = spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"
         multi_line = is_declared or exists(spark, join_path(path, _MULTILINE_MARKER))
     # A parser that skips unwanted columns would not notice a line that was cut short.
     reader = spark.read.options(**_DIALECT, nullValue=_UNUSED_NULL_MARKER, multiLine=multi_line, columnPruning=False)
-    found = reader.csv(path, inferSchema=schema is None)
+    found = reader.csv(path, inferSchema=schema is None and not as_text)
     schema = schema or found.schema
     require_columns(found, schema.names, path)
     fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in found.columns]
