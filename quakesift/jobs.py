@@ -5,11 +5,13 @@ from quakesift.plans import (
     evaluation,
     events,
     exploration,
+    families,
     loading,
     matrices,
     models,
     profiling,
     regions,
+    reuse,
     scoring,
     search,
     selection,
@@ -28,6 +30,7 @@ JOBS_BY_TOPIC = {
         loading.load_labelled_buildings,
         loading.load_survey_csv,
         loading.infer_csv_schema,
+        loading.load_csv_inferred_types,
         loading.preview_buildings,
         loading.fill_missing_features,
         loading.distinct_surveys,
@@ -98,8 +101,11 @@ JOBS_BY_TOPIC = {
         models.engineered_damage_model,
         models.engineered_model_clean_holdout,
         models.compare_preparation_steps,
+        families.compare_model_families,
+        families.ordinal_damage_model,
         search.forest_grid_search,
         scoring.score_with_saved_model,
+        reuse.reuse_study_models,
         scoring.predicted_damage_by_region,
     ],
     "Evaluating": [

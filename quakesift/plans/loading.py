@@ -7,15 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakesift.operators.columns import fill_missing, recode_values, select_columns, stack_tables
+from quakesift.operators.columns import fill_missing, recode_values, require_columns, select_columns, stack_tables
 from quakesift.operators.frequencies import level_table, with_codes
 from quakesift.operators.joins import attach_labels, lookup_join, require_unique_key
 from quakesift.operators.ordering import head_rows
 from quakesift.operators.profile import distinct_rows, table_shape
 from quakesift.plans.buildings import valid_labels
-from quakesift.runtime import materialize, measure, settle, together
+from quakesift.runtime import materialize, measure, settle, small_table, together
 from quakesift.schema import BUILDING_SCHEMA, CATEGORIES, FEATURES, FLAGS, GRADE, GRADE_LABELS, KEY, MEASURES
+from quakesift.sources.csv_files import read_csv
 from quakesift.sources.csv_lines import OK, SKIPPED, infer_column_types, parse_lines
+from quakesift.sources.csv_types import NO_VALUES, common_types, infer_types, with_types
+from quakesift.sources.files import join_path
 from quakesift.sources.store import Store
 from quakesift.sources.tables import read_table
 
@@ -48,6 +51,30 @@ def load_labelled_buildings(spark: SparkSession, data_dir: str, output_dir: str
     return stored
 
 
+def load_csv_inferred_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, key: str = KEY
+) -> DataFrame:
+    """Read the training, label and scoring CSV files with names from their headers and types from their values.
+
+    Returns the training buildings, with any stored grade, above the scoring buildings. A column gets the widest of its
+    types in the three inputs. One without any value is text if it is a known category, and else a whole number. An
+    input without the ``key`` is an error. Writes each input's own ``column_types``.
+    """
+    paths = {name: join_path(data_dir, f"{name}.csv") for name in ("train_values", "train_labels", "test_values")}
+    inputs = {name: read_csv(spark, path, as_text=True) for name, path in paths.items()}
+    for name, fields in inputs.items():
+        require_columns(fields, [key], paths[name])
+    found = dict(zip(inputs, together(spark, [partial(infer_types, fields) for fields in inputs.values()])))
+    listing = [(name, place, *column) for name, own in found.items() for place, column in enumerate(own.items(), 1)]
+    report = small_table(spark, listing, "source string, position int, column_name string, inferred_type string")
+    Store.for_job(spark, output_dir, "load_csv_inferred_types").write("column_types", report)
+
+    types = common_types(found.values())
+    types |= {name: "string" if name in CATEGORIES else "bigint" for name, kind in types.items() if kind == NO_VALUES}
+    values, labels, scoring = (with_types(fields, types) for fields in inputs.values())
+    return stack_tables({"train_values": values.join(labels, key, "left"), "test_values": scoring}, "source")
+
+
 def parse_exports(lines: DataFrame) -> DataFrame:
     """Give every line of the raw exports a status and, if it is sound, a building's typed columns."""
     return parse_lines(lines, "line_text", BUILDING_SCHEMA)

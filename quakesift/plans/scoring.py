@@ -13,13 +13,13 @@ from quakesift.sources.store import Store
 from quakesift.sources.tables import read_table
 
 _GRADE_NAMES = {grade: label.lower() for grade, label in GRADE_LABELS.items()}
+GRADE_PROBABILITIES = [f"{PROBABILITIES}[{place}] AS p_{name}" for place, name in enumerate(_GRADE_NAMES.values())]
 
 
 def _with_scores(model: PipelineModel, buildings: DataFrame, *kept: str) -> DataFrame:
-    probabilities = [f"{PROBABILITIES}[{position}] AS p_{name}" for position, name in enumerate(_GRADE_NAMES.values())]
     scored = model.transform(buildings)
     unseen = "unseen_regions" if "unseen_regions" in scored.columns else "int(NULL) AS unseen_regions"
-    return scored.selectExpr(KEY, *kept, unseen, *probabilities, PREDICTED)
+    return scored.selectExpr(KEY, *kept, unseen, *GRADE_PROBABILITIES, PREDICTED)
 
 
 def save_damage_model(store: Store, data_dir: str, forest: ForestSettings = BOUNDED_FOREST) -> None:
