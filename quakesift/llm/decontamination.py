@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakesift.llm.frames import merge_intervals, without
+from quakesift.llm.frames import merge_intervals
+from quakesift.llm.id_sets import without
 from quakesift.llm.tables import identified, texts_of
 from quakesift.operators.joins import lookup_join
 from quakesift.runtime import materialize, settle, stash
@@ -118,4 +119,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that have an id and in which ``benchmark_overlap`` finds nothing."""
     _, matches = _search(docs, benchmark, window_words, shingles_per_scan)
-    return without(docs, matches.select("doc_id").distinct())
+    return without(docs, matches)

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from quakesift.functions.draws import uniform
 from quakesift.llm.batches import per_document, text_function
 from quakesift.llm.components import connected_components
-from quakesift.llm.frames import every_lane, lane_of, lane_rows, lanes_per_key, total_of, with_group_totals, without
+from quakesift.llm.frames import every_lane, lane_of, lane_rows, lanes_per_key, total_of, with_group_totals
+from quakesift.llm.id_sets import IdSet, without
 from quakesift.llm.kernels.divide_skip import all_links, lowest_reachable
 from quakesift.llm.kernels.shingles import Similarity, sketches, whole_sets
 from quakesift.llm.tables import identified, texts_of
 from quakesift.operators.joins import lookup_join
-from quakesift.runtime import materialize, measure, settle, stash
+from quakesift.runtime import materialize, settle, stash
 
 TILE_SETS = 128
 
@@ -75,7 +76,7 @@ def _with_frequencies(sets: DataFrame, n_postings: int) -> DataFrame:
 def _shared_shingles(texts: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
     """The doc_id and size of each screened set, and those of its ``shingles`` that another has too, rarest first."""
     sizes = materialize(screened)
-    chosen = texts.join(measure(sizes.select("doc_id")).for_join(), "doc_id", "semi")
+    chosen = IdSet.of(sizes).inside(texts)
     sets = materialize(per_document(chosen, text_function(partial(whole_sets, similarity), "shingles array<long>")))
     postings = _with_frequencies(sets, total_of(sizes, "size")).where("frequency > 1")
     # The leading bits of a hash give way to the magnitude of its frequency, so that one number both names and ranks it.

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from quakesift.llm.batches import sliced
 from quakesift.llm.frames import lane_of, merge_intervals, with_group_totals
+from quakesift.llm.id_sets import with_findings
 from quakesift.llm.kernels.anchors import anchor_runs
 from quakesift.llm.kernels.arrays import places_within, python_values, run_starts
 from quakesift.llm.kernels.suffix_array import common_prefixes, suffix_array
 from quakesift.llm.tables import identified, texts_of
-from quakesift.runtime import materialize, settle, stash
+from quakesift.runtime import materialize, stash
 
 WINDOW_BYTES = 400
 BUCKET_RUNS = 64
@@ -73,8 +74,8 @@ def _stretches(passages: DataFrame, window: int, depth: int, bucket_runs: int) -
     lane = lane_of(["block", "origin", "lanes"], F.col("lanes"))
     bucket = F.xxhash64(F.coalesce("home", "block"), "lanes", lane).alias("bucket")
     routed = shared.select(*_PASSAGE, bucket, F.expr("lanes > 1 AS is_crowded"), "start", "end")
-    wanted = settle(merge_intervals(routed, [*_PASSAGE, "bucket", "is_crowded"]))
-    return passages.join(wanted.for_join(), _PASSAGE).selectExpr(
+    wanted = merge_intervals(routed, [*_PASSAGE, "bucket", "is_crowded"])
+    return with_findings(passages, wanted, _PASSAGE).selectExpr(
         *["bucket", "is_crowded", "doc_id", "origin + start AS origin"],
         f"substring(bytes, start + 1, end - start + {window - 1}) AS bytes",
     )
@@ -160,8 +161,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_runs: int
     than a window is kept whole.
     """
     spans = repeated_spans(docs, window, bucket_runs).groupBy("doc_id")
-    spans = settle(spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
-    texts = texts_of(docs).join(spans.for_join(), "doc_id", "left")
+    spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    texts = with_findings(texts_of(docs), spans, ["doc_id"], keep_rest=True)
     marked = texts.select("doc_id", F.col("text").cast("binary"), F.coalesce("spans", F.array()).alias("spans"))
     gaps = """zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(text))),
                        (start, end) -> string(substring(text, start + 1, end - start)))"""
