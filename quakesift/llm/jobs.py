@@ -53,12 +53,11 @@ def toxicity_scores(
 ) -> DataFrame:
     """Each document's toxicity, learned without the quarter of the documents that is marked ``held_out``.
 
-    Labels of 0 serve only to estimate the share of toxic documents.
+    Labels of 0 serve only to estimate the share of toxic documents. In learning, a group of copies counts once.
     """
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    model = ToxicityModel.fit(docs.where(~held_out), labels.where("toxic = 1"), prior, max_fit_rows)
+    model = ToxicityModel.from_labels(docs.where(~held_out), labels, max_fit_rows)
     predicted = (F.col("score") >= threshold).cast("int")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 

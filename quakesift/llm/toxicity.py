@@ -4,6 +4,9 @@ The unlabelled texts stand in for the harmless class. The risk that their toxic
 confirmed texts and the class prior, and taken off again. When that estimate turns negative the model is overfitting,
 and the step climbs back instead.
 
+A group of exact and near copies counts once. Otherwise the ordinary words of one much-copied toxic text would look like
+better evidence than the insults of all the others.
+
 After Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", NeurIPS 2017.
 """
 
@@ -16,8 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quakesift.functions.draws import uniform
 from quakesift.llm.batches import per_document, text_function
 from quakesift.llm.frames import bounded_sample
+from quakesift.llm.id_sets import IdSet
+from quakesift.llm.jaccard_join import JaccardJoin
 from quakesift.llm.kernels.arrays import (
     Words,
     distinct_counts,
@@ -27,6 +33,7 @@ from quakesift.llm.kernels.arrays import (
     texts_between,
 )
 from quakesift.llm.kernels.linear import SPARSE_FIELDS, SparseRows, descend, sigmoid
+from quakesift.llm.kernels.shingles import Similarity
 from quakesift.llm.tables import texts_of
 from quakesift.runtime import materialize
 
@@ -38,6 +45,8 @@ _STEM_LENGTHS = (5, 7)
 _LEAST_EVIDENCE = 4.0
 _PASSAGE_WORDS = 256
 _STEPS, _RATE, _SPARSITY = 400, 0.2, 1e-5
+# A draw that holds too few groups of copies is repeated with this many times the texts.
+_WIDENING = 4
 
 
 def _words(texts: pa.Array) -> Words:
@@ -100,8 +109,30 @@ def _scores(cues: list[str], weights: np.ndarray, bias: float, texts: pa.Array)
     return [sigmoid(margins + bias)]
 
 
-def _choose_cues(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, most: int) -> list[str]:
-    """Of the terms that at least double a text's odds of being toxic, those least likely to do so by chance."""
+def _copy_groups(texts: DataFrame, labelled: DataFrame, n_groups: int, similarity: Similarity, seed: int) -> DataFrame:
+    """The doc_id and ``group_id`` of every labelled text and of every text that ``is_drawn`` by a seeded hash.
+
+    The draw widens until it holds ``n_groups`` groups or all texts, so copies cannot crowd other texts out of it.
+    Texts without words form the group null.
+    """
+    n_texts, n_drawn = max(1, texts.count()), 2 * n_groups
+    group_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group_id")
+    while True:
+        is_drawn = uniform(["doc_id"], seed, "copy groups") < n_drawn / n_texts
+        ids = labelled.select(F.col("doc_id").cast("long")).union(texts.where(is_drawn).select("doc_id"))
+        components = JaccardJoin.of(IdSet.of(ids).inside(texts), similarity).components()
+        groups = materialize(components.select("doc_id", group_id, is_drawn.alias("is_drawn")))
+        if n_drawn >= n_texts or _one_per_group(groups.where("is_drawn")).count() >= n_groups:
+            return groups
+        n_drawn *= _WIDENING
+
+
+def _one_per_group(members: DataFrame) -> DataFrame:
+    return members.groupBy("group_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+
+
+def _choose_cues(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float) -> list[str]:
+    """Every term that at least doubles a text's odds of being toxic and is unlikely to do so by chance."""
     terms = F.explode_outer(text_function(_term_lists, "terms array<string>")["terms"])
     counts = examples.select("is_toxic", terms.alias("term")).dropna().groupBy("term")
     counts = counts.agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("unlabelled"))
@@ -113,7 +144,7 @@ def _choose_cues(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: fl
     )
     doubles_odds = (1 + prior) * toxic / n_toxic >= 2 * unlabelled / n_unlabelled
     telling = counts.where(doubles_odds & (evidence >= _LEAST_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(most).collect()]
+    return [row.term for row in telling.orderBy(evidence.desc(), "term").collect()]
 
 
 def minimise_unlabelled_risk(toxic: SparseRows, unlabelled: SparseRows, n_columns: int, prior: float) -> np.ndarray:
@@ -137,7 +168,7 @@ def minimise_unlabelled_risk(toxic: SparseRows, unlabelled: SparseRows, n_column
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier on the ``cues``, a short list of words and stems, wherever in a text they stand."""
+    """A linear classifier on the ``cues``, a list of words and stems, wherever in a text they stand."""
 
     cues: list[str]
     weights: np.ndarray
@@ -150,26 +181,58 @@ class ToxicityModel:
         confirmed: DataFrame,
         prior: float,
         max_fit_rows: int = 10_000,
-        max_cues: int = 1_000,
+        *,
         seed: int = 0,
+        similarity: Similarity = Similarity(),
     ) -> "ToxicityModel":
         """Learn from ``docs``. A share ``prior`` of them is toxic, among them each ``doc_id`` of ``confirmed``.
 
-        The fit reads at most ``max_fit_rows`` confirmed ids and as many unlabelled ones, chosen by a seeded hash.
-        Without any confirmed text, or with a prior of 0, the model scores every text 0.
+        Texts that ``similarity`` links are copies. They count once, and should do so in ``prior`` too. The fit reads
+        one confirmed text from each of at most ``max_fit_rows`` groups and as many unlabelled ones, chosen by a seeded
+        hash. Without any confirmed text, or with a prior of 0, the model scores every text 0.
         """
         if not 0 <= prior <= 1:
             raise ValueError(f"The class prior must lie between 0 and 1, not {prior}")
         texts = texts_of(docs)
-        toxic_ids = bounded_sample(confirmed.select("doc_id").distinct(), max_fit_rows, seed)
-        any_ids = bounded_sample(texts.select("doc_id"), max_fit_rows, seed + 1)
+        groups = _copy_groups(texts, confirmed, max_fit_rows, similarity, seed)
+        return cls._fit_groups(texts, groups, confirmed, prior, max_fit_rows, seed)
+
+    @classmethod
+    def from_labels(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_fit_rows: int = 10_000,
+        *,
+        seed: int = 0,
+        similarity: Similarity = Similarity(),
+    ) -> "ToxicityModel":
+        """Like ``fit``, from the doc_id and ``toxic``, 0 or 1, of some of the ``docs``.
+
+        Labels of 0 serve only to estimate the prior. There a group of copies counts once for each label that it has,
+        and a label without a document does not count.
+        """
+        texts = texts_of(docs)
+        groups = _copy_groups(texts, labels, max_fit_rows, similarity, seed)
+        verdicts = groups.join(labels.select("doc_id", "toxic"), "doc_id").select("group_id", "toxic").distinct()
+        prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
+        return cls._fit_groups(texts, groups, labels.where("toxic = 1"), prior, max_fit_rows, seed)
+
+    @classmethod
+    def _fit_groups(
+        cls, texts: DataFrame, groups: DataFrame, confirmed: DataFrame, prior: float, max_fit_rows: int, seed: int
+    ) -> "ToxicityModel":
+        # Only a confirmed member can stand for a toxic group: a near copy may lack just the insult.
+        toxic_members = groups.join(confirmed.select("doc_id"), "doc_id", "left_semi")
+        toxic_ids = bounded_sample(_one_per_group(toxic_members), max_fit_rows, seed)
+        any_ids = bounded_sample(_one_per_group(groups.where("is_drawn")), max_fit_rows, seed + 1)
         chosen = toxic_ids.withColumn("is_toxic", F.lit(True)).union(any_ids.withColumn("is_toxic", F.lit(False)))
         examples = materialize(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "is_toxic"]))
         sizes = dict(examples.groupBy("is_toxic").count().collect())
         if len(sizes) < 2 or prior == 0:
             return cls([], np.zeros(0), -np.inf)
 
-        cues = _choose_cues(examples, sizes[True], sizes[False], prior, max_cues)
+        cues = _choose_cues(examples, sizes[True], sizes[False], prior)
         features = text_function(partial(_feature_lists, cues), SPARSE_FIELDS).alias("features")
         table = examples.select("doc_id", "is_toxic", features).select("doc_id", "is_toxic", "features.*").toArrow()
         table = table.sort_by("doc_id")

@@ -11,7 +11,7 @@ from quakesift.llm.language_id import LanguageModel
 from quakesift.llm.quality import QualityModel, likelihood_slopes
 from quakesift.llm.toxicity import ToxicityModel
 from quakesift.runtime import small_table
-from tests.llm.corpora import ODD_TEXTS, corpus, prose
+from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose
 from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.side_by_side
@@ -38,6 +38,54 @@ def test_toxicity_is_learned_from_a_third_of_the_toxic_texts(spark):
     assert model.score(corpus(spark, [])).collect() == []
 
 
+def every_fifth_insulting(n_texts: int) -> list[tuple[int, str]]:
+    draw = random.Random(0)
+    insulting = {doc_id: "! ".join(draw.sample(INSULTS, 2)) for doc_id in range(0, n_texts, 5)}
+    return [(doc_id, f"{prose(doc_id, 40)} {insulting.get(doc_id, '')}") for doc_id in range(n_texts)]
+
+
+def with_copies(text: str, n_copies: int) -> list[tuple[int, str]]:
+    """The text, then near and exact copies of it in turn."""
+    return [(5000 + at, edited(text, at, at % 2)) for at in range(1 + n_copies)]
+
+
+@pytest.mark.parametrize(
+    "n_words, n_copies, max_fit_rows", [(3000, 400, 10_000), (100, 6000, 300)], ids=["long", "more than the sample"]
+)
+def test_copies_of_one_confirmed_text_do_not_hide_other_toxic_texts(spark, n_words, n_copies, max_fit_rows):
+    rows, copies = every_fifth_insulting(1500), with_copies(f"{prose(5000, n_words)} grawlix nittle", n_copies)
+    confirmed = small_table(spark, [(doc_id,) for doc_id, _ in [*rows[:1200:15], *copies]], "doc_id long")
+    model = ToxicityModel.fit(corpus(spark, [*rows[:1200], *copies]), confirmed, 0.2, max_fit_rows)
+    scores = rows_of(model.score(corpus(spark, rows[1200:])))
+    assert {doc_id for doc_id, score in scores if score >= 0.3} == set(range(1200, 1500, 5))
+    assert set(INSULTS) <= set(model.cues)
+
+
+def test_labelled_copies_change_neither_the_prior_nor_the_model(spark):
+    def fitted(n_copies: int) -> ToxicityModel:
+        rows, copies = every_fifth_insulting(300), with_copies(f"{prose(5000, 200)} grawlix nittle", n_copies)
+        blanks = [(-1 - at, "") for at in range(1 + n_copies)]
+        labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows]
+        labels += [*((doc_id, 1) for doc_id, _ in copies), *((doc_id, 0) for doc_id, _ in blanks)]
+        docs = corpus(spark, [*rows, *copies, *blanks])
+        return ToxicityModel.from_labels(docs, small_table(spark, labels, "doc_id long, toxic int"))
+
+    plain, copied = fitted(0), fitted(200)
+    assert set(INSULTS) <= set(plain.cues) and copied.cues == plain.cues
+    assert [*copied.weights, copied.bias] == pytest.approx([*plain.weights, plain.bias], abs=1e-6)
+
+
+def test_every_telling_term_becomes_a_cue(spark):
+    # Invented insults, 1,200 in all. Each toxic text uses one of twelve sets of them.
+    insults = [[f"{chr(97 + kind)}{number}" for number in range(100)] for kind in range(12)]
+    rows = [(doc_id, prose(doc_id, 60)) for doc_id in range(1800)]
+    rows[:180] = [(doc_id, " ".join([text, *insults[doc_id % 12]])) for doc_id, text in rows[:180]]
+    model = ToxicityModel.fit(corpus(spark, rows), spark.range(180).toDF("doc_id"), prior=0.1)
+    assert {word for words in insults for word in words} <= set(model.cues)
+    unseen = [(kind, " ".join([prose(2000 + kind, 60), *words])) for kind, words in enumerate(insults)]
+    assert all(score >= 0.3 for _, score in rows_of(model.score(corpus(spark, unseen))))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]], ids=["empty", "unconfirmed"])
 def test_without_confirmed_texts_nothing_is_toxic(spark, rows):
     model = ToxicityModel.fit(corpus(spark, rows), small_table(spark, [(9,)], "doc_id long"), prior=0.1)
