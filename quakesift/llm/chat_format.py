@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakesift.llm.kernels.arrays import python_values
+from quakesift.llm.kernels.json_schema import check_schema
 from quakesift.llm.kernels.tool_calls import format_message
 from quakesift.operators.joins import lookup_join
 from quakesift.runtime import settle, stash
@@ -93,7 +94,14 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     ties by id, and their results follow the message in that order wherever they stood. Messages of one turn are ordered
     by a digest of their content, and a null turn comes last. A null text is empty, and null ``conv_id`` is one
     conversation. Repeats of a row get the same place. Other columns are ignored.
+
+    A schema that ``kernels.json_schema`` cannot validate in full raises a ``ValueError`` before any call is checked.
     """
+    for name, schema in tools.items():
+        try:
+            check_schema(schema)
+        except ValueError as error:
+            raise ValueError(f"The schema of the tool {name!r} cannot be used: {error}") from None
     rows = _conformed(messages)
     uses_tools = F.col("tool_calls").isNotNull() | F.col("tool_call_id").isNotNull()
     linking = stash(_formatted(rows.where(uses_tools), tools))

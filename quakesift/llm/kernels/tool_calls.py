@@ -1,22 +1,12 @@
 """One chat message as canonical JSON, with its tool calls checked and put in dependency order."""
 
 import json
-import math
 from collections import defaultdict
 from collections.abc import Mapping
 from heapq import heappop, heappush
 from typing import Any, NamedTuple
 
-# The Python types of each JSON Schema type. Whole numbers are always read as ``int``.
-_TYPES = {
-    "object": (dict,),
-    "array": (list,),
-    "string": (str,),
-    "integer": (int,),
-    "number": (int, float),
-    "boolean": (bool,),
-    "null": (type(None),),
-}
+from quakesift.llm.kernels.json_schema import conforms
 
 
 class Message(NamedTuple):
@@ -48,31 +38,6 @@ def _parse(text: str) -> Any:
     return value
 
 
-def conforms(value: Any, schema: Mapping | bool) -> bool:
-    """Whether a value meets a JSON Schema. Keywords other than those used here are ignored."""
-    if isinstance(schema, bool):
-        return schema
-    types = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([types] if isinstance(types, str) else types)):
-        return False
-    if "enum" in schema and canonical_json(value) not in map(canonical_json, schema["enum"]):
-        return False
-    if "anyOf" in schema and not any(conforms(value, option) for option in schema["anyOf"]):
-        return False
-    if isinstance(value, dict):
-        properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
-        is_complete = value.keys() >= set(schema.get("required", ()))
-        return is_complete and all(conforms(item, properties.get(name, others)) for name, item in value.items())
-    if isinstance(value, list):
-        fits = schema.get("minItems", 0) <= len(value) <= schema.get("maxItems", math.inf)
-        return fits and all(conforms(item, schema.get("items", True)) for item in value)
-    if isinstance(value, str):
-        return schema.get("minLength", 0) <= len(value) <= schema.get("maxLength", math.inf)
-    if type(value) in _TYPES["number"]:
-        return schema.get("minimum", -math.inf) <= value <= schema.get("maximum", math.inf)
-    return True
-
-
 def _is_call(call: Any) -> bool:
     text, texts = {"type": "string"}, {"type": ["array", "null"], "items": {"type": "string"}}
     properties = {"id": text, "name": text, "depends_on": texts}

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from quakesift.llm.chat_format import format_conversations
+from quakesift.llm.chat_format import format_conversations, link_tool_calls
 from quakesift.runtime import small_table
 from tests.support import assert_same_rows, either_strategy
 
@@ -84,3 +84,18 @@ def test_a_huge_conversation_comes_in_bounded_parts_that_add_up_to_it(spark):
 
 def test_no_messages_give_no_transcripts(spark):
     assert format_conversations(small_table(spark, [], COLUMNS), TOOLS).collect() == []
+
+
+def test_arguments_are_checked_through_references(spark):
+    tools = {"add": {"$defs": {"size": {"exclusiveMinimum": 0}}, "properties": {"a": {"$ref": "#/$defs/size"}}}}
+    rows = [(a, *turn) for a in (0, 1) for turn in (calling(0, call("x", arguments={"a": a})), result(1, "x"))]
+    formatted = format_conversations(small_table(spark, rows, COLUMNS), tools)
+    assert_same_rows(formatted.select("conv_id", "issues"), [(0, "invalid_arguments"), (1, "")])
+
+
+@pytest.mark.parametrize(
+    "part", [{"unevaluatedProperties": False}, {"$ref": "other.json"}, {"$ref": "#/missing"}, {"pattern": "("}]
+)
+def test_a_schema_that_cannot_be_validated_is_refused(spark, part):
+    with pytest.raises(ValueError, match="tool 'add' cannot be used"):
+        link_tool_calls(small_table(spark, [], COLUMNS), {"add": {"properties": {"a": {"anyOf": [True, part]}}}})

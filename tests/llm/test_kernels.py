@@ -147,6 +147,27 @@ def test_calls_are_ordered_by_dependency_and_then_by_id():
         ({"required": ["a"]}, {"a": None}, {"b": 1}),
         ({"properties": {"a": {}}, "additionalProperties": False}, {"a": 1}, {"a": 1, "b": 1}),
         ({"anyOf": [{"type": "string"}, {"type": "boolean"}]}, False, 0),
+        ({"$defs": {"a/b": {"type": "integer"}}, "items": {"$ref": "#/$defs/a~1b"}}, [1], ["1"]),
+        ({"type": "array", "items": {"$ref": "#"}}, [[[]]], [[1]]),
+        ({"oneOf": [{"minimum": 2}, {"maximum": 4}]}, 5, 3),
+        ({"allOf": [{"minimum": 2}, {"maximum": 4}]}, 3, 5),
+        ({"not": {"type": "null"}}, 0, None),
+        ({"if": {"minimum": 5}, "then": {"const": 7}, "else": {"const": 1}}, 7, 2),
+        ({"const": {"a": [1.0]}}, {"a": [1]}, {"a": [True]}),
+        ({"pattern": "b[$]$"}, "ab$", "ab$\n"),
+        ({"exclusiveMinimum": 0}, 0.5, 0),
+        ({"exclusiveMaximum": 1}, 0.5, 1),
+        ({"minimum": 0, "exclusiveMinimum": True}, 0.5, 0),
+        ({"multipleOf": 0.1}, 0.3, 0.35),
+        ({"uniqueItems": True}, [1, True], [[1], [1]]),
+        ({"contains": {"const": 1}, "maxContains": 1}, [1, 2], [1, 1]),
+        ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], ["a", 1]),
+        ({"items": [{"type": "string"}], "additionalItems": False}, ["a"], ["a", 1]),
+        ({"patternProperties": {"^x": {"type": "integer"}}, "additionalProperties": False}, {"x1": 1}, {"x1": ""}),
+        ({"propertyNames": {"maxLength": 1}}, {"a": 1}, {"ab": 1}),
+        ({"minProperties": 1}, {"a": 1}, {}),
+        ({"dependentRequired": {"a": ["b"]}}, {"b": 1}, {"a": 1}),
+        ({"dependentSchemas": {"a": {"maxProperties": 1}}}, {"a": 1}, {"a": 1, "b": 1}),
     ],
 )
 def test_schema_keywords(schema, good, bad):
