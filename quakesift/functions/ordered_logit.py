@@ -10,20 +10,30 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from quakesift.functions.blocks import as_matrix, pack, seal, unpack, unseal
+
+# The most features that are worked on at once, unless the Hessian is larger: they stay in the processor's cache.
+_SLICE_VALUES = 2**17
+
 
 def loss_terms(parameters: np.ndarray, features: np.ndarray, class_nos: np.ndarray) -> np.ndarray:
     """The loss, its gradient and its Hessian, end to end in one vector."""
     size, width = len(parameters), features.shape[1]
     cuts = np.eye(size - width)
     loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size))
+    scores, pulls, curvatures = features @ parameters[:width], 0.0, 0.0
     for sign, cut_nos in ((1, class_nos), (-1, class_nos - 1)):
-        is_bounded = (cut_nos >= 0) & (cut_nos < len(cuts))
-        slopes = sign * np.hstack([-features[is_bounded], cuts[cut_nos[is_bounded]]])
-        losses = np.logaddexp(0, -slopes @ parameters)
+        at_cut = cut_nos == np.arange(len(cuts))[:, None]
+        losses = np.logaddexp(0, sign * (scores - parameters[width:].take(cut_nos, mode="clip")))
         misses = -np.expm1(-losses)
-        loss += losses.sum()
-        gradient -= misses @ slopes
-        hessian += (slopes.T * (misses * np.exp(-losses))) @ slopes
+        loss += losses[at_cut.any(axis=0)].sum()
+        pulls += at_cut * (sign * misses)
+        curvatures += at_cut * (misses * np.exp(-losses))
+    scaled = features * np.sqrt(curvatures.sum(axis=0))[:, None]
+    gradient[:width], gradient[width:] = pulls.sum(axis=0) @ features, -pulls.sum(axis=1)
+    hessian[:width, :width], hessian[width:, width:] = scaled.T @ scaled, np.diag(curvatures.sum(axis=1))
+    hessian[width:, :width] = -curvatures @ features
+    hessian[:width, width:] = hessian[width:, :width].T
 
     slopes = np.diff(cuts, axis=0)
     inner_rows = np.bincount(class_nos, minlength=len(cuts) + 1)[1:-1]
@@ -34,10 +44,18 @@ def loss_terms(parameters: np.ndarray, features: np.ndarray, class_nos: np.ndarr
     return np.concatenate([[loss], gradient, hessian.ravel()])
 
 
-def task_terms(parameters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``loss_terms`` of a task's (features, class number) rows, as rows of ``position`` and ``term``."""
-    total = np.zeros(1 + len(parameters) + len(parameters) ** 2)
+def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of (features, class number) rows as a ``block``, with its ``width`` and its classes' ``sizes``."""
     for batch in filter(len, batches):
-        vectors, class_nos = batch.columns
-        total += loss_terms(parameters, vectors.flatten().to_numpy().reshape(len(batch), -1), class_nos.to_numpy())
+        vectors, class_nos = as_matrix(batch[0]), batch[1].to_numpy()
+        block = seal(pa.table({"packed": pack(vectors), "class_no": class_nos}))
+        yield pa.record_batch({"block": [block], "width": [vectors.shape[1]], "sizes": [np.bincount(class_nos)]})
+
+
+def task_terms(parameters: np.ndarray, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``loss_terms`` of a task's blocks, as rows of ``position`` and ``term``."""
+    total = np.zeros(1 + len(parameters) + len(parameters) ** 2)
+    for block in (block for batch in batches for block in batch["block"]):
+        for rows in unseal([block]).to_batches(max(_SLICE_VALUES // width, width)):
+            total += loss_terms(parameters, unpack(rows["packed"], width), rows["class_no"].to_numpy())
     yield pa.record_batch({"position": np.arange(len(total)), "term": total})

@@ -11,15 +11,23 @@ from functools import partial
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quakesift.functions import ordered_logit
-from quakesift.functions.sql_text import MOST_SPELLED_OUT, array_literal, is_among, likeliest, literal, quoted
+from quakesift.functions.sql_text import (
+    MOST_SPELLED_OUT,
+    UNFUSED_EMPTY,
+    array_literal,
+    is_among,
+    likeliest,
+    literal,
+    quoted,
+)
 from quakesift.operators.assembly import VECTOR
 from quakesift.operators.columns import require_columns
 from quakesift.operators.forest import PROBABILITIES
-from quakesift.operators.frequencies import class_sizes
 from quakesift.operators.stages import FittedStage, Learner
-from quakesift.runtime import stash
+from quakesift.runtime import materialize
 
 # Sent along with the tasks, so that executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(ordered_logit)
@@ -42,7 +50,8 @@ class OrdinalModel(FittedStage):
 
     def _score(self) -> str:
         if len(self.weights) <= MOST_SPELLED_OUT:
-            return " + ".join(f"{VECTOR}[{place}] * {literal(weight)}" for place, weight in enumerate(self.weights))
+            terms = [f"{VECTOR}[{place}] * {literal(weight)}" for place, weight in enumerate(self.weights)]
+            return " + ".join([*terms, f"size({UNFUSED_EMPTY})"])
         products = f"zip_with({VECTOR}, {array_literal(self.weights)}, (value, weight) -> value * weight)"
         return f"aggregate({products}, 0D, (total, product) -> total + product)"
 
@@ -75,9 +84,10 @@ class OrdinalRegression(Learner):
 
     def _objective(self, rows: DataFrame, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The penalised loss, its gradient and its Hessian."""
-        parts = rows.mapInArrow(partial(ordered_logit.task_terms, parameters), "position long, term double")
-        terms = parts.groupBy("position").sum("term").toArrow().sort_by("position")[1].to_numpy()
         size = len(parameters)
+        task_terms = partial(ordered_logit.task_terms, parameters, size - len(self.classes) + 1)
+        parts = rows.mapInArrow(task_terms, "position long, term double")
+        terms = parts.groupBy("position").sum("term").toArrow().sort_by("position")[1].to_numpy()
         stiffness = 2 * self.penalty * (np.arange(size) <= size - len(self.classes))
         hessian = terms[1 + size :].reshape(size, size) + np.diag(stiffness)
         return terms[0] + stiffness @ parameters**2 / 2, terms[1 : 1 + size] + stiffness * parameters, hessian
@@ -104,11 +114,15 @@ class OrdinalRegression(Learner):
             raise ValueError("An ordinal regression needs a positive penalty and at least two classes")
         require_columns(dataset, [self.label, VECTOR])
         class_no = f"array_position({array_literal(self.classes)}, {quoted(self.label)}) - 1 AS _class"
-        rows = stash(dataset.where(is_among(self.label, self.classes)).selectExpr(VECTOR, class_no))
-        sizes = class_sizes(rows, "_class")
+        labelled = dataset.where(is_among(self.label, self.classes)).selectExpr(VECTOR, class_no)
+        # Converting the features one by one would take many times as long as the arithmetic of a pass.
+        rows = materialize(labelled.mapInArrow(ordered_logit.to_blocks, "block binary, width long, sizes array<long>"))
+        per_class = rows.selectExpr("width", "posexplode(sizes) AS (class_no, size)").where("size > 0")
+        counted = per_class.groupBy("class_no").agg(F.sum("size"), F.max("width")).collect()
+        sizes = {number: size for number, size, _ in sorted(counted)}
         if missing := [str(value) for number, value in enumerate(self.classes) if number not in sizes]:
             raise ValueError(f"Every class must occur, but no row has {self.label} {' or '.join(missing)}")
-        width = len(rows.first()[VECTOR])
+        width = max(width for _, _, width in counted)
         if width > self.max_features:
             raise ValueError(f"Found {width:,} features, but max_features is {self.max_features:,}")
         up_to = np.cumsum(list(sizes.values()))
