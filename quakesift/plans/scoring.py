@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quakesift.operators.forest import BOUNDED_FOREST, PROBABILITIES, ForestSettings
 from quakesift.plans.buildings import stashed_buildings
-from quakesift.plans.models import fit_damage_model
+from quakesift.plans.models import fit_damage_model, predict_keeping
 from quakesift.plans.reporting import PREDICTED
 from quakesift.schema import GRADE_LABELS, KEY
 from quakesift.sources.store import Store
@@ -17,7 +17,7 @@ GRADE_PROBABILITIES = [f"{PROBABILITIES}[{place}] AS p_{name}" for place, name i
 
 
 def _with_scores(model: PipelineModel, buildings: DataFrame, *kept: str) -> DataFrame:
-    scored = model.transform(buildings)
+    scored = predict_keeping(model, buildings, [KEY, *kept, "unseen_regions"])
     unseen = "unseen_regions" if "unseen_regions" in scored.columns else "int(NULL) AS unseen_regions"
     return scored.selectExpr(KEY, *kept, unseen, *GRADE_PROBABILITIES, PREDICTED)
 
