@@ -10,6 +10,7 @@ from quakesift.operators.columns import select_columns
 from quakesift.operators.forest import BOUNDED_FOREST, ForestSettings
 from quakesift.operators.outliers import first_failure, limits_from_table, limits_table
 from quakesift.plans.buildings import REGION_SHARES, fit_limits, fit_region_shares, labelled_buildings
+from quakesift.plans.models import predict_keeping
 from quakesift.plans.reporting import PREDICTED
 from quakesift.plans.scoring import save_damage_model
 from quakesift.schema import KEY, REGIONS
@@ -60,7 +61,8 @@ def stream_score_surveys(
     model = store.load_model("model")
 
     def write_batch(forms: DataFrame, batch_no: int) -> None:
-        store.write("predictions", model.transform(forms).select("survey_id", KEY, PREDICTED), batch_no)
+        kept = ["survey_id", KEY]
+        store.write("predictions", predict_keeping(model, forms, kept).select(*kept, PREDICTED), batch_no)
 
     run_stream(new_forms(spark, data_dir), store, write_batch, follow)
     return store.read_appended("predictions")
