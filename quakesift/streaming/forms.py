@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quakesift.operators.columns import select_columns
 from quakesift.operators.forest import BOUNDED_FOREST, ForestSettings
 from quakesift.operators.outliers import first_failure, limits_from_table, limits_table
+from quakesift.operators.stages import FittedStage
 from quakesift.plans.buildings import REGION_SHARES, fit_limits, fit_region_shares, labelled_buildings
 from quakesift.plans.models import predict_keeping
 from quakesift.plans.reporting import PREDICTED
@@ -59,12 +60,18 @@ def stream_score_surveys(
     if not store.has("model"):
         save_damage_model(store, data_dir, forest)
     model = store.load_model("model")
+    # Every batch is cached, so scoring within the stream leaves three columns to cache instead of whole forms.
+    needs_batch = any(isinstance(stage, FittedStage) and stage.needs_batch for stage in model.stages)
 
-    def write_batch(forms: DataFrame, batch_no: int) -> None:
+    def score(forms: DataFrame) -> DataFrame:
         kept = ["survey_id", KEY]
-        store.write("predictions", predict_keeping(model, forms, kept).select(*kept, PREDICTED), batch_no)
+        return predict_keeping(model, forms, kept).select(*kept, PREDICTED)
 
-    run_stream(new_forms(spark, data_dir), store, write_batch, follow)
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        store.write("predictions", score(batch) if needs_batch else batch, batch_no)
+
+    arriving = new_forms(spark, data_dir)
+    run_stream(arriving if needs_batch else score(arriving), store, write_batch, follow)
     return store.read_appended("predictions")
 
 
