@@ -83,6 +83,15 @@ def test_repeated_passages_match_brute_force(spark, small_dir):
     assert_same_rows(jobs.repeated_passages(spark, small_dir), expected)
 
 
+def test_a_repeated_passage_goes_by_its_bytes_and_n_bytes_stays_the_input_length(spark, tmp_path):
+    # Made up for the test: two passages of 80 words each, one of 399 bytes and one of 400.
+    short, long = (" ".join(f"{letter}{number:03d}" for number in range(80)) for letter in "sl")
+    texts = [f"({short})", f"[{short}]", f"({long}.)", f"[{long}.]"]
+    found = jobs.repeated_passages(spark, folder_with(spark, tmp_path, list(enumerate(texts))))
+    expected = [(0, 401, 0, 0), (1, 401, 0, 0), (2, 402, 400, 1), (3, 402, 400, 1)]
+    assert_same_rows(found.select("doc_id", "n_bytes", "n_removed", "n_spans"), expected)
+
+
 def test_token_counts_match_the_library(spark, medium_dir):
     library = SentencePieceProcessor(model_file=str(tokenizer_file("piece_bpe_32k.model")))
     texts = column_of(medium_dir, "documents", "text")
